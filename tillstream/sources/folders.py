@@ -1,0 +1,68 @@
+"""Folders on any file system that Spark can reach: local, HDFS or an object store."""
+
+import posixpath
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class Folder:
+    """The few file operations that DataFrames lack, through Hadoop's FileSystem API."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._jvm = spark._jvm
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_mounted(self) -> bool:
+        """Whether the operating system serves this folder, as opposed to HDFS or the like."""
+        return self._files.getUri().getScheme() == "file"
+
+    def size(self) -> int:
+        """The bytes in all files below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """The sorted names of the visible entries; none if the folder is absent."""
+        if not self.exists():
+            return []
+        entries = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        # Joined in the JVM, so that a long listing costs one call instead of one per entry.
+        listing = self._jvm.scala.Predef.genericWrapArray(entries).mkString("\n")
+        names = map(posixpath.basename, listing.splitlines())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def create(self, until_exit: bool = False) -> None:
+        """Make the folder if it is absent; one made with `until_exit` goes when Spark ends."""
+        if not self.exists():
+            self._files.mkdirs(self._path)
+            if until_exit:
+                self._files.deleteOnExit(self._path)
+
+    def add_marker(self, name: str) -> None:
+        """Create an empty file, failing if it is there already."""
+        self._files.create(self._hadoop.fs.Path(self._path, name), False).close()
+
+    def move_to(self, path: str) -> None:
+        if not self._files.rename(self._path, self._hadoop.fs.Path(path)):
+            raise OSError(f"Could not move {self.path} to {path}")
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that Catalyst knows to be empty, so that joins with it fall away."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)
+
+
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """All Parquet files below the paths. No paths give no rows, with the schema intact."""
+    if not paths:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
