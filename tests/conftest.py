@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from tests.awkward_shop import write_awkward_shop, write_empty_shop
+from tests.builders import Feed
 from tillstream.session import build_session
 from tillstream.sources.workspace import Workspace
 
@@ -28,3 +30,27 @@ def data_root():
 @pytest.fixture
 def workspace(spark):
     return Workspace.scratch(spark)
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    return Feed(spark, tmp_path)
+
+
+@pytest.fixture(scope="session")
+def sample_shop(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_shop(tmp_path_factory):
+    data_dir = tmp_path_factory.mktemp("awkward_shop")
+    write_awkward_shop(data_dir)
+    return str(data_dir)
+
+
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory):
+    data_dir = tmp_path_factory.mktemp("empty_shop")
+    write_empty_shop(data_dir)
+    return str(data_dir)

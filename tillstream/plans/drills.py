@@ -14,7 +14,7 @@ from tillstream.sources.replay import Replay
 from tillstream.sources.shop import recorded_sales
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.archiving import RecordArchiver
-from tillstream.streaming.freshness import FreshnessMonitor
+from tillstream.streaming.freshness import FreshnessMonitor, ObservedSource
 from tillstream.streaming.sales_job import SalesJob
 
 STOPPED_AT = datetime(2025, 3, 24, tzinfo=UTC)
@@ -56,9 +56,9 @@ def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave the hour output down for half the topic; show the monitor's findings before and after."""
     halves = _in_halves(recorded_sales(spark, data_dir).read())
     job = SalesJob(Workspace.scratch(spark), configured_table(spark))
-    monitor = FreshnessMonitor(job.workspace, halves.topic, [part.name for part in job.parts])
+    monitor = FreshnessMonitor(job, halves.topic, [part.name for part in job.parts])
     for _ in halves:
-        monitor.check(job.catch_up(monitor.source))
+        monitor.check(job.catch_up(ObservedSource(halves.topic)))
         job.parts = [part for part in job.parts if part.name != BY_HOUR.topic]
     return monitor.history.read()
 

@@ -18,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording a Python call site for every column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets streams share generated code; with isolation, each start compiles all of it again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

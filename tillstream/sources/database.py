@@ -80,15 +80,15 @@ def time_range_predicates(rows_per_day: Sequence[tuple[str, int]], ranges: int)
     ]
 
 
-def configured_table(spark: SparkSession) -> DatabaseTable | None:
-    """A table with a new name in the database that the session's settings name, if they do."""
+def configured_table(spark: SparkSession, table: str | None = None) -> DatabaseTable | None:
+    """A table, by default a new one, in the database that the session's settings name, if any."""
     url, user, password = (
         spark.conf.get(SETTING_PREFIX + name, None) for name in ("url", "user", "password")
     )
     if not url:
         return None
     login = {name: text for name, text in (("user", user), ("password", password)) if text}
-    return DatabaseTable(spark, url, f"transactions_{uuid.uuid4().hex[:12]}", login)
+    return DatabaseTable(spark, url, table or f"transactions_{uuid.uuid4().hex[:12]}", login)
 
 
 def embedded_table(spark: SparkSession) -> DatabaseTable:

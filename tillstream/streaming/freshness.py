@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.times import SECOND
 from tillstream.operators.messages import encode_rows
 from tillstream.sources.topics import Source, Start
-from tillstream.sources.workspace import Workspace
-from tillstream.streaming.job import RunningJob
+from tillstream.streaming.job import RunningJob, StreamJob
 
 METRIC = "intake"
 
@@ -34,43 +33,47 @@ class ObservedSource:
 class FreshnessMonitor:
     """Compares what each output has finished with what its topic holds.
 
-    Start the job on the monitor's `source` and call `check` now and then. An output is `current`
+    Start the job on an `ObservedSource` and call `check` now and then. An output is `current`
     if no record waits for it. It is `stalled` if it has not moved since the last check although a
     record has waited longer than `patience`, and `lagging` otherwise. Waiting is measured against
-    the topic's newest record, so a quiet night raises no alert.
+    the topic's newest record, so a quiet night raises no alert. For a job that skips the backlog,
+    `since` is when it subscribed.
     """
 
     def __init__(
         self,
-        workspace: Workspace,
-        topic: Source,
+        job: StreamJob,
+        source: Source,
         outputs: Sequence[str],
         patience: timedelta = timedelta(minutes=5),
+        since: datetime | None = None,
     ):
-        self.source = ObservedSource(topic)
+        self.source = source
         self.outputs = outputs
         self.patience = patience
-        self.alerts = workspace.topic("freshness_alerts")
-        self.history = workspace.log_table(
-            "freshness",
+        self.origin = round(since.timestamp() * SECOND) if since else None
+        self.alerts = job.workspace.topic(f"{job.name}_stalls")
+        self.history = job.workspace.log_table(
+            f"{job.name}_freshness",
             "check_number int, output_name string, topic_newest timestamp, "
             "consumed_through timestamp, records_behind long, lag_seconds double, status string",
         )
 
-    def check(self, job: RunningJob) -> DataFrame:
+    def check(self, running: RunningJob) -> DataFrame:
         """Add a row per output to `history`, send those that stall to `alerts`, and return all."""
         last_check = self.history.last_written().select(
             "check_number", "output_name", F.unix_micros("consumed_through").alias("through")
         )
         earlier = last_check.collect()
-        before = {row.output_name: row.through for row in earlier}
+        before = dict.fromkeys(self.outputs, self.origin)
+        before.update((row.output_name, row.through) for row in earlier)
         through = {
-            name: _consumed_through(job.queries.get(name), before.get(name))
+            name: _consumed_through(running.queries.get(name), before[name])
             for name in self.outputs
         }
         number = max((row.check_number for row in earlier), default=0) + 1
 
-        moved = [name for name in self.outputs if through[name] != before.get(name)]
+        moved = [name for name in self.outputs if through[name] != before[name]]
         lag = F.zeroifnull((F.col("newest") - F.col("oldest_waiting")) / SECOND)
         overdue = ~F.col("output_name").isin(moved) & (lag > self.patience.total_seconds())
         status = F.when(F.col("records_behind") == 0, "current").when(overdue, "stalled")

@@ -1,5 +1,7 @@
 """What all streaming jobs share: starting outputs on their checkpoints, and watching them."""
 
+import math
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -66,15 +68,17 @@ class RunningJob:
             self.stop()
             raise
 
-    def wait(self, meanwhile: Callable[[], object] = lambda: None) -> None:
-        """Block until all outputs have ended. The first to fail stops the rest and raises."""
+    def wait(self, seconds: float = math.inf) -> bool:
+        """Whether all outputs have ended within the time. One that fails stops all, and raises."""
+        deadline = time.monotonic() + seconds
         running = list(self.queries.values())
         try:
-            while running:
+            while running and time.monotonic() < deadline:
                 running = [query for query in running if not query.awaitTermination(WATCH_SECONDS)]
-                meanwhile()
-        finally:
+        except BaseException:
             self.stop()
+            raise
+        return not running
 
     def stop(self) -> None:
         for query in self.queries.values():
