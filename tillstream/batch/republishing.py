@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.functions.json import EXACT_TIME_FORMAT, decode_object, encode_object
+from tillstream.functions.json import EXACT_TIME_FORMAT, encode_object
 from tillstream.operators.archive import without_replays
-from tillstream.operators.changelog import latest_against_greatest, usable_totals
+from tillstream.operators.changelog import last_published, latest_against_greatest, usable_totals
 from tillstream.operators.messages import encode_rows
 from tillstream.operators.totals import ROLLUPS, all_totals
 from tillstream.session import cut_lineage
@@ -37,5 +37,5 @@ def compact_totals(totals: Source, compacted: Topic) -> None:
 
 
 def read_compacted(compacted: Source) -> DataFrame:
-    """The rows that `compact_totals` has sent."""
-    return compacted.read().select(decode_object(F.col("msg_value"), StructType.fromDDL(COMPACTED)))
+    """The last row that `compact_totals` has sent for each topic and key."""
+    return last_published(compacted.read(), StructType.fromDDL(COMPACTED), ["topic", "group_key"])

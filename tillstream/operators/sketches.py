@@ -84,6 +84,8 @@ def frequent_customers(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
         .select("customerId", (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Grouped by a constant, as Spark cannot combine no sketches at all.
+        .groupBy(F.lit("everyone"))
         .agg(leaders.alias("leaders"), F.sum("rows").alias("all_sales"))
         .select(F.inline("leaders"), "all_sales")
         .toDF("customerId", "approx_sales", "all_sales")
