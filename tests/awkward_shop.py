@@ -45,8 +45,9 @@ def write_awkward_shop(data_dir, seed=1, size=600):
 
     def some_sale():
         price, quantity = pick.choice([10.0, 10.0, 12.5, 0.0]), pick.choice([1, 1, 1, 2, -1, 0, 11])
+        ids = ["", f"t{pick.randrange(size)}", f"t{pick.randrange(30)}"]
         fields = {
-            "transactionId": pick.choice(["", f"t{pick.randrange(size)}", f"t{pick.randrange(30)}"]),
+            "transactionId": pick.choice(ids),
             "productId": pick.choice(PRODUCTS),
             "productName": pick.choice(["Alpha One", 'Fold 7.4"\nwide \\']),
             "productBrand": pick.choice(BRANDS),

@@ -9,8 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillstream.operators.totals import SALES_TOPIC
-from tillstream.schemas import RECORD, SALE
+from tillstream.schemas import RECORD, SALE, SALES_TOPIC
 from tillstream.sources.topics import FolderTopic
 
 NOON = datetime(2025, 4, 23, 12)

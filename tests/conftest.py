@@ -14,7 +14,6 @@ def spark():
     settings = {
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

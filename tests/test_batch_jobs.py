@@ -6,7 +6,7 @@ from pathlib import Path
 from tests.builders import frame, noon_plus, product, record, sale
 from tests.comparison import assert_rows
 from tillstream.batch import producer
-from tillstream.batch.warehouse import CurrentSales, DailyTotals, export_by_day, read_export
+from tillstream.batch.warehouse import CurrentSales, DailyExport, DailyTotals
 from tillstream.operators.archive import without_replays
 from tillstream.schemas import CATALOG, CHECKOUT, RECORD
 
@@ -60,7 +60,9 @@ def test_a_restatement_writes_only_touched_days_and_adds_once(spark, workspace):
 
 def test_exporting_a_day_again_replaces_that_day_alone(spark, tmp_path):
     others = [sale(transactionDate=noon_plus(days=1)), sale(transactionDate=None)]
-    export_by_day(frame(spark, [sale(), sale(), *others]), str(tmp_path))
-    export_by_day(frame(spark, [sale(totalPrice=1.0)]), str(tmp_path))
-    exported = read_export(spark, str(tmp_path)).select("transaction_date", "totalPrice")
+    export = DailyExport(spark, str(tmp_path))
+    export.write(frame(spark, [sale(), sale(), *others]))
+    export.write(frame(spark, [sale(totalPrice=1.0)]))
+    exported = export.table.read().select("transaction_date", "totalPrice")
     assert_rows(exported, [(TODAY, 1.0), (TOMORROW, 100.0), (None, 100.0)])
+    assert [Path(path).name for path in export.table.superseded()] == [f"transaction_date={TODAY}"]

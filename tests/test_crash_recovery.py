@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
-from tillstream.sources.folders import Folder
+from tillstream.folders import Folder
 from tillstream.sources.replay import Replay
 from tillstream.sources.shop import recorded_sales
 from tillstream.streaming.archiving import Quarantine

@@ -147,7 +147,7 @@ def test_recommendations_are_new_and_run_on_into_unsold_products(spark):
         for customer, names in owned.items()
         for name in names
     ]
-    sales += [sale(customerId=name, productId="C", transactionDate=LATER) for name in ("one", "new")]
+    sales += [sale(customerId=who, productId="C", transactionDate=LATER) for who in ("one", "new")]
     catalog = catalog.union(frame(spark, [product("unsold")], CATALOG))
     assert_rows(
         recommend(frame(spark, sales), catalog, CUTOFF, places=2).drop("score"),

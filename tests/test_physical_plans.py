@@ -37,7 +37,9 @@ def test_filters_reach_the_scan(plan_of, name, condition):
     assert condition in re.search(r"PushedFilters: (.*), ReadSchema", plan_of(name))[1]
 
 
-@pytest.mark.parametrize("name", ["dashboard_refresh", "arrival_delay_profile", "repeated_id_audit"])
+@pytest.mark.parametrize(
+    "name", ["dashboard_refresh", "arrival_delay_profile", "repeated_id_audit"]
+)
 def test_a_message_is_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json") == 1
 

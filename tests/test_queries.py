@@ -24,7 +24,8 @@ def test_awkward_tables_one_file_per_batch(spark, awkward_shop, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["sales_stream_job", "dashboard_refresh", "hour_of_week_profile", "archive_upsert"]
+    "name",
+    ["sales_stream_job", "dashboard_refresh", "hour_of_week_profile", "archive_export_by_day"],
 )
 def test_empty_tables(spark, empty_shop, name):
     assert_matches_sql(QUERIES[name](spark, empty_shop), empty_shop, name)

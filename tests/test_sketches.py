@@ -26,7 +26,8 @@ def test_few_customers_are_counted_exactly_with_empty_text_as_one(spark, awkward
                count(DISTINCT customerid) FILTER (s.day > d.day - 7), count(DISTINCT customerid)
         FROM (SELECT DISTINCT day FROM s) d JOIN s ON s.day BETWEEN d.day - 29 AND d.day
         GROUP BY d.day"""
-    assert_rows(approx_rolling_customers(spark, awkward_shop), rows_of(run_sql(awkward_shop, exact)))
+    estimates = approx_rolling_customers(spark, awkward_shop)
+    assert_rows(estimates, rows_of(run_sql(awkward_shop, exact)))
 
 
 def test_streamed_sketches_merge_across_batches(spark, awkward_shop):

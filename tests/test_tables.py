@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparison import assert_rows
-from tillstream.sources.tables import DELETED, KeyedTable
+from tillstream.sources.tables import DELETED
 
 PAIR = "k string, v long"
 
@@ -40,17 +40,36 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace):
     table = workspace.keyed_table("keyed", PAIR, ["k"])
     table.upsert(frame(spark, [("a", 1)], PAIR), "first")
     fails_midway = F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("disk full"))
+    doomed = spark.range(4).select(F.lit("a").alias("k"), fails_midway.alias("v"))
     with pytest.raises(PySparkException, match="disk full"):
-        table.upsert(spark.range(4).select(F.lit("a").alias("k"), fails_midway.alias("v")), "second")
+        table.upsert(doomed, "second")
     assert_rows(table.read(), [("a", 1)])
 
     table.upsert(frame(spark, [("a", 2)], PAIR), "second")
     assert_rows(table.read(), [("a", 2)])
 
 
-def test_sums_survive_repeats_and_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIR, ["k"], max_changes=1)
+def test_sums_survive_repeats_and_folding(spark, workspace):
+    table = workspace.keyed_table("sums", PAIR, ["k"], max_folders=2)
     for tag in ("one", "two", "two", "three", "one"):
         table.add(frame(spark, [(None, 1), (None, 1), (tag, 5)], PAIR), tag)
     assert_rows(table.read(), [(None, 6), ("one", 5), ("two", 5), ("three", 5)])
-    assert table.superseded()
+    assert len(table.superseded()) == 2
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_base(spark, workspace):
+    table = workspace.keyed_table("keyed", PAIR, ["k"], max_folders=3)
+    table.upsert(spark.range(50_000).selectExpr("string(id) AS k", "1 AS v"), "base")
+    for key, deleted in (("0", True), ("1", False), ("2", True), ("3", False)):
+        table.upsert(frame(spark, [(key, 7, deleted)], f"{PAIR}, {DELETED} boolean"), key)
+    assert_rows(table.read().groupBy("v").count(), [(1, 49_996), (7, 2)])
+    assert len(table.superseded()) == 4
+    assert not any(folder.endswith("base") for folder in table.superseded())
+
+
+def test_a_folded_log_keeps_every_row_and_every_tag(spark, workspace):
+    log = workspace.log_table("log", PAIR, sorted_by="v", max_folders=3)
+    for number in [*range(7), 0]:
+        log.append(frame(spark, [("same", number % 2)], PAIR), f"batch.{number}")
+    assert_rows(log.read(), [("same", 0)] * 4 + [("same", 1)] * 3)
+    assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) <= 3

@@ -27,7 +27,7 @@ def rebuild_totals(archive: DataFrame, broker: Broker) -> None:
 
 
 def compact_totals(totals: Source, compacted: Topic) -> None:
-    """Send one message of `COMPACTED` per topic and key, keyed so that Kafka keeps only the last."""
+    """Send one message of `COMPACTED` per topic and key, keyed so that Kafka keeps the last."""
     fields = StructType.fromDDL(COMPACTED).fieldNames()
     messages = latest_against_greatest(usable_totals(totals.read())).select(
         F.concat_ws("/", "topic", "group_key").alias("key"),

@@ -1,16 +1,23 @@
 """Tables derived from the archive and kept up to date from the sales topic."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.functions.amounts import share_within
 from tillstream.operators.archive import daily_brand_totals, one_row_per_id, restated, upserts
+from tillstream.operators.joins import join_on_keys, salt
 from tillstream.operators.messages import decode_sales
 from tillstream.operators.totals import BY_DAY
 from tillstream.schemas import SALE, SEND_ORDER
 from tillstream.session import cut_lineage
+from tillstream.sources.tables import DividedTable
 from tillstream.sources.workspace import Workspace
 
+SHARDS_PER_CORE = 8
+
 
 class CurrentSales:
     """One current row per transaction id. A merge writes only the ids that it brings."""
@@ -25,7 +32,7 @@ class CurrentSales:
         self.table.upsert(rows, "archive")
 
     def merge(self, records: DataFrame, delivery: str) -> None:
-        """Let each id's latest message replace its row. A delivery is merged once, or not at all."""
+        """Let each id's latest message replace its row. A delivery is merged only once."""
         messages = decode_sales(records, keep=SEND_ORDER)
         self.table.upsert(upserts(self.table.read(), messages), f"delivery.{delivery}")
 
@@ -57,14 +64,24 @@ class DailyTotals:
         self.table.upsert(restated(touched, added), f"delivery.{delivery}")
 
 
-def export_by_day(sales: DataFrame, folder: str) -> None:
-    """Write sales into one subfolder per UTC date, replacing those dates and keeping the others."""
-    # Rebalancing gives a quiet day one file, and splits a busy day over as many tasks as it needs.
-    dated = sales.select("*", BY_DAY.key_of_sale()).hint("rebalance", BY_DAY.key)
-    writer = dated.write.partitionBy(BY_DAY.key).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(folder)
+class DailyExport:
+    """Sales in one subfolder per UTC date, for reports that read single days."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = StructType([*SALE]).add(BY_DAY.key, BY_DAY.key_type)
+        self.table = DividedTable(spark, folder, schema, BY_DAY.key)
 
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported sales. A filter on `transaction_date` reads only those days' subfolders."""
-    return spark.read.schema(StructType([*SALE]).add(BY_DAY.key, "date")).parquet(folder)
+    def write(self, sales: DataFrame) -> None:
+        """Replace the days that the sales fall on, all at once, and keep the other days."""
+        dated = sales.select("*", BY_DAY.key_of_sale())
+        # A quiet day becomes one file, and a busy one gets shards by its part of the rows.
+        # The window and the broadcast are over one row per calendar day.
+        all_shards = SHARDS_PER_CORE * sales.sparkSession.sparkContext.defaultParallelism
+        shards = F.ceil(share_within("count") * all_shards).alias("shards")
+        days = dated.groupBy(BY_DAY.key).count().select(BY_DAY.key, shards)
+        sharded = join_on_keys(dated, F.broadcast(days), [BY_DAY.key], "left").withColumn(
+            "shard", salt(["transactionId"], F.col("shards"))
+        )
+        # Rebalancing further splits a shard that is too large, such as one of identical rows.
+        balanced = sharded.hint("rebalance", BY_DAY.key, "shard")
+        self.table.replace_divisions(balanced, uuid.uuid4().hex)

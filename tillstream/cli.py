@@ -9,8 +9,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.batch import dashboard, producer
-from tillstream.operators.totals import SALES_TOPIC
 from tillstream.plans.registry import all_queries
+from tillstream.schemas import SALES_TOPIC
 from tillstream.session import build_session
 from tillstream.sources.database import configured_table
 from tillstream.sources.shop import batch_bytes, read_archive, read_catalog, read_checkouts
@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     place = argparse.ArgumentParser(add_help=False)
-    place.add_argument("--workspace", required=True, help="shared folder for tables and checkpoints")
+    place.add_argument("--workspace", required=True, help="folder for tables and checkpoints")
     place.add_argument("--kafka", metavar="SERVERS", help="default: topics are workspace folders")
     place.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE")
 

@@ -2,10 +2,16 @@
 
 import posixpath
 from collections.abc import Sequence
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+
+class Usage(NamedTuple):
+    files: int
+    bytes: int
 
 
 class Folder:
@@ -14,8 +20,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._jvm = spark._jvm
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(path)
+        self._path_of = self._class("org.apache.hadoop.fs.Path")
+        self._path = self._path_of(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -25,17 +31,19 @@ class Folder:
         """Whether the operating system serves this folder, as opposed to HDFS or the like."""
         return self._files.getUri().getScheme() == "file"
 
-    def size(self) -> int:
-        """The bytes in all files below this path."""
-        return self._files.getContentSummary(self._path).getLength()
+    def usage(self) -> Usage:
+        """What lies below this path, at any depth."""
+        summary = self._files.getContentSummary(self._path)
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder is absent."""
         if not self.exists():
             return []
-        entries = self._hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        statuses = self._files.listStatus(self._path)
+        entries = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         # Joined in the JVM, so that a long listing costs one call instead of one per entry.
-        listing = self._jvm.scala.Predef.genericWrapArray(entries).mkString("\n")
+        listing = self._class("scala.Predef").genericWrapArray(entries).mkString("\n")
         names = map(posixpath.basename, listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
@@ -48,17 +56,21 @@ class Folder:
 
     def add_marker(self, name: str) -> None:
         """Create an empty file, failing if it is there already."""
-        self._files.create(self._hadoop.fs.Path(self._path, name), False).close()
+        self._files.create(self._path_of(self._path, name), False).close()
 
     def move_to(self, path: str) -> None:
-        if not self._files.rename(self._path, self._hadoop.fs.Path(path)):
+        if not self._files.rename(self._path, self._path_of(path)):
             raise OSError(f"Could not move {self.path} to {path}")
 
+    def _class(self, name: str) -> JavaClass:
+        # By its full name at once; a dotted chain would ask the JVM about each package in turn.
+        return getattr(self._jvm, name)
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that Catalyst knows to be empty, so that joins with it fall away."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(nulls).limit(0)
+    nullable = StructType([StructField(field.name, field.dataType) for field in schema])
+    return spark.range(0).limit(0).to(nullable)
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:

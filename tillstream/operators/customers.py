@@ -70,7 +70,7 @@ def revenue_ranking(sales: DataFrame) -> DataFrame:
 
 
 def cohorts(sales: DataFrame) -> DataFrame:
-    """How many customers buy, and for how much, in each month after that of their first purchase."""
+    """How many customers buy, and for how much, in each month since their first purchase."""
     active_months = (
         sales.where(is_purchase("customerId", "transactionDate"))
         .groupBy("customerId", utc_month("transactionDate").alias("month"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Measured on the compressed files, which take several times as much once in memory.
@@ -15,6 +15,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def salt(columns: Sequence[str], count: Column) -> Column:
+    """A number below `count` that spreads the rows of one key, identical ones too.
+
+    Unlike rand(), it does not depend on the order of rows, so a retried task salts them the same.
+    """
+    return F.pmod(F.hash(*columns, F.spark_partition_id()), count)
+
+
 def join_dimension(
     rows: DataFrame,
     dimension: DataFrame,
@@ -29,8 +37,7 @@ def join_dimension(
     """
     if estimated_bytes(dimension) <= broadcast_limit:
         return rows.join(F.broadcast(dimension), key, how)
-    # A hash of the row rather than rand(), so that a retried task salts its rows the same way.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    salted = rows.withColumn("_salt", salt(rows.columns, F.lit(SALTS)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 

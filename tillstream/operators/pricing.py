@@ -34,5 +34,8 @@ def price_checkouts(checkouts: DataFrame, catalog: DataFrame, how: str = "inner"
 
 def unsent_checkouts(checkouts: DataFrame, sent_sales: DataFrame) -> DataFrame:
     """The checkouts whose transaction id is not among the sent sales. A null id never is."""
-    sent_ids = sent_sales.select("transactionId").dropna().distinct()
-    return join_on_keys(checkouts, sent_ids, ["transactionId"], "left_anti")
+    has_id = F.col("transactionId").isNotNull()
+    sent_ids = sent_sales.select("transactionId").distinct()
+    unsent = join_on_keys(checkouts.where(has_id), sent_ids, ["transactionId"], "left_anti")
+    # Rows without an id go around the join, where they would all meet in one task.
+    return unsent.unionByName(checkouts.where(~has_id))

@@ -85,3 +85,31 @@ def catalog_mismatches(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     figures = [F.zeroifnull(name).alias(name) for name in sold.columns[1:]]
     everything = sold.join(listed, "productId", "full")
     return everything.select("productId", status.alias("status"), *figures)
+
+
+def brand_spellings(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each brand as sales spell it, the catalogue brand that its products most often have.
+
+    The products decide rather than the text, so this also catches typos, blanks and nulls.
+    `agreement` is the part of the spelling's sales of known products that has that brand.
+    """
+    figures = [F.sum(name).alias(name) for name in ("sale_count", "total_sales")]
+    by_product = sales.groupBy("productBrand", "productId").agg(
+        F.count("*").alias("sale_count"), F.sum("totalPrice").alias("total_sales")
+    )
+    listed = catalog.select("productId", F.col("productBrand").alias("catalog_brand"))
+    votes = F.when(all_known("catalog_brand"), F.col("sale_count"))
+    winner = F.min(F.when(votes > 0, F.struct(-votes, "catalog_brand")))["catalog_brand"]
+    differs = ~F.col("productBrand").eqNullSafe(F.col("catalog_brand"))
+    return (
+        join_dimension(by_product, listed, "productId", "left")
+        .groupBy("productBrand", "catalog_brand")
+        .agg(*figures)
+        .groupBy("productBrand")
+        .agg(
+            *figures,
+            winner.alias("catalog_brand"),
+            (F.max(votes) / F.sum(votes)).alias("agreement"),
+        )
+        .withColumn("is_misspelt", all_known("catalog_brand") & differs)
+    )

@@ -1,11 +1,13 @@
 """Checks on the records of a topic: their positions, their timing and their JSON."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.amounts import sum_or_zero
 from tillstream.functions.json import json_type, utf8_text
-from tillstream.functions.times import DAY, HOUR, MINUTE, SECOND, utc_date
+from tillstream.functions.times import DAY, HOUR, MINUTE, SECOND, utc_date, utc_hour
 from tillstream.operators.messages import decode_sales
 from tillstream.schemas import SALE_FIELDS
 
@@ -107,3 +109,48 @@ def delay_profile(records: DataFrame) -> DataFrame:
         F.sum("totalPrice").alias("total_sales"),
         (F.max(delay) / SECOND).alias("max_delay_seconds"),
     )
+
+
+def allowance_costs(records: DataFrame, minutes: Sequence[int]) -> DataFrame:
+    """For each allowance after an hour's end, the dated sales that its closed total would miss."""
+    sales = decode_sales(records, ["transactionDate", "totalPrice"], keep=["msg_time"])
+    after_hour = F.unix_micros("msg_time") - F.unix_micros(utc_hour("transactionDate")) - HOUR
+
+    def cost(allowance: int) -> Column:
+        late = after_hour > allowance * MINUTE
+        return F.struct(
+            F.lit(allowance).alias("allowance_minutes"),
+            F.count_if(late).alias("late_count"),
+            sum_or_zero(F.when(late, F.col("totalPrice"))).alias("late_sales"),
+            F.avg(late.cast("double")).alias("late_share"),
+        )
+
+    return sales.agg(F.array(*map(cost, minutes)).alias("costs")).select(F.inline("costs"))
+
+
+def clock_corrections(records: DataFrame, max_lead: int, max_delay: int) -> DataFrame:
+    """Daily revenue by the stated times, and with the send time in place of implausible ones.
+
+    A time is implausible if it is missing, over `max_lead` microseconds after the message was sent,
+    or over `max_delay` before that.
+    """
+    sales = decode_sales(records, ["transactionDate", "totalPrice"], keep=["msg_time"])
+    delay = F.unix_micros("msg_time") - F.unix_micros("transactionDate")
+    trusted = F.when(delay.between(-max_lead, max_delay), F.col("transactionDate"))
+    moves = sales.groupBy(
+        utc_date("transactionDate").alias("stated"),
+        utc_date(F.coalesce(trusted, "msg_time")).alias("corrected"),
+    ).agg(F.sum("totalPrice").alias("amount"), F.count_if(trusted.isNull()).alias("redated"))
+
+    def total(name: str, view: str) -> Column:
+        return sum_or_zero(F.when(F.col("view") == view, F.col(name)))
+
+    return (
+        moves.unpivot(["amount", "redated"], ["stated", "corrected"], "view", "transaction_date")
+        .groupBy("transaction_date")
+        .agg(
+            total("amount", "stated").alias("stated_sales"),
+            total("amount", "corrected").alias("corrected_sales"),
+            total("redated", "corrected").alias("redated_count"),
+        )
+    )

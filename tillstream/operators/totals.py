@@ -38,7 +38,6 @@ class Rollup:
 
 
 # The topic names and key fields that the feed's producers and consumers agree on.
-SALES_TOPIC = "financial_transactions"
 BY_BRAND = Rollup("sales_per_category", "productBrand", StringType(), "productBrand")
 BY_DAY = Rollup("sales_per_day", "transaction_date", DateType(), "transactionDate", utc_date)
 BY_HOUR = Rollup("sales_per_hour", "transaction_hour", TimestampType(), "transactionDate", utc_hour)

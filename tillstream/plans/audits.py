@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.times import DAY, MINUTE
 from tillstream.operators import sale_audits, topic_audits
 from tillstream.operators.messages import decode_sales
 from tillstream.schemas import POSITION
@@ -38,6 +39,18 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audits.delay_profile(recorded_sales(spark, data_dir).read())
 
 
+def lateness_allowance_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What closed hours would miss under allowances from nothing to a week, for choosing one."""
+    minutes = (0, 1, 5, 15, 60, 6 * 60, 24 * 60, 7 * 24 * 60)
+    return topic_audits.allowance_costs(recorded_sales(spark, data_dir).read(), minutes)
+
+
+def clock_corrected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue before and after sales from wrong clocks are dated by when they were sent."""
+    records = recorded_sales(spark, data_dir).read()
+    return topic_audits.clock_corrections(records, max_lead=5 * MINUTE, max_delay=730 * DAY)
+
+
 def repeated_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction ids that occur more than once across archive and topic."""
     streamed = decode_sales(recorded_sales(spark, data_dir).read())
@@ -49,3 +62,8 @@ def catalog_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["productId", "productName", "productBrand", "productPrice", "productQuantity"]
     sales = decode_sales(recorded_sales(spark, data_dir).read(), fields)
     return sale_audits.catalog_mismatches(sales, read_catalog(spark, data_dir))
+
+
+def brand_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which brands in the archive are misspellings that split a real brand's revenue."""
+    return sale_audits.brand_spellings(read_archive(spark, data_dir), read_catalog(spark, data_dir))

@@ -7,7 +7,8 @@ from tillstream.batch import dashboard, republishing
 from tillstream.operators import changelog, panels, reconciliation
 from tillstream.operators.messages import decode_totals, encode_sales
 from tillstream.operators.pricing import price_checkouts
-from tillstream.operators.totals import BY_BRAND, BY_DAY, BY_HOUR, BY_PAYMENT, SALES_TOPIC, Rollup
+from tillstream.operators.totals import BY_BRAND, BY_DAY, BY_HOUR, BY_PAYMENT, Rollup
+from tillstream.schemas import SALES_TOPIC
 from tillstream.sources.database import configured_table
 from tillstream.sources.shop import read_archive, read_catalog, read_checkouts, recorded_totals
 from tillstream.sources.workspace import Workspace

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import join_on_keys
-from tillstream.operators.totals import BY_HOUR, SALES_TOPIC
+from tillstream.operators.totals import BY_HOUR
+from tillstream.schemas import SALES_TOPIC
 from tillstream.session import cut_lineage
 from tillstream.sources.database import configured_table
 from tillstream.sources.replay import Replay
@@ -39,7 +40,7 @@ def sales_stream_restart(
 
 
 def stream_archive_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crash the archiver between storing a batch and noting that; show its table after a restart."""
+    """Crash the archiver just after it stores a batch, restart it, and show its table."""
     halves = _in_halves(recorded_sales(spark, data_dir).read())
     job = _CrashingArchiver(Workspace.scratch(spark))
     for _ in halves:
@@ -53,7 +54,7 @@ def stream_archive_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leave the hour output down for half the topic; show the monitor's findings before and after."""
+    """Keep the hour output down for the topic's second half, and show what the monitor finds."""
     halves = _in_halves(recorded_sales(spark, data_dir).read())
     job = SalesJob(Workspace.scratch(spark), configured_table(spark))
     monitor = FreshnessMonitor(job, halves.topic, [part.name for part in job.parts])

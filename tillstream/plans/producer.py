@@ -6,17 +6,32 @@ from pyspark.sql.types import StringType
 
 from tillstream.batch import producer
 from tillstream.functions.json import decode_object, utf8_text
+from tillstream.operators import pricing
 from tillstream.operators.messages import decode_sales, encode_sales
-from tillstream.operators.pricing import price_checkouts
-from tillstream.operators.totals import SALES_TOPIC
-from tillstream.schemas import SALE, struct_of
+from tillstream.schemas import SALE, SALES_TOPIC, struct_of
 from tillstream.sources.shop import read_archive, read_catalog, read_checkouts, recorded_sales
 from tillstream.sources.workspace import Workspace
 
 
+def normalize_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every checkout's time as the till wrote it, beside the instant that it names."""
+    times = read_checkouts(spark, data_dir).select(
+        "transactionId", F.col("transactionDate").alias("time_text"), "transactionDate"
+    )
+    return pricing.normalize_event_time(times)
+
+
+def line_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived sale's stated amount, beside its price times its quantity."""
+    stated = read_archive(spark, data_dir).withColumnRenamed("totalPrice", "stated_total")
+    amounts = stated.select("transactionId", "productPrice", "productQuantity", "stated_total")
+    return pricing.with_line_total(amounts)
+
+
 def enrich_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every checkout as a typed, priced sale, those of unknown products included."""
-    return price_checkouts(read_checkouts(spark, data_dir), read_catalog(spark, data_dir), "left")
+    checkouts, catalog = read_checkouts(spark, data_dir), read_catalog(spark, data_dir)
+    return pricing.price_checkouts(checkouts, catalog, "left")
 
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ SHARED = (
     "unique_sales",
     "purchase_steps",
     "trading_hours",
+    "timed_checkouts",
     "priced_checkouts",
     "decoded_sales",
     "output_keys",

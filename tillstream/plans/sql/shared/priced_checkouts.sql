@@ -1,11 +1,6 @@
 SELECT c.transactionid AS transactionId, c.productid AS productId, p.productname AS productName,
        p.productbrand AS productBrand, p.productprice AS productPrice,
        c.productquantity AS productQuantity, p.productprice * c.productquantity AS totalPrice,
-       c.customerid AS customerId,
-       CASE WHEN regexp_full_match(c.transactiondate,
-                '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?')
-            THEN make_timestamp(epoch_us(TRY_CAST(
-                regexp_replace(c.transactiondate, '([ T][\d:.]+)$', '\1Z') AS TIMESTAMPTZ)))
-       END AS transactionDate,
+       c.customerid AS customerId, c.instant AS transactionDate,
        c.paymentmethod AS paymentMethod, p.productid IS NOT NULL AS in_catalog
-FROM checkouts c LEFT JOIN phone_catalog p ON c.productid = p.productid
+FROM timed_checkouts c LEFT JOIN phone_catalog p ON c.productid = p.productid

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import utc_week
-from tillstream.operators.totals import BY_BRAND, BY_DAY, BY_HOUR, BY_PAYMENT, SALES_TOPIC
+from tillstream.operators.totals import BY_BRAND, BY_DAY, BY_HOUR, BY_PAYMENT
+from tillstream.schemas import SALES_TOPIC
 from tillstream.sources.database import configured_table, trial_table
 from tillstream.sources.replay import Replay
 from tillstream.sources.shop import read_archive, read_catalog, recorded_sales, recorded_totals

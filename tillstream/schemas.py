@@ -18,7 +18,8 @@ def struct_of(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
-# The fields of a sale message. Producers and consumers agree on these names and types.
+# The topic and the fields of a sale message, as the feed's producers and consumers agree on them.
+SALES_TOPIC = "financial_transactions"
 SALE = struct_of(
     transactionId=StringType(),
     productId=StringType(),

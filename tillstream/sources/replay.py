@@ -4,8 +4,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 
+from tillstream.folders import Folder
 from tillstream.session import scratch_folder
-from tillstream.sources.folders import Folder
 from tillstream.sources.topics import FolderTopic
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tillstream.operators.totals import SALES_TOPIC
-from tillstream.schemas import CATALOG, CHECKOUT, SALE
-from tillstream.sources.folders import Folder
+from tillstream.folders import Folder
+from tillstream.schemas import CATALOG, CHECKOUT, SALE, SALES_TOPIC
 from tillstream.sources.topics import FolderTopic
 
 BATCH_BYTES_SETTING = "spark.tillstream.batchBytes"

@@ -9,32 +9,40 @@ writer at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from tillstream.folders import Folder, no_rows, read_parquet
 from tillstream.operators.joins import join_on_keys
-from tillstream.sources.folders import Folder, read_parquet
+from tillstream.session import cached, scoped_settings
 
 # A row given to `KeyedTable.upsert` with this column true removes its key from the table.
 DELETED = "_deleted"
-_WRITE = "_write"
+
+_NUMBER = "_write_number"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class _Write(NamedTuple):
-    """The parts of a subfolder's name. A `whole` write supersedes all that sort before it."""
+    """The parts of a subfolder's name. A write supersedes the earlier ones from `since` on."""
 
-    number: str
-    scope: str
+    number: int
+    since: int
     attempt: str
     tag: str
 
+    @classmethod
+    def named(cls, name: str) -> "_Write":
+        number, since, attempt, tag = name.split("-", 3)
+        return cls(int(number), int(since), attempt, tag)
+
     @property
     def name(self) -> str:
-        return "-".join(self)
+        return "-".join(map(str, self))
 
 
 class _Table:
@@ -54,63 +62,104 @@ class _Table:
         """Whether a write with this tag has completed."""
         return any(write.tag == tag for write in self._writes())
 
+    def _writes(self) -> list[_Write]:
+        return sorted(map(_Write.named, self._markers.names()))
+
+    def _folder(self, write: _Write) -> str:
+        return f"{self.path}/data/{write.name}"
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+    def _store(self, rows: DataFrame, tag: str, since: int | None = None) -> _Write:
+        """Write rows unless the tag is held, and return the write that has the tag."""
+        if not re.fullmatch(r"[\w.-]+", tag):
+            raise ValueError(f"A tag has only letters, digits, '_', '.' and '-', not {tag!r}")
+        writes = self._writes()
+        for write in writes:
+            if write.tag == tag:
+                return write
+        number = writes[-1].number + 1 if writes else 0
+        write = _Write(number, number if since is None else since, uuid.uuid4().hex[:8], tag)
+        stored = rows.withColumn(_NUMBER, F.lit(number)).select(self._stored_schema.fieldNames())
+        self._save(stored.to(self._stored_schema), self._folder(write))
+        self._markers.add_marker(write.name)
+        return write
+
+
+class _GrowingTable(_Table):
+    """A table that a stream may write to for ever, and that still reads from few subfolders.
+
+    With `sorted_by`, files are sorted by that column, so that a filter on it skips most pages.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        sorted_by: str | None = None,
+        max_folders: int = 24,
+    ):
+        super().__init__(spark, path, schema)
+        self.sorted_by = sorted_by
+        self.max_folders = max_folders
+
     def superseded(self) -> list[str]:
         """The subfolders that new readers no longer need, for a retention job to expire."""
         current = set(self._current())
         return [self._folder(write) for write in self._writes() if write not in current]
 
-    def _writes(self) -> list[_Write]:
-        return [_Write(*name.split("-", 3)) for name in self._markers.names()]
-
     def _current(self) -> list[_Write]:
-        writes = self._writes()
-        wholes = [index for index, write in enumerate(writes) if write.scope == "whole"]
-        return writes[max(wholes, default=0) :]
+        current: list[_Write] = []
+        for write in reversed(self._writes()):
+            if not current or write.number < current[-1].since:
+                current.append(write)
+        return current[::-1]
 
-    def _folder(self, write: _Write) -> str:
-        return f"{self.path}/data/{write.name}"
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        super()._save(rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows, folder)
 
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
         return read_parquet(self.spark, [self._folder(w) for w in writes], self._stored_schema)
 
-    def _store(self, rows: DataFrame, tag: str, scope: str) -> DataFrame:
-        """Write rows unless the tag is held, and return what is stored under the tag."""
-        if not re.fullmatch(r"[\w.-]+", tag):
-            raise ValueError(f"A tag has only letters, digits, '_', '.' and '-', not {tag!r}")
-        writes = self._writes()
-        write = next((write for write in writes if write.tag == tag), None)
-        if write is None:
-            write = _Write(f"{len(writes):010d}", scope, uuid.uuid4().hex[:8], tag)
-            stored = rows.withColumn(_WRITE, F.lit(len(writes))).to(self._stored_schema)
-            stored.write.parquet(self._folder(write))
-            self._markers.add_marker(write.name)
-        return self._load([write])
+    def _combined(self, writes: Sequence[_Write]) -> DataFrame:
+        return self._load(writes)
+
+    def _extend(self, rows: DataFrame, tag: str) -> DataFrame:
+        """Store one more write, first folding the newest ones together if there are too many.
 
+        An older write is only rewritten once the newer ones have grown to its size, so a row is
+        copied a logarithmic number of times however long the stream runs.
+        """
+        writes = self._current()
+        if len(writes) >= self.max_folders and not self.holds(tag):
+            sizes = [Folder(self.spark, self._folder(write)).usage().bytes for write in writes]
+            outgrown = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+            folded = writes[next(outgrown, -2) :]
+            self._store(self._combined(folded), f"fold.{uuid.uuid4().hex}", folded[0].since)
+        return self._load([self._store(rows, tag)])
 
-class LogTable(_Table):
+
+class LogTable(_GrowingTable):
     """A table without a key."""
 
     def append(self, rows: DataFrame, tag: str) -> DataFrame:
         """Add rows once per tag, and return them as stored."""
-        return self._store(rows, tag, "part")
+        return self._extend(rows, tag)
 
     def replace(self, rows: DataFrame, tag: str) -> DataFrame:
         """Make rows the whole content, once per tag, and return them as stored."""
-        return self._store(rows, tag, "whole")
+        return self._load([self._store(rows, tag, since=0)])
 
     def read(self) -> DataFrame:
         return self._load(self._current())
 
-    def last_written(self) -> DataFrame:
-        """The rows of the latest write alone."""
-        return self._load(self._writes()[-1:])
-
 
-class KeyedTable(_Table):
+class KeyedTable(_GrowingTable):
     """A table in which a write replaces all rows of the keys it names, and touches no others.
 
-    A key may have several rows, as a day has one per brand; null is a key like any other. Changes
-    are merged when the table is read, and folded into one new copy after `max_changes` writes.
+    A key may have several rows, as a day has one per brand; null is a key like any other.
     """
 
     def __init__(
@@ -119,53 +168,94 @@ class KeyedTable(_Table):
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        max_changes: int = 24,
+        **layout,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, **layout)
         self.keys = list(keys)
-        self.max_changes = max_changes
-        bookkeeping = [StructField(_WRITE, LongType()), StructField(DELETED, BooleanType())]
-        self._stored_schema = StructType([*self.schema, *bookkeeping])
+        self._stored_schema = StructType([*self.schema])
+        self._stored_schema.add(_NUMBER, "long").add(DELETED, "boolean")
 
     def upsert(self, rows: DataFrame, tag: str) -> DataFrame:
         """Replace the keys found in rows, once per tag, and return their new rows as stored."""
-        if len(self._current()) > self.max_changes:
-            self.compact()
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        return self._visible(self._store(rows, tag, "part"))
+        return self._visible(self._extend(rows, tag))
 
     def add(self, amounts: DataFrame, tag: str) -> DataFrame:
         """Add amounts to the other columns of their keys, once per tag; return the new totals."""
         sums = [F.sum(name).alias(name) for name in self.columns if name not in self.keys]
-        changes = amounts.groupBy(self.keys).agg(*sums)
+        return self.merge(amounts, sums, tag)
+
+    def merge(self, rows: DataFrame, aggregates: Sequence[Column], tag: str) -> DataFrame:
+        """Aggregate rows with what their keys hold, once per tag, and return the keys' new rows.
+
+        The aggregates are applied to their own results too, as suits a sum or a maximum.
+        """
+        arrived = rows.groupBy(self.keys).agg(*aggregates)
         if not self.exists():
-            return self.upsert(changes, tag)
-        changes.persist()
-        try:
-            both = self.read(matching=changes.select(self.keys)).unionByName(changes)
-            return self.upsert(both.groupBy(self.keys).agg(*sums), tag)
-        finally:
-            changes.unpersist()
-
-    def compact(self) -> None:
-        """Fold all changes into one new copy, which reads without a join."""
-        rows = self.read().withColumn(DELETED, F.lit(False))
-        self._store(rows, f"compaction.{uuid.uuid4().hex}", "whole")
+            return self.upsert(arrived, tag)
+        with cached(arrived):
+            both = self.read(matching=arrived.select(self.keys)).unionByName(arrived)
+            return self.upsert(both.groupBy(self.keys).agg(*aggregates), tag)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with `matching`, a frame of key columns."""
-        writes = self._current()
+        return self._visible(self._combined(self._current(), matching))
+
+    def _combined(self, writes: Sequence[_Write], matching: DataFrame | None = None) -> DataFrame:
+        # The oldest write is most of the table. It is only filtered, never grouped.
         base, changes = self._load(writes[:1]), self._load(writes[1:])
         if matching is not None:
             base = join_on_keys(base, matching, matching.columns, "left_semi")
             changes = join_on_keys(changes, matching, matching.columns, "left_semi")
         if len(writes) < 2:
-            return self._visible(base)
-        newest = changes.groupBy(self.keys).agg(F.max(_WRITE).alias(_WRITE))
-        unchanged = join_on_keys(base, newest, self.keys, "left_anti")
-        changed = join_on_keys(changes, newest, [*self.keys, _WRITE], "left_semi")
-        return self._visible(unchanged.unionByName(changed))
+            return base
+        newest = changes.groupBy(self.keys).agg(F.max(_NUMBER).alias(_NUMBER))
+        if len(writes) > 2:
+            changes = join_on_keys(changes, newest, [*self.keys, _NUMBER], "left_semi")
+        return join_on_keys(base, newest, self.keys, "left_anti").unionByName(changes)
 
     def _visible(self, stored: DataFrame) -> DataFrame:
         return stored.where(~F.col(DELETED)).select(self.columns)
+
+
+class DividedTable(_Table):
+    """A table with one subfolder per value of a column, null included.
+
+    A write replaces the divisions that it has rows for and no others. Which write a division comes
+    from is settled by folder names, so a read needs no join and a filter skips other divisions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, column: str):
+        super().__init__(spark, path, schema)
+        self.column = column
+
+    def replace_divisions(self, rows: DataFrame, tag: str) -> None:
+        self._store(rows, tag)
+
+    def read(self) -> DataFrame:
+        rows = no_rows(self.spark, self.schema)
+        # By default Spark lists each subfolder in a task of its own, which is slow to schedule.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with scoped_settings(self.spark, {_LISTING_TASKS: cores}):
+            for folder, current, _ in self._divisions():
+                if current:
+                    reader = self.spark.read.schema(self.schema).option("basePath", folder)
+                    rows = rows.unionByName(reader.parquet(*current))
+        return rows
+
+    def superseded(self) -> list[str]:
+        """The subfolders that new readers no longer need, for a retention job to expire."""
+        return [path for _, _, replaced in self._divisions() for path in replaced]
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.partitionBy(self.column).parquet(folder)
+
+    def _divisions(self) -> Iterator[tuple[str, list[str], list[str]]]:
+        """Each write's folder, its current subfolders, and those that a later write replaced."""
+        later: set[str] = set()
+        for folder in map(self._folder, reversed(self._writes())):
+            names = Folder(self.spark, folder).names()
+            current = [f"{folder}/{name}" for name in names if name not in later]
+            yield folder, current, [f"{folder}/{name}" for name in names if name in later]
+            later.update(names)

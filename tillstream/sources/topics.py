@@ -13,16 +13,17 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.folders import Folder, no_rows, read_parquet
 from tillstream.schemas import POSITION, RECORD
-from tillstream.sources.folders import Folder, no_rows, read_parquet
 from tillstream.sources.tables import LogTable
 
 # Where a new subscription begins. An instant means the offsets that were the latest then.
 Start = Literal["latest", "earliest"] | datetime
 
-# A folder in this range of sizes is one or two row groups, which a single task would decode.
-# A smaller one is not worth a shuffle, and a larger one splits well by itself.
+# A file in this range of sizes is one or two row groups, which a single task would decode, so its
+# records are spread first. A smaller one is not worth a shuffle, and a larger one splits by itself.
 SPREAD_BYTES = range(1 << 20, 16 << 20)
+SPREAD_TASKS = 32
 
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
 OFFSETS_PER_WRITE = 1 << 33
@@ -140,9 +141,10 @@ class FolderTopic:
         ).write.mode("append").parquet(self.path)
 
     def _spread(self, records: DataFrame, folder: Folder) -> DataFrame:
-        if folder.size() not in SPREAD_BYTES:
-            return records
-        return records.repartition(self.spark.sparkContext.defaultParallelism, *POSITION)
+        cores = self.spark.sparkContext.defaultParallelism
+        files, size = folder.usage()
+        is_lump = files * 2 < cores and size in SPREAD_BYTES
+        return records.repartition(min(cores, SPREAD_TASKS), *POSITION) if is_lump else records
 
     def _skip_backlog(self, records: DataFrame, start: Start, checkpoints: str) -> DataFrame:
         """Leave out what each partition held at `start`, noted once and reused on restarts."""

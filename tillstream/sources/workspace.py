@@ -26,8 +26,10 @@ class Workspace:
     def checkpoints(self, job: str) -> str:
         return f"{self.folder}/checkpoints/{job}"
 
-    def log_table(self, name: str, schema: StructType | str) -> LogTable:
-        return LogTable(self.spark, f"{self.folder}/tables/{name}", schema)
+    def log_table(self, name: str, schema: StructType | str, **layout) -> LogTable:
+        return LogTable(self.spark, f"{self.folder}/tables/{name}", schema, **layout)
 
-    def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/tables/{name}", schema, keys)
+    def keyed_table(
+        self, name: str, schema: StructType | str, keys: Sequence[str], **layout
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/tables/{name}", schema, keys, **layout)

@@ -8,7 +8,6 @@ from tillstream.operators.changelog import usable_totals
 from tillstream.operators.messages import decode_sales
 from tillstream.operators.products import best_sellers
 from tillstream.operators.totals import BY_DAY
-from tillstream.session import cached
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.job import Output, StreamJob
 
@@ -36,17 +35,13 @@ class DashboardSnapshot(StreamJob):
         return self.table.read()
 
     def _merge(self, totals: DataFrame, tag: str) -> None:
-        with cached(self._greatest(totals)) as arrived:
-            stored = self.table.read(matching=arrived.select(self.table.keys))
-            self.table.upsert(self._greatest(stored.unionByName(arrived)), tag)
-
-    def _greatest(self, totals: DataFrame) -> DataFrame:
         first_at_top = F.struct("total_sales", -F.unix_micros("reached_at"))
-        return totals.groupBy(self.table.keys).agg(
+        aggregates = [
             F.max("total_sales").alias("total_sales"),
             F.max_by("reached_at", first_at_top).alias("reached_at"),
             F.max("last_seen").alias("last_seen"),
-        )
+        ]
+        self.table.merge(totals, aggregates, tag)
 
 
 class Leaderboard(StreamJob):

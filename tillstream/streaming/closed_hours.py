@@ -70,9 +70,12 @@ class ClosedHours(StreamJob):
         with cached(judged):
             self.late.append(judged.where(~accepted), tag)
             arrived = judged.select(
-                F.when(accepted, F.col("transaction_hour")), F.lit(1), "totalPrice", sent
+                F.when(accepted, F.col("transaction_hour")).alias("transaction_hour"),
+                F.lit(1).alias("sale_count"),
+                F.col("totalPrice").alias("total_sales"),
+                sent.alias("newest"),
             )
-            hours = self.pending.read().where(~self._closed_by(clock)).union(arrived)
+            hours = self.pending.read().where(~self._closed_by(clock)).unionByName(arrived)
             totals = hours.groupBy("transaction_hour").agg(
                 F.sum("sale_count").alias("sale_count"),
                 sum_or_zero("total_sales").alias("total_sales"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.amounts import sum_or_zero
 from tillstream.functions.rows import all_known
 from tillstream.operators.changelog import last_published
 from tillstream.operators.joins import join_on_keys
@@ -124,7 +125,8 @@ class TotalsFromArchive(StreamJob):
     def start(self, source: Source, start: Start = "latest", live: bool = True) -> RunningJob:
         amount = F.zeroifnull("totalPrice")
         opening = self.archive.select("productBrand", amount, F.lit(0), F.lit(0), amount)
-        self.archived_ids.append(self.archive.where(all_known("transactionId")), "opening")
+        ids = self.archive.where(all_known("transactionId")).select("transactionId").distinct()
+        self.archived_ids.append(ids, "opening")
         self.totals.add(opening.toDF(*self.totals.columns), "opening")
         # The totals as they stand: the opening ones at first, and nothing stale after a restart.
         self.topic.publish(encode_rows(self.totals.read()))
@@ -138,19 +140,22 @@ class TotalsFromArchive(StreamJob):
         return last_published(self.topic.read(), self.totals.schema, self.totals.keys)
 
     def _add(self, sales: DataFrame, tag: str) -> None:
-        with cached(sales):
+        by_id = sales.groupBy("transactionId", "productBrand").agg(
+            F.count("*").alias("messages"), sum_or_zero("totalPrice").alias("amount")
+        )
+        with cached(by_id):
             # With the archive on the left, a small batch is broadcast and the archive's ids are
             # only scanned. An anti join of the batch would shuffle all of them every time.
-            ids = sales.select("transactionId").distinct()
+            ids = by_id.select("transactionId")
             archived = join_on_keys(self.archived_ids.read(), ids, ids.columns, "left_semi")
-            archived = archived.distinct().withColumn("skipped", F.lit(1))
-            skipped = F.zeroifnull("skipped")
-            amounts = join_on_keys(sales, archived, ids.columns, "left").select(
+            archived = archived.withColumn("is_archived", F.lit(True))
+            is_new = F.col("is_archived").isNull()
+            amounts = join_on_keys(by_id, archived, ids.columns, "left").select(
                 "productBrand",
                 F.lit(0.0).alias("opening_sales"),
-                skipped.alias("skipped_count"),
-                (1 - skipped).alias("added_count"),
-                F.zeroifnull(F.when(skipped == 0, F.col("totalPrice"))).alias("total_sales"),
+                F.when(is_new, 0).otherwise(F.col("messages")).alias("skipped_count"),
+                F.when(is_new, F.col("messages")).otherwise(0).alias("added_count"),
+                F.when(is_new, F.col("amount")).otherwise(0).alias("total_sales"),
             )
             changed = self.totals.add(amounts, tag)
         self.topic.publish(encode_rows(changed))

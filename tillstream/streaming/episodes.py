@@ -48,6 +48,7 @@ class CustomerVisits(StreamJob):
             "customerId string, first_sale timestamp, last_sale timestamp, sale_count long, "
             "total_sales double",
             ["customerId", "first_sale"],
+            sorted_by="first_sale",
         )
 
     def outputs(self, records: DataFrame) -> list[Output]:
@@ -88,8 +89,8 @@ class DoubleCharges(StreamJob):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        charge = [SALE[name] for name in CHARGE]
-        self.charges = workspace.log_table("charges", StructType(charge))
+        charge = StructType([SALE[name] for name in CHARGE])
+        self.charges = workspace.log_table("charges", charge, sorted_by="transactionDate")
         alert = StructType([*charge]).add("earlier_ids", "long")
         self.alerts = workspace.keyed_table(self.name, alert, CHARGE)
 

@@ -61,10 +61,15 @@ class FreshnessMonitor:
 
     def check(self, running: RunningJob) -> DataFrame:
         """Add a row per output to `history`, send those that stall to `alerts`, and return all."""
-        last_check = self.history.last_written().select(
-            "check_number", "output_name", F.unix_micros("consumed_through").alias("through")
+        earlier = (
+            self.history.read()
+            .groupBy("output_name")
+            .agg(
+                F.max("check_number").alias("check_number"),
+                F.max(F.unix_micros("consumed_through")).alias("through"),
+            )
+            .collect()
         )
-        earlier = last_check.collect()
         before = dict.fromkeys(self.outputs, self.origin)
         before.update((row.output_name, row.through) for row in earlier)
         through = {

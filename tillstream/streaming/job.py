@@ -9,8 +9,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.folders import Folder
 from tillstream.session import scoped_settings
-from tillstream.sources.folders import Folder
 from tillstream.sources.topics import Source, Start
 from tillstream.sources.workspace import Workspace
 

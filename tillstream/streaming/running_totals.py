@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.folders import no_rows
 from tillstream.functions.times import utc_week
 from tillstream.operators.changelog import last_published
 from tillstream.operators.joins import join_dimension
@@ -17,7 +18,6 @@ from tillstream.operators.messages import decode_sales, encode_rows
 from tillstream.operators.sketches import customer_sketch
 from tillstream.operators.totals import BY_DAY, BY_HOUR, BY_PAYMENT, Rollup
 from tillstream.schemas import RECORD
-from tillstream.sources.folders import no_rows
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.job import AT_ONCE, Output, StreamJob, small_state
 
@@ -107,9 +107,7 @@ class CatalogRevenue(ChangelogJob):
         self.catalog = catalog.select("productId", *self.keys)
 
     def aggregate(self, records: DataFrame) -> DataFrame:
-        # The offset comes along so that a salted join has something that differs in every row.
-        fields = ["productId", "productQuantity", "totalPrice"]
-        sales = decode_sales(records, fields, keep=["msg_offset"])
+        sales = decode_sales(records, ["productId", "productQuantity", "totalPrice"])
         return (
             join_dimension(sales, self.catalog, "productId", "left")
             .groupBy(*self.keys)
