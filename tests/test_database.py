@@ -1,8 +1,9 @@
-from dataclasses import replace
+import pytest
 
 from tests.builders import at, frame, noon_plus, sale
 from tests.comparison import assert_rows
 from tillstream.session import scoped_settings
+from tillstream.sources import database
 from tillstream.sources.database import (
     SETTING_PREFIX,
     configured_table,
@@ -18,13 +19,21 @@ def test_a_divided_read_returns_every_row_once_and_unchanged(spark):
         sale(productName="\U0001f4f1 é", transactionDate=at("2020-01-01 00:00:00.000001")),
         dict.fromkeys(sale()),
     ]
-    table = replace(embedded_table(spark), connections=4)
+    table = embedded_table(spark)
     for _ in range(2):
         table.append(frame(spark, sales))
     assert table.read().rdd.getNumPartitions() == 4
     assert_rows(table.read(), [tuple(row.values()) for row in sales] * 2)
 
 
+def test_an_embedded_database_needs_a_local_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(database, "scratch_folder", lambda _: tmp_path.as_uri())
+    assert embedded_table(spark).url == f"jdbc:derby:{tmp_path}/database;create=true"
+    monkeypatch.setattr(database, "scratch_folder", lambda _: "hdfs:///shared")
+    with pytest.raises(RuntimeError, match="archive.url"):
+        embedded_table(spark)
+
+
 def test_ranges_follow_the_rows_and_not_the_wrong_clocks():
     days = [("2020-01-01", 1), ("2025-03-01", 50), ("2025-03-02", 50), ("2031-01-01", 1)]
     assert time_range_predicates(days, 2) == [

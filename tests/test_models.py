@@ -60,6 +60,13 @@ def test_identical_customers_share_one_segment(spark):
     assert_rows(segment_customers(sales, CUTOFF).select("segment"), [(0,)] * 3)
 
 
+def test_an_infinite_amount_is_an_outlier_rather_than_an_error(spark):
+    amounts = {"a": 5.0, "b": 5.0, "c": float("inf")}
+    sales = [sale(customerId=c, totalPrice=x, transactionDate=EARLIER) for c, x in amounts.items()]
+    segments = segment_customers(frame(spark, sales), CUTOFF).select("customerId", "segment")
+    assert_rows(segments, [("a", 0), ("b", 0), ("c", 1)])
+
+
 def test_the_forecast_beats_the_baseline_without_seeing_the_future(archive):
     forecast = forecast_hours(archive, CUTOFF)
     hours = forecast.toPandas()

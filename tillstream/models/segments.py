@@ -1,5 +1,6 @@
 """Customer segments by recency, frequency and spending, learned with k-means."""
 
+import sys
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -47,7 +48,8 @@ def _features(sales: DataFrame, as_of: date) -> DataFrame:
 
 def _standardised(customers: DataFrame) -> tuple[list[Column], int]:
     """The logarithms of the features at mean 0 and deviation 1, and the number of customers."""
-    logs = [F.log1p(name) for name in FEATURES]
+    # One infinite amount would otherwise leave every customer without a position.
+    logs = [F.log1p(F.least(name, F.lit(sys.float_info.max))) for name in FEATURES]
     moments = [F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]
     count, *found = customers.agg(F.count("*"), *moments).first()
     scaled = [

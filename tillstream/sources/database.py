@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,14 +94,16 @@ def configured_table(spark: SparkSession, table: str | None = None) -> DatabaseT
 
 def embedded_table(spark: SparkSession) -> DatabaseTable:
     """A table in a new database of the Derby engine, which runs inside this process alone."""
-    if not is_local(spark):
+    location = urlparse(scratch_folder(spark), "file")
+    if not is_local(spark) or location.scheme != "file":
         raise RuntimeError(
-            f"Executors cannot reach an embedded database. Set {SETTING_PREFIX}url to a shared one."
+            "An embedded database needs a local session and a local disk. "
+            f"Set {SETTING_PREFIX}url to a database that all executors can reach."
         )
-    folder = scratch_folder(spark).removeprefix("file:")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    url = f"jdbc:derby:{folder}/database;create=true"
-    return DatabaseTable(spark, url, "transactions", connections=2)
+    log_file = f"{location.path}/derby.log"
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", log_file)
+    url = f"jdbc:derby:{location.path}/database;create=true"
+    return DatabaseTable(spark, url, "transactions", connections=4)
 
 
 def trial_table(spark: SparkSession) -> DatabaseTable:

@@ -138,7 +138,12 @@ class _GrowingTable(_Table):
             outgrown = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
             folded = writes[next(outgrown, -2) :]
             self._store(self._combined(folded), f"fold.{uuid.uuid4().hex}", folded[0].since)
-        return self._load([self._store(rows, tag)])
+        return self._store_and_load(rows, tag)
+
+    def _store_and_load(self, rows: DataFrame, tag: str, since: int | None = None) -> DataFrame:
+        """The rows under a tag, or none if they were superseded, as they may have expired since."""
+        write = self._store(rows, tag, since)
+        return self._load([write] if write in self._current() else [])
 
 
 class LogTable(_GrowingTable):
@@ -150,7 +155,7 @@ class LogTable(_GrowingTable):
 
     def replace(self, rows: DataFrame, tag: str) -> DataFrame:
         """Make rows the whole content, once per tag, and return them as stored."""
-        return self._load([self._store(rows, tag, since=0)])
+        return self._store_and_load(rows, tag, since=0)
 
     def read(self) -> DataFrame:
         return self._load(self._current())

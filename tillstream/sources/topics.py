@@ -20,9 +20,9 @@ from tillstream.sources.tables import LogTable
 # Where a new subscription begins. An instant means the offsets that were the latest then.
 Start = Literal["latest", "earliest"] | datetime
 
-# A file in this range of sizes is one or two row groups, which a single task would decode, so its
+# A file in this range of sizes has too few row groups to be decoded in parallel, so its
 # records are spread first. A smaller one is not worth a shuffle, and a larger one splits by itself.
-SPREAD_BYTES = range(1 << 20, 16 << 20)
+SPREAD_BYTES = range(1 << 20, 32 << 20)
 SPREAD_TASKS = 32
 
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
