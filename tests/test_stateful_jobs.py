@@ -30,6 +30,14 @@ def test_a_correction_moves_a_sale_and_an_older_message_does_not(workspace, feed
     assert_rows(process(job, feed, overtaken, sent=noon_plus(days=1)), [(TODAY, "Beta", 1, 70.0)])
 
 
+def test_a_batch_passes_through_the_state_store_once(workspace, feed):
+    job = DeduplicatedTotals(workspace)
+    process(job, feed, sale())
+    feed.send(sale())
+    progress = job.catch_up(feed.topic).queries[job.name].lastProgress
+    assert progress.stateOperators[0].numRowsUpdated == 1
+
+
 def test_opening_totals_are_published_first_and_added_once(spark, workspace, feed):
     archive = frame(spark, [sale(), sale(), sale(transactionId=None, totalPrice=None)])
     job = TotalsFromArchive(workspace, archive)

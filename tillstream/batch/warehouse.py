@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.functions.amounts import share_within
-from tillstream.operators.archive import daily_brand_totals, one_row_per_id, restated, upserts
+from tillstream.operators.archive import daily_brand_totals, latest_per_id, one_row_per_id, restated
 from tillstream.operators.joins import join_on_keys, salt
 from tillstream.operators.messages import decode_sales
 from tillstream.operators.totals import BY_DAY
 from tillstream.schemas import SALE, SEND_ORDER
-from tillstream.session import cut_lineage
+from tillstream.session import cached, cut_lineage
 from tillstream.sources.tables import DividedTable
 from tillstream.sources.workspace import Workspace
 
@@ -33,8 +33,11 @@ class CurrentSales:
 
     def merge(self, records: DataFrame, delivery: str) -> None:
         """Let each id's latest message replace its row. A delivery is merged only once."""
-        messages = decode_sales(records, keep=SEND_ORDER)
-        self.table.upsert(upserts(self.table.read(), messages), f"delivery.{delivery}")
+        with cached(latest_per_id(decode_sales(records, keep=SEND_ORDER)), measure=True) as newest:
+            stored = self.table.read(matching=newest.select("transactionId"))
+            replaced = stored.select("transactionId", F.lit("replaced").alias("merge_action"))
+            merged = newest.join(replaced, "transactionId", "left")
+            self.table.upsert(merged.fillna({"merge_action": "inserted"}), f"delivery.{delivery}")
 
 
 class DailyTotals:

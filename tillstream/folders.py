@@ -1,7 +1,8 @@
 """Folders on any file system that Spark can reach: local, HDFS or an object store."""
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass
@@ -54,6 +55,17 @@ class Folder:
             if until_exit:
                 self._files.deleteOnExit(self._path)
 
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """Make the folder, which must be new, and remove it again after the block."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+        try:
+            yield self.path
+        finally:
+            self._files.delete(self._path, True)
+
     def add_marker(self, name: str) -> None:
         """Create an empty file, failing if it is there already."""
         self._files.create(self._path_of(self._path, name), False).close()

@@ -1,12 +1,13 @@
 """Upkeep of the archive, which is written at least once and has no key."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.rows import all_known
 from tillstream.functions.times import utc_date
 from tillstream.operators.changelog import latest
-from tillstream.operators.joins import join_on_keys
 from tillstream.schemas import SALE_FIELDS
 
 _DETAILS = [name for name in SALE_FIELDS if name != "transactionId"]
@@ -25,28 +26,23 @@ def without_replays(sales: DataFrame) -> DataFrame:
 
 def one_row_per_id(sales: DataFrame) -> DataFrame:
     """The greatest row of each id. The archive keeps no order, so this pick is at least stable."""
+    return _pick_per_id(sales, F.max)
+
+
+def latest_per_id(messages: DataFrame) -> DataFrame:
+    """The sale in each id's latest decoded message."""
+    return _pick_per_id(messages, latest)
+
+
+def _pick_per_id(sales: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
     return (
         sales.where(all_known("transactionId"))
         .groupBy("transactionId")
-        .agg(F.max(F.struct(*_DETAILS)).alias("sale"))
+        .agg(pick(F.struct(*_DETAILS)).alias("sale"))
         .select("transactionId", "sale.*")
     )
 
 
-def upserts(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    """The latest decoded message of each id, marked as `replaced` or `inserted`."""
-    newest = (
-        messages.where(all_known("transactionId"))
-        .groupBy("transactionId")
-        .agg(latest(F.struct(*_DETAILS)).alias("sale"))
-    )
-    known = stored.select("transactionId", F.lit("replaced").alias("merge_action"))
-    action = F.coalesce("merge_action", F.lit("inserted"))
-    return join_on_keys(newest, known, ["transactionId"], "left").select(
-        "transactionId", "sale.*", action.alias("merge_action")
-    )
-
-
 def daily_brand_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy(utc_date("transactionDate").alias("transaction_date"), "productBrand").agg(
         F.sum("totalPrice").alias("total_sales")

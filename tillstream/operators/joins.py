@@ -52,3 +52,14 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     renamed = {key: f"_right{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def rows_matching(
+    rows: DataFrame, keys: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """The rows that agree with some row of `keys` in all its columns.
+
+    Keys within the limit are broadcast, so a small batch finds its history without shuffling it.
+    """
+    fits = estimated_bytes(keys) <= broadcast_limit
+    return join_on_keys(rows, F.broadcast(keys) if fits else keys, keys.columns, "left_semi")

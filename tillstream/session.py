@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.folders import Folder
+from tillstream.folders import Folder, read_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -74,7 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under the shared one. It is removed when the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark)}/tillstream-{uuid.uuid4().hex}")
+    folder = _new_folder(spark)
     folder.create(until_exit=True)
     return folder.path
 
@@ -86,10 +86,32 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in memory for a block that reads them several times."""
+def cached(rows: DataFrame, measure: bool = False) -> Iterator[DataFrame]:
+    """Keep rows in memory for a block that reads them several times.
+
+    With `measure` they are computed at once, so that joins are planned on their true size. Adaptive
+    execution learns that size too, but only after it has begun to shuffle the other side.
+    """
     rows.persist()
     try:
+        if measure:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows exactly once, into files that last for the length of a block.
+
+    This is for the batches of a stateful stream. Spark misses their cache when a plan reads them
+    twice, and each miss loads the state store again.
+    """
+    with _new_folder(spark).temporary() as path:
+        rows.write.parquet(f"{path}/rows")
+        yield read_parquet(spark, [f"{path}/rows"], rows.schema)
+
+
+def _new_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, f"{shared_folder(spark)}/tillstream-{uuid.uuid4().hex}")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.folders import Folder, no_rows, read_parquet
-from tillstream.operators.joins import join_on_keys
+from tillstream.operators.joins import join_on_keys, rows_matching
 from tillstream.session import cached, scoped_settings
 
 # A row given to `KeyedTable.upsert` with this column true removes its key from the table.
@@ -197,9 +197,9 @@ class KeyedTable(_GrowingTable):
         The aggregates are applied to their own results too, as suits a sum or a maximum.
         """
         arrived = rows.groupBy(self.keys).agg(*aggregates)
-        if not self.exists():
+        if self.holds(tag) or not self.exists():
             return self.upsert(arrived, tag)
-        with cached(arrived):
+        with cached(arrived, measure=True):
             both = self.read(matching=arrived.select(self.keys)).unionByName(arrived)
             return self.upsert(both.groupBy(self.keys).agg(*aggregates), tag)
 
@@ -211,8 +211,7 @@ class KeyedTable(_GrowingTable):
         # The oldest write is most of the table. It is only filtered, never grouped.
         base, changes = self._load(writes[:1]), self._load(writes[1:])
         if matching is not None:
-            base = join_on_keys(base, matching, matching.columns, "left_semi")
-            changes = join_on_keys(changes, matching, matching.columns, "left_semi")
+            base, changes = rows_matching(base, matching), rows_matching(changes, matching)
         if len(writes) < 2:
             return base
         newest = changes.groupBy(self.keys).agg(F.max(_NUMBER).alias(_NUMBER))

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tillstream.functions.amounts import sum_or_zero
 from tillstream.functions.rows import all_known
 from tillstream.operators.changelog import last_published
-from tillstream.operators.joins import join_on_keys
+from tillstream.operators.joins import join_on_keys, rows_matching
 from tillstream.operators.messages import decode_sales, encode_rows
 from tillstream.operators.totals import BY_DAY
 from tillstream.schemas import SEND_ORDER
-from tillstream.session import cached
+from tillstream.session import cached, staged
 from tillstream.sources.topics import Source, Start
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.job import Output, RunningJob, StreamJob
@@ -56,7 +56,7 @@ class DeduplicatedTotals(StreamJob):
             "transactionId",
             F.struct(*SEND_ORDER).alias("sent"),
             F.struct(BY_DAY.key_of_sale(), "productBrand", amount).alias("version"),
-            # In a stream this is the time of the micro-batch, which a replay keeps.
+            # In a stream this is the time of the micro-batch, which rises and survives a replay.
             F.unix_micros(F.current_timestamp()).alias("batch_time"),
         )
         ids = (
@@ -75,12 +75,11 @@ class DeduplicatedTotals(StreamJob):
         # A key whose sales were all corrected away is published with a count of 0.
         return totals.where(F.col("sale_count") > 0)
 
-    def _apply(self, ids: DataFrame, tag: str) -> None:
-        with cached(ids):
-            # Reads the whole batch, as Spark requires for the state to commit, also in a replay.
-            any_returned = ids.agg(F.some("returned")).first()[0]
+    def _apply(self, batch: DataFrame, tag: str) -> None:
+        with staged(self.workspace.spark, batch) as ids:
             amounts = _counted(ids, F.col("latest"), sign=1)
             returned = ids.where("returned")
+            any_returned = not returned.isEmpty()
             if any_returned:
                 revised = self.revisions.read(matching=returned.select("transactionId"))
                 so_far = returned.join(revised, "transactionId", "left")
@@ -143,11 +142,10 @@ class TotalsFromArchive(StreamJob):
         by_id = sales.groupBy("transactionId", "productBrand").agg(
             F.count("*").alias("messages"), sum_or_zero("totalPrice").alias("amount")
         )
-        with cached(by_id):
-            # With the archive on the left, a small batch is broadcast and the archive's ids are
-            # only scanned. An anti join of the batch would shuffle all of them every time.
+        with cached(by_id, measure=True):
+            # The archive's ids are only scanned. An anti join of the batch would shuffle them all.
             ids = by_id.select("transactionId")
-            archived = join_on_keys(self.archived_ids.read(), ids, ids.columns, "left_semi")
+            archived = rows_matching(self.archived_ids.read(), ids)
             archived = archived.withColumn("is_archived", F.lit(True))
             is_new = F.col("is_archived").isNull()
             amounts = join_on_keys(by_id, archived, ids.columns, "left").select(

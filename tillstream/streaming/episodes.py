@@ -25,7 +25,7 @@ from tillstream.operators.episodes import (
     repeated_charges,
     visit_pieces,
 )
-from tillstream.operators.joins import join_on_keys
+from tillstream.operators.joins import rows_matching
 from tillstream.operators.messages import decode_sales
 from tillstream.schemas import SALE
 from tillstream.session import cached
@@ -63,7 +63,7 @@ class CustomerVisits(StreamJob):
         if not self.visits.exists():
             self.visits.upsert(merge_visits(pieces), tag)
             return
-        with cached(pieces), cached(self._visits_near(pieces)) as earlier:
+        with cached(pieces, measure=True), cached(self._visits_near(pieces)) as earlier:
             merged = merge_visits(earlier.unionByName(pieces)).withColumn(DELETED, F.lit(False))
             self.visits.upsert(merged.unionByName(earlier.withColumn(DELETED, F.lit(True))), tag)
 
@@ -108,7 +108,7 @@ class DoubleCharges(StreamJob):
             near = near_days_of(arrived, "transactionDate", "transactionDate", CHARGE_SLOT)
             touched = cells.select(*CHARGE_CELL).distinct()
             stored = charge_cells(self.charges.read().where(near))
-            cells = join_on_keys(stored, touched, CHARGE_CELL, "left_semi")
+            cells = rows_matching(stored, touched)
         self.alerts.upsert(repeated_charges(cells), tag)
 
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.models import habits
+from tillstream.operators.joins import rows_matching
 from tillstream.operators.messages import decode_sales
 from tillstream.schemas import POSITION
+from tillstream.session import cached
 from tillstream.sources.topics import Source, Start
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.job import Output, RunningJob, StreamJob
@@ -57,7 +59,9 @@ class UnusualSales(StreamJob):
         return self.scores.read()
 
     def _score(self, sales: DataFrame, tag: str) -> None:
-        # Joined per batch rather than in the stream, where a hot customer could not be split.
-        scored = habits.with_surprise(sales, self.customers.read(), self.everyone.read())
-        is_unusual = F.coalesce(F.col("score") > self.threshold.read().scalar(), F.lit(False))
-        self.scores.append(scored.withColumn("is_unusual", is_unusual), tag)
+        # Joined per batch: a stream-static join would shuffle every profile for each small batch.
+        with cached(sales, measure=True):
+            buyers = rows_matching(self.customers.read(), sales.select("customerId").distinct())
+            scored = habits.with_surprise(sales, buyers, self.everyone.read())
+            is_unusual = F.coalesce(F.col("score") > self.threshold.read().scalar(), F.lit(False))
+            self.scores.append(scored.withColumn("is_unusual", is_unusual), tag)
