@@ -22,8 +22,9 @@ def run_sql(data_dir, sql):
         return pa.table(database.sql(sql).arrow())
 
 
-def without_zones(table):
-    """The table with its timestamps as naive UTC and every column nullable."""
+def without_zones(result):
+    """A DataFrame or Arrow table as a table with naive UTC timestamps and nullable columns."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, types, strict=True)))
 
@@ -38,7 +39,7 @@ def in_order(rows):
 
 def rows_of(result):
     """A DataFrame or Arrow table as tuples in a fixed order, with times in naive UTC."""
-    table = without_zones(result if isinstance(result, pa.Table) else result.toArrow())
+    table = without_zones(result)
     return in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
@@ -53,7 +54,7 @@ def assert_rows(result, expected):
 
 def assert_matches_sql(result, data_dir, query):
     """The same columns, types and rows as the SQL statement of a query gives."""
-    actual = without_zones(result.toArrow())
+    actual = without_zones(result)
     expected = without_zones(run_sql(data_dir, statement(query)))
     assert actual.schema == expected.schema, f"found {actual.schema}, expected {expected.schema}"
     assert_rows(actual, rows_of(expected))

@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql
+from tests.builders import sale
+from tests.comparison import assert_matches_sql, assert_rows
 from tillstream.folders import Folder
+from tillstream.sources.database import embedded_table
 from tillstream.sources.replay import Replay
 from tillstream.sources.shop import recorded_sales
-from tillstream.streaming.archiving import Quarantine
+from tillstream.streaming.archiving import Quarantine, RecordArchiver
 from tillstream.streaming.boards import Leaderboard
 from tillstream.streaming.closed_hours import ClosedHours
 from tillstream.streaming.deduplication import DeduplicatedTotals
@@ -54,6 +56,19 @@ def test_a_crash_after_each_write(spark, workspace, awkward_shop, monkeypatch, j
     assert_matches_sql(job.read(), awkward_shop, query)
 
 
+def test_a_batch_that_half_reached_the_database_is_completed(spark, workspace, feed):
+    class Interrupted(RecordArchiver):
+        def store(self, sales, tag):
+            super().store(sales.where("msg_offset < 2"), tag)
+            raise OSError("power cut")
+
+    database = embedded_table(spark)
+    feed.send(sale(), sale(), sale(), None)
+    assert not finishes(Interrupted(workspace, database), feed.topic)
+    assert finishes(RecordArchiver(workspace, database), feed.topic)
+    assert_rows(database.read().select("msg_offset"), [(0,), (1,), (2,), (3,)])
+
+
 def finishes(job, topic):
     try:
         job.catch_up(topic)

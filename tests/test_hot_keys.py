@@ -62,7 +62,8 @@ def test_baskets_spread_over_many_tiles(spark, awkward_shop):
 
 def test_partition_health_does_not_depend_on_the_block_size(spark, awkward_shop):
     records = recorded_sales(spark, awkward_shop).read()
-    assert_rows(partition_health(records, 1), rows_of(partition_health(records, 62)))
+    one_block = rows_of(partition_health(records, block_bits=62))
+    assert_rows(partition_health(records, block_bits=1), one_block)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

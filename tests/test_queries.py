@@ -1,40 +1,59 @@
-"""Every ready-made query against its SQL statement, on ordinary and on awkward data."""
+"""Every ready-made query against its SQL statement, on ordinary, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparison import assert_matches_sql
 from tillstream.plans.registry import all_queries
 from tillstream.plans.sql import stated_queries
-from tillstream.session import scoped_settings
 from tillstream.sources.shop import BATCH_BYTES_SETTING
 
 QUERIES = all_queries()
+UNSTATED = sorted(set(QUERIES) - set(stated_queries()))
+WITH_EMPTY_CASE = [
+    "sales_stream_job",
+    "dashboard_refresh",
+    "hour_of_week_profile",
+    "archive_export_by_day",
+]
+CASES = [(shop, name) for shop in ("awkward_shop", "sample_shop") for name in stated_queries()]
+CASES += [("empty_shop", name) for name in WITH_EMPTY_CASE]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases, computed several at a time: on so few rows Spark mostly waits."""
+
+    def run(data_dir, name):
+        session = spark.newSession()
+        # One file per micro-batch.
+        session.conf.set(BATCH_BYTES_SETTING, "1")
+        return QUERIES[name](session, data_dir).toArrow()
+
+    cases = [
+        (item.callspec.params["shop"], item.callspec.params["name"])
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(run, request.getfixturevalue(case[0]), case[1]) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("shop", "name"), CASES)
+def test_a_query_matches_its_statement(request, results, shop, name):
+    assert_matches_sql(results[shop, name].result(), request.getfixturevalue(shop), name)
+
+
+@pytest.mark.parametrize(("shop", "name"), [("empty_shop", name) for name in UNSTATED])
+def test_estimates_and_models_of_nothing(results, shop, name):
+    expected = 14 * 24 if name == "hourly_revenue_forecast" else 0
+    assert results[shop, name].result().num_rows == expected
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.001"
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
-
-
-@pytest.mark.parametrize("name", stated_queries())
-def test_awkward_tables_one_file_per_batch(spark, awkward_shop, name):
-    with scoped_settings(spark, {BATCH_BYTES_SETTING: "1"}):
-        assert_matches_sql(QUERIES[name](spark, awkward_shop), awkward_shop, name)
-
-
-@pytest.mark.parametrize(
-    "name",
-    ["sales_stream_job", "dashboard_refresh", "hour_of_week_profile", "archive_export_by_day"],
-)
-def test_empty_tables(spark, empty_shop, name):
-    assert_matches_sql(QUERIES[name](spark, empty_shop), empty_shop, name)
-
-
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(stated_queries())))
-def test_estimates_and_models_on_empty_tables(spark, empty_shop, name):
-    expected = 14 * 24 if name == "hourly_revenue_forecast" else 0
-    assert len(QUERIES[name](spark, empty_shop).collect()) == expected
+def test_a_new_session_keeps_the_unusual_time_zone(spark):
+    assert spark.newSession().conf.get("spark.sql.session.timeZone") != "UTC"
 
 
 def test_a_missing_recording_is_an_error_rather_than_an_empty_topic(spark, tmp_path):

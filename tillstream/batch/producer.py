@@ -1,15 +1,21 @@
 """The producer job: from checkouts to messages on the sales topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tillstream.operators.messages import decode_sales, encode_sales
 from tillstream.operators.pricing import price_checkouts, unsent_checkouts
 from tillstream.sources.topics import Source, Topic
 
 
-def publish(checkouts: DataFrame, catalog: DataFrame, topic: Topic) -> None:
-    """Price the checkouts of known products and send each as a message keyed by its id."""
-    topic.publish(encode_sales(price_checkouts(checkouts, catalog)))
+def publish(
+    checkouts: DataFrame, catalog: DataFrame, topic: Topic, only: Column | None = None
+) -> None:
+    """Price the checkouts of known products and send each as a message keyed by its id.
+
+    `only` is a condition that a priced sale must meet to be sent.
+    """
+    sales = price_checkouts(checkouts, catalog)
+    topic.publish(encode_sales(sales if only is None else sales.where(only)))
 
 
 def resume(checkouts: DataFrame, catalog: DataFrame, sent: Source, topic: Topic) -> None:

@@ -179,8 +179,8 @@ def _stream_job(arguments: argparse.Namespace) -> StreamJob:
     workspace = _workspace(arguments)
     if job_class in SIDE_TABLES:
         return job_class(workspace, SIDE_TABLES[job_class](workspace.spark, arguments.data))
-    if job_class is SalesJob:
-        return SalesJob(workspace, configured_table(workspace.spark, arguments.archive_table))
+    if job_class in (SalesJob, RecordArchiver):
+        return job_class(workspace, configured_table(workspace.spark, arguments.archive_table))
     return job_class(workspace)
 
 

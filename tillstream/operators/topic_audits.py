@@ -35,15 +35,17 @@ def field_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def partition_health(records: DataFrame, block_bits: int = OFFSET_BLOCK_BITS) -> DataFrame:
+def partition_health(
+    records: DataFrame, topic: Sequence[str] = ("topic",), block_bits: int = OFFSET_BLOCK_BITS
+) -> DataFrame:
     """Load, missing offsets and backward steps in time, per topic and partition.
 
-    A partition can be most of a topic, so neighbours are compared within blocks of offsets first,
-    and only the ends of the blocks are compared across the partition.
+    `topic` names the columns that identify a topic. A partition can be most of one, so neighbours
+    are compared within blocks of offsets first, and then only the ends of the blocks.
     """
+    partition = [*topic, "msg_partition"]
     runs = records.select(
-        "topic",
-        "msg_partition",
+        *partition,
         F.shiftright("msg_offset", block_bits).alias("block"),
         F.lit(1).alias("records"),
         F.octet_length("msg_value").alias("value_bytes"),
@@ -54,11 +56,10 @@ def partition_health(records: DataFrame, block_bits: int = OFFSET_BLOCK_BITS) ->
         F.lit(0).alias("gaps"),
         F.lit(0).alias("time_reversals"),
     )
-    blocks = _chain_runs(runs, "topic", "msg_partition", "block")
+    blocks = _chain_runs(runs, *partition, "block")
     missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")
-    return _chain_runs(blocks, "topic", "msg_partition").select(
-        "topic",
-        "msg_partition",
+    return _chain_runs(blocks, *partition).select(
+        *partition,
         "records",
         "value_bytes",
         "first_offset",

@@ -7,7 +7,14 @@ from tillstream.functions.times import DAY, MINUTE
 from tillstream.operators import sale_audits, topic_audits
 from tillstream.operators.messages import decode_sales
 from tillstream.schemas import POSITION
-from tillstream.sources.shop import read_archive, read_catalog, recorded_sales, recorded_totals
+from tillstream.sources.shop import (
+    SALES_TABLE,
+    TOTALS_TABLE,
+    read_archive,
+    read_catalog,
+    recorded_sales,
+    recorded_totals,
+)
 
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,16 +29,9 @@ def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, missing offsets and backward steps in time, for every partition of every topic."""
-    sales, totals = (
-        topic_audits.partition_health(recording(spark, data_dir).read()).select(
-            F.lit(table).alias("source_table"), "*"
-        )
-        for table, recording in (
-            ("txn_messages", recorded_sales),
-            ("totals_messages", recorded_totals),
-        )
-    )
-    return sales.unionByName(totals)
+    sales = recorded_sales(spark, data_dir).read().withColumn("source_table", F.lit(SALES_TABLE))
+    totals = recorded_totals(spark, data_dir).read().withColumn("source_table", F.lit(TOTALS_TABLE))
+    return topic_audits.partition_health(sales.unionByName(totals), ["source_table", "topic"])
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

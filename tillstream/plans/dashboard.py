@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.batch import dashboard, republishing
+from tillstream.batch import dashboard, producer, republishing
 from tillstream.operators import changelog, panels, reconciliation
-from tillstream.operators.messages import decode_totals, encode_sales
-from tillstream.operators.pricing import price_checkouts
+from tillstream.operators.messages import decode_totals
 from tillstream.operators.totals import BY_BRAND, BY_DAY, BY_HOUR, BY_PAYMENT, Rollup
 from tillstream.schemas import SALES_TOPIC
 from tillstream.sources.database import configured_table
@@ -27,15 +26,17 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.refresh(recorded_totals(spark, data_dir))
 
 
-def checkout_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkout_to_dashboard(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Producer, stream job and dashboard in turn, over the checkouts with a positive amount.
 
     The dashboard picks each key's greatest total, which is its true total only without refunds.
     """
-    workspace = Workspace.scratch(spark)
+    workspace = workspace or Workspace.scratch(spark)
     topic = workspace.topic(SALES_TOPIC)
-    sales = price_checkouts(read_checkouts(spark, data_dir), read_catalog(spark, data_dir))
-    topic.publish(encode_sales(sales.where(F.col("totalPrice") > 0)))
+    checkouts, catalog = read_checkouts(spark, data_dir), read_catalog(spark, data_dir)
+    producer.publish(checkouts, catalog, topic, only=F.col("totalPrice") > 0)
     SalesJob(workspace, configured_table(spark)).catch_up(topic)
     return dashboard.refresh(dashboard.totals_topics(workspace.topic))
 

@@ -42,7 +42,7 @@ def sales_stream_restart(
 def stream_archive_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the archiver just after it stores a batch, restart it, and show its table."""
     halves = _in_halves(recorded_sales(spark, data_dir).read())
-    job = _CrashingArchiver(Workspace.scratch(spark))
+    job = _CrashingArchiver(Workspace.scratch(spark), configured_table(spark))
     for _ in halves:
         try:
             job.catch_up(halves.topic)

@@ -21,8 +21,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Lets streams share generated code; with isolation, each start compiles all of it again.
-    "spark.sql.artifact.isolation.enabled": "false",
+    # A micro-batch may run a dozen small queries, whose code the default cache cannot hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

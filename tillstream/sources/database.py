@@ -39,6 +39,10 @@ class DatabaseTable:
         writer = rows.repartition(self.connections).write
         writer.jdbc(self.url, self.table, mode="append", properties=self._options())
 
+    def create_like(self, rows: DataFrame) -> None:
+        """Create the table with the columns of rows, if it is absent."""
+        self.append(rows.limit(0))
+
     def read(self) -> DataFrame:
         """Every row once, read in parallel as time ranges of about equal size."""
         predicates = time_range_predicates(self._rows_per_day(), self.connections)

@@ -7,6 +7,9 @@ from tillstream.folders import Folder
 from tillstream.schemas import CATALOG, CHECKOUT, SALE, SALES_TOPIC
 from tillstream.sources.topics import FolderTopic
 
+SALES_TABLE = "txn_messages"
+TOTALS_TABLE = "totals_messages"
+
 BATCH_BYTES_SETTING = "spark.tillstream.batchBytes"
 BATCH_BYTES_PER_CORE = 512 << 20
 
@@ -28,12 +31,12 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recorded_sales(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The retained records of the sales topic."""
-    return _recording(spark, f"{data_dir}/txn_messages.parquet", SALES_TOPIC)
+    return _recording(spark, f"{data_dir}/{SALES_TABLE}.parquet", SALES_TOPIC)
 
 
 def recorded_totals(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The retained records of all four totals topics."""
-    return _recording(spark, f"{data_dir}/totals_messages.parquet", "totals")
+    return _recording(spark, f"{data_dir}/{TOTALS_TABLE}.parquet", "totals")
 
 
 def batch_bytes(spark: SparkSession) -> int:

@@ -17,6 +17,9 @@ from tillstream.sources.workspace import Workspace
 AT_ONCE = "0 seconds"
 WATCH_SECONDS = 0.2
 
+# Spark runs each query in a copy of the session. An isolated copy compiles all its code again.
+SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
 # On a mounted folder the default manager starts several shell processes for each rename.
 MOUNTED_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -52,7 +55,7 @@ class Output:
         trigger = {"processingTime": self.interval} if live else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(write_batch)
         manager = MOUNTED_CHECKPOINTS if Folder(spark, checkpoint).is_mounted() else {}
-        with scoped_settings(spark, {**manager, **self.settings}):
+        with scoped_settings(spark, {**SHARED_CODE, **manager, **self.settings}):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
