@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.rows import is_purchase
 from tillstream.operators.joins import join_on_keys
 from tillstream.operators.ordering import with_running_sums
-from tillstream.session import cut_lineage
+from tillstream.session import cut_lineage, shuffle_partitions
 
 MIN_COMMON_OWNERS = 2
 TILE_PRODUCTS = 512
@@ -75,7 +75,7 @@ def _common_owners(numbered: DataFrame, tile_size: int) -> DataFrame:
     tiles = left.join(right, "customerId").where(F.col("left_start") <= F.col("right_start"))
 
     # The first tile has nearly every customer and is shared by all tasks; later ones need fewer.
-    tasks = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(numbered.sparkSession)
     rarity = (F.col("left_start") / tile_size + 1) * (F.col("right_start") / tile_size + 1)
     shard = F.pmod(F.xxhash64("customerId"), F.ceil(tasks / rarity))
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstream.session import cut_lineage
+from tillstream.session import cut_lineage, shuffle_partitions
 
 _RANGE = "_range"
 
@@ -66,7 +66,7 @@ def _cut_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
 
 def _beside(ranges: DataFrame, carried: DataFrame) -> DataFrame:
     # One range per task; hashing the range number would give some tasks several and others none.
-    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(ranges.sparkSession)
     return ranges.repartitionById(tasks, _RANGE).join(F.broadcast(carried), _RANGE)
 
 

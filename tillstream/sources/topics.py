@@ -30,8 +30,8 @@ OFFSETS_PER_WRITE = 1 << 33
 
 
 class Source(Protocol):
-    def read(self) -> DataFrame:
-        """Every retained record, from the first offset to the last."""
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """Every retained record up to the last offset, or those from an instant on."""
 
     def subscribe(self, start: Start, checkpoints: str) -> DataFrame:
         """A stream of records. `start` only matters while `checkpoints` holds no position."""
@@ -60,8 +60,8 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self.source_options("earliest"))
+    def read(self, since: datetime | None = None) -> DataFrame:
+        reader = self.spark.read.format("kafka").options(**self.source_options(since or "earliest"))
         return kafka_records(reader.load())
 
     def subscribe(self, start: Start, checkpoints: str) -> DataFrame:
@@ -80,7 +80,7 @@ class KafkaTopic:
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
         if isinstance(start, datetime):
-            options["startingTimestamp"] = str(round(start.timestamp() * 1000))
+            options["startingTimestamp"] = str(int(start.timestamp() * 1000))
             options["startingOffsetsByTimestampStrategy"] = "latest"
         else:
             options["startingOffsets"] = start
@@ -108,11 +108,12 @@ class FolderTopic:
     name: str
     batch_bytes: int | None = None
 
-    def read(self) -> DataFrame:
+    def read(self, since: datetime | None = None) -> DataFrame:
         folder = Folder(self.spark, self.path)
         if not folder.exists():
             return no_rows(self.spark, RECORD)
-        return self._spread(read_parquet(self.spark, [self.path], RECORD), folder)
+        records = read_parquet(self.spark, [self.path], RECORD)
+        return self._spread(records.where(F.col("msg_time") >= since) if since else records, folder)
 
     def subscribe(self, start: Start, checkpoints: str) -> DataFrame:
         _check_start(start)
@@ -173,8 +174,8 @@ class TopicGroup:
 
     topics: Sequence[Source]
 
-    def read(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, (topic.read() for topic in self.topics))
+    def read(self, since: datetime | None = None) -> DataFrame:
+        return reduce(DataFrame.unionByName, (topic.read(since) for topic in self.topics))
 
     def subscribe(self, start: Start, checkpoints: str) -> DataFrame:
         streams = (topic.subscribe(start, checkpoints) for topic in self.topics)

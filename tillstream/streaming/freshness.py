@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tillstream.sources.topics import Source, Start
 from tillstream.streaming.job import RunningJob, StreamJob
 
 METRIC = "intake"
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 @dataclass(frozen=True)
@@ -22,8 +23,8 @@ class ObservedSource:
 
     source: Source
 
-    def read(self) -> DataFrame:
-        return self.source.read()
+    def read(self, since: datetime | None = None) -> DataFrame:
+        return self.source.read(since)
 
     def subscribe(self, start: Start, checkpoints: str) -> DataFrame:
         newest = F.max(F.unix_micros("msg_time")).alias("newest")
@@ -97,10 +98,9 @@ class FreshnessMonitor:
 
     def _backlogs(self, through: dict[str, int | None]) -> DataFrame:
         """One row per output, from one pass over the records that the slowest has yet to reach."""
-        records, sent = self.source.read(), F.unix_micros("msg_time")
-        if None not in through.values():
-            slowest = F.timestamp_micros(F.lit(min(through.values())))
-            records = records.where(F.col("msg_time") >= slowest)
+        positions = through.values()
+        slowest = None if None in positions else EPOCH + timedelta(microseconds=min(positions))
+        records, sent = self.source.read(since=slowest), F.unix_micros("msg_time")
         backlogs = []
         for name, position in through.items():
             waiting = F.lit(True) if position is None else sent > position

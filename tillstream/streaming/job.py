@@ -10,16 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.folders import Folder
-from tillstream.session import scoped_settings
+from tillstream.session import SHUFFLE_PARTITIONS, scoped_settings
 from tillstream.sources.topics import Source, Start
 from tillstream.sources.workspace import Workspace
 
 AT_ONCE = "0 seconds"
 WATCH_SECONDS = 0.2
 
-# Spark runs each query in a copy of the session. An isolated copy compiles all its code again.
-SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
-
 # On a mounted folder the default manager starts several shell processes for each rename.
 MOUNTED_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -55,7 +52,7 @@ class Output:
         trigger = {"processingTime": self.interval} if live else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(write_batch)
         manager = MOUNTED_CHECKPOINTS if Folder(spark, checkpoint).is_mounted() else {}
-        with scoped_settings(spark, {**SHARED_CODE, **manager, **self.settings}):
+        with scoped_settings(spark, {**manager, **self.settings}):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
@@ -123,4 +120,4 @@ def small_state(spark: SparkSession) -> dict[str, str]:
     further one would only add files to each batch. A checkpoint keeps the number it began with.
     """
     partitions = min(max(spark.sparkContext.defaultParallelism // 4, 1), 32)
-    return {"spark.sql.shuffle.partitions": str(partitions)}
+    return {SHUFFLE_PARTITIONS: str(partitions)}
