@@ -32,29 +32,11 @@ def recommend(sales: DataFrame, catalog: DataFrame, cutoff: date, places: int =
     `score` is the smoothed share of the customer's peers who had bought the product.
     """
     bought = cut_lineage(_bought(sales, catalog, cutoff))
-    owned = bought.where("owned")
-    customers = cut_lineage(_tastes(owned))
-    rankings = cut_lineage(_rank_per_taste(owned, customers))
-
-    depth = F.explode(F.sequence(F.lit(1), F.col("products") + places)).alias("rank")
-    by_peers = join_on_keys(customers.select("*", depth), rankings, [*TASTE, "rank"], "inner")
-    # Where peers bought too little to fill the list, it goes on with the overall best sellers.
-    lengths = rankings.groupBy(TASTE).count()
-    short = join_on_keys(customers, lengths, TASTE, "inner").where(
-        F.col("count") < F.col("products") + places
-    )
-    overall = _rank_overall(owned, catalog)
-    by_everyone = join_on_keys(short.select("customerId", depth), overall, ["rank"], "inner")
-
-    # Grouping offers with purchases does the work of an anti join and a join in one shuffle.
-    offers = [
-        frame.select("customerId", "productId", F.struct("score", -F.col("rank")).alias("offer"))
-        for frame in (by_peers, by_everyone)
-    ]
     best_first = Window.partitionBy("customerId").orderBy(F.desc("offer"))
+    # Grouping offers with purchases does the work of an anti join and a join in one shuffle.
     return (
         bought.select("customerId", "productId", "owned", "bought_later")
-        .unionByName(offers[0].union(offers[1]), allowMissingColumns=True)
+        .unionByName(_offers(bought.where("owned"), catalog, places), allowMissingColumns=True)
         .groupBy("customerId", "productId")
         .agg(F.max("offer").alias("offer"), _ever("owned"), _ever("bought_later"))
         .where(F.col("offer").isNotNull() & ~F.col("owned"))
@@ -64,6 +46,23 @@ def recommend(sales: DataFrame, catalog: DataFrame, cutoff: date, places: int =
     )
 
 
+def _offers(owned: DataFrame, catalog: DataFrame, places: int) -> DataFrame:
+    """Enough products per customer to hold their best new ones. A greater `offer` is better."""
+    customers = cut_lineage(_tastes(owned))
+    rankings = cut_lineage(_rank_per_taste(owned, customers))
+    depth = F.col("products") + places
+    ranks = F.explode(F.sequence(F.lit(1), depth)).alias("rank")
+    offer = ["customerId", "productId", F.struct("score", -F.col("rank")).alias("offer")]
+    by_peers = join_on_keys(customers.select("*", ranks), rankings, [*TASTE, "rank"], "inner")
+
+    # Where peers bought too little to fill the list, it goes on with the overall best sellers.
+    lengths = rankings.groupBy(TASTE).count()
+    short = join_on_keys(customers, lengths, TASTE, "inner").where(F.col("count") < depth)
+    overall = _rank_overall(owned, catalog)
+    by_everyone = join_on_keys(short.select("customerId", ranks), overall, ["rank"], "inner")
+    return by_peers.select(offer).union(by_everyone.select(offer))
+
+
 def _ever(flag: str) -> Column:
     return (F.count_if(flag) > 0).alias(flag)
 

@@ -19,6 +19,7 @@ from tillstream.operators.messages import decode_totals
 from tillstream.operators.ordering import with_last_before
 from tillstream.operators.totals import ROLLUPS
 from tillstream.schemas import POSITION, SEND_ORDER
+from tillstream.session import cached
 
 # A key as text and in its own type. The typed columns of the other three topics are null.
 KEY_COLUMNS = ("topic", "group_key", *(rollup.key for rollup in ROLLUPS))
@@ -78,12 +79,10 @@ def latest_against_greatest(totals: DataFrame) -> DataFrame:
 def increments(totals: DataFrame) -> DataFrame:
     """What each record changed in its key's total. Unlike totals, these can be summed."""
     key = F.struct("topic", "group_key")
-    ordered = with_last_before(
-        totals.select("topic", "group_key", *SEND_ORDER, "total_sales"),
-        order=["topic", "group_key", *SEND_ORDER],
-        name="before",
-        value=F.struct(key.alias("key"), "total_sales"),
-    )
+    order = ["topic", "group_key", *SEND_ORDER]
+    # Cached, or sampling for the ranges would decode every message a second time.
+    with cached(totals.select(*order, "total_sales")) as rows:
+        ordered = with_last_before(rows, order, "before", F.struct(key.alias("key"), "total_sales"))
     previous = F.when(F.col("before.key") == key, F.col("before.total_sales"))
     return ordered.select(
         "topic",

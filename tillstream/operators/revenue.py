@@ -43,7 +43,8 @@ def cube(sales: DataFrame) -> DataFrame:
         F.sum("productQuantity").alias("units"),
         F.sum("totalPrice").alias("total_sales"),
     )
-    keys, figures = finest.columns[:3], finest.columns[3:]
+    keys = ("productBrand", "payment_method", "sale_month")
+    figures = ("sale_count", "units", "total_sales")
     rolled_up = F.grouping_id().cast("int").alias("rolled_up")
     totals = finest.cube(*keys).agg(rolled_up, *(F.sum(name).alias(name) for name in figures))
     return totals.select("rolled_up", *keys, *figures)

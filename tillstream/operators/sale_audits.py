@@ -82,7 +82,7 @@ def catalog_mismatches(sales: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.col("listed").isNull(), "unlisted")
         .otherwise("listed")
     )
-    figures = [F.zeroifnull(name).alias(name) for name in sold.columns[1:]]
+    figures = [F.zeroifnull(name).alias(name) for name in sold.columns if name != "productId"]
     everything = sold.join(listed, "productId", "full")
     return everything.select("productId", status.alias("status"), *figures)
 

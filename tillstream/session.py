@@ -99,7 +99,10 @@ def cached(rows: DataFrame, measure: bool = False) -> Iterator[DataFrame]:
     With `measure` they are computed at once, so that joins are planned on their true size. Adaptive
     execution learns that size too, but only after it has begun to shuffle the other side.
     """
-    rows.persist()
+    # Without this, a small batch is cached as one tiny piece per shuffle partition.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with scoped_settings(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         if measure:
             rows.count()

@@ -57,7 +57,8 @@ class ClosedHours(StreamJob):
             F.col("totalPrice").alias("late_sales"),
         )
         both = self.closed.read().unionByName(late, allowMissingColumns=True)
-        sums = [sum_or_zero(name).alias(name) for name in both.columns[1:]]
+        figures = ("sale_count", "total_sales", "late_count", "late_sales")
+        sums = [sum_or_zero(name).alias(name) for name in figures]
         return both.groupBy("transaction_hour").agg(*sums)
 
     def _advance(self, sales: DataFrame, tag: str) -> None:

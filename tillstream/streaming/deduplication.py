@@ -13,15 +13,7 @@ from tillstream.schemas import SEND_ORDER
 from tillstream.session import cached, staged
 from tillstream.sources.topics import Source, Start
 from tillstream.sources.workspace import Workspace
-from tillstream.streaming.job import Output, RunningJob, StreamJob
-
-# State with a row per sale outgrows the heap, so it lives on disk.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from tillstream.streaming.job import Output, RunningJob, StreamJob, large_state
 
 
 class DeduplicatedTotals(StreamJob):
@@ -68,7 +60,8 @@ class DeduplicatedTotals(StreamJob):
                 (F.min("batch_time") < F.max("batch_time")).alias("returned"),
             )
         )
-        return [Output(self.name, ids, self._apply, "update", settings=STATE_ON_DISK)]
+        settings = large_state(self.workspace.spark)
+        return [Output(self.name, ids, self._apply, "update", settings=settings)]
 
     def read(self) -> DataFrame:
         totals = last_published(self.topic.read(), self.totals.schema, self.totals.keys)
@@ -122,11 +115,16 @@ class TotalsFromArchive(StreamJob):
         )
 
     def start(self, source: Source, start: Start = "latest", live: bool = True) -> RunningJob:
-        amount = F.zeroifnull("totalPrice")
-        opening = self.archive.select("productBrand", amount, F.lit(0), F.lit(0), amount)
         ids = self.archive.where(all_known("transactionId")).select("transactionId").distinct()
         self.archived_ids.append(ids, "opening")
-        self.totals.add(opening.toDF(*self.totals.columns), "opening")
+        opening = self.archive.select(
+            "productBrand",
+            F.zeroifnull("totalPrice").alias("opening_sales"),
+            F.lit(0).alias("skipped_count"),
+            F.lit(0).alias("added_count"),
+            F.zeroifnull("totalPrice").alias("total_sales"),
+        )
+        self.totals.add(opening, "opening")
         # The totals as they stand: the opening ones at first, and nothing stale after a restart.
         self.topic.publish(encode_rows(self.totals.read()))
         return super().start(source, start, live)

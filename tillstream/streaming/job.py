@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.folders import Folder
-from tillstream.session import SHUFFLE_PARTITIONS, scoped_settings
+from tillstream.session import SHUFFLE_PARTITIONS, is_local, scoped_settings
 from tillstream.sources.topics import Source, Start
 from tillstream.sources.workspace import Workspace
 
@@ -121,3 +121,19 @@ def small_state(spark: SparkSession) -> dict[str, str]:
     """
     partitions = min(max(spark.sparkContext.defaultParallelism // 4, 1), 32)
     return {SHUFFLE_PARTITIONS: str(partitions)}
+
+
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state with a row per sale, which outgrows the heap and so lives on disk.
+
+    It gets all of a cluster's shuffle partitions, and on one machine a partition per core.
+    """
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        settings[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    return settings
