@@ -5,7 +5,7 @@ from tests.builders import NOON, noon_plus, sale
 from tests.comparison import assert_rows, run_sql
 from tillstream.plans.drills import stream_freshness_monitor
 from tillstream.streaming.archiving import Archiver
-from tillstream.streaming.freshness import FreshnessMonitor, ObservedSource
+from tillstream.streaming.freshness import FreshnessMonitor, report_intake
 
 
 def test_an_output_falls_behind_stalls_and_recovers(workspace, feed):
@@ -16,14 +16,14 @@ def test_an_output_falls_behind_stalls_and_recovers(workspace, feed):
         return monitor.check(running).select("records_behind", "lag_seconds", "status")
 
     feed.send(sale())
-    running = job.catch_up(ObservedSource(feed.topic))
+    running = job.catch_up(feed.topic, tap=report_intake)
     feed.send(sale(), sent=noon_plus(hours=9))
     assert_rows(findings(), [(1, 0.0, "lagging")])
 
     feed.send(sale(), sent=noon_plus(hours=9, minutes=6))
     assert_rows(findings(), [(2, 360.0, "stalled")])
 
-    running = job.catch_up(ObservedSource(feed.topic))
+    running = job.catch_up(feed.topic, tap=report_intake)
     assert_rows(findings(), [(0, 0.0, "current")])
     (alert,) = monitor.alerts.read().collect()
     assert json.loads(alert.msg_value)["check_number"] == 2
@@ -34,7 +34,7 @@ def test_a_skipped_backlog_is_not_a_lag(workspace, feed):
     feed.send(sale(), sent=noon_plus(days=-1))
     job = Archiver(workspace)
     monitor = FreshnessMonitor(job, feed.topic, [job.name], since=NOON.replace(tzinfo=UTC))
-    running = job.catch_up(ObservedSource(feed.topic), start="latest")
+    running = job.catch_up(feed.topic, start="latest", tap=report_intake)
     assert_rows(monitor.check(running).select("status"), [("current",)])
 
 

@@ -7,7 +7,7 @@ import pytest
 from tests.comparison import assert_matches_sql
 from tillstream.plans.registry import all_queries
 from tillstream.plans.sql import stated_queries
-from tillstream.sources.shop import BATCH_BYTES_SETTING
+from tillstream.session import BATCH_BYTES_SETTING
 
 QUERIES = all_queries()
 UNSTATED = sorted(set(QUERIES) - set(stated_queries()))

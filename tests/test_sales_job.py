@@ -1,7 +1,9 @@
 """The main stream job: late sales, restarts, failures and triggers."""
 
 import json
+import shutil
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +15,7 @@ from tillstream.sources.database import embedded_table
 from tillstream.streaming.archiving import Archiver
 from tillstream.streaming.job import RunningJob
 from tillstream.streaming.running_totals import RunningTotals
-from tillstream.streaming.sales_job import SalesJob
+from tillstream.streaming.sales_job import SalesJob, StagedSalesJob
 
 
 def sold(brand, amount, time):
@@ -29,7 +31,8 @@ def published(workspace, topic):
     return list(batches.values())
 
 
-def test_each_batch_publishes_the_keys_it_touched_across_restarts(spark, workspace, feed):
+@pytest.mark.parametrize("job_class", [SalesJob, StagedSalesJob])
+def test_each_batch_publishes_its_touched_keys_across_restarts(spark, workspace, feed, job_class):
     database = embedded_table(spark)
     for batch in (
         [sold("A", 100, "23 10:15:00"), sold("B", 50, "23 10:59:59")],
@@ -37,7 +40,7 @@ def test_each_batch_publishes_the_keys_it_touched_across_restarts(spark, workspa
         [sold("B", -7, "23 10:20:00")],
     ):
         feed.send(*batch)
-        SalesJob(workspace, database).catch_up(feed.topic)
+        job_class(workspace, database).catch_up(feed.topic)
 
     assert published(workspace, "sales_per_category") == [
         [("A", 100), ("B", 50)],
@@ -78,6 +81,27 @@ def test_a_live_job_takes_up_what_arrives_after_it_started(workspace, feed):
     assert_rows(job.read(), [("Alpha", 20.0)])
 
 
+def test_a_live_staged_job_passes_new_records_through_both_steps(workspace, feed):
+    running = StagedSalesJob(workspace).start(feed.topic)
+    try:
+        feed.send(sale())
+        for step in ("decoder", "sales_per_category"):
+            running.queries[step].processAllAvailable()
+    finally:
+        running.stop()
+    assert published(workspace, "sales_per_category") == [[("Alpha", 100)]]
+
+
+def test_a_file_left_in_the_stage_by_a_lost_task_is_not_counted(workspace, feed):
+    job = StagedSalesJob(workspace)
+    feed.send(sale())
+    job.catch_up(feed.topic)
+    (written,) = Path(workspace.checkpoints(job.name)).glob("decoded_sales/*.parquet")
+    shutil.copy(written, written.with_name("part-of-a-lost-task.parquet"))
+    job.catch_up(feed.topic)
+    assert job.archiver.read().count() == 1
+
+
 def test_one_failing_output_stops_the_whole_job(spark, workspace, feed):
     def refuse(batch, tag):
         raise ConnectionError("the broker is down")

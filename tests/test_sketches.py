@@ -13,8 +13,7 @@ from tillstream.plans.customers import approx_frequent_customers, approx_rolling
 from tillstream.plans.revenue import approx_sale_quantiles
 from tillstream.plans.sql import statement
 from tillstream.plans.streams import stream_approx_customers
-from tillstream.session import scoped_settings
-from tillstream.sources.shop import BATCH_BYTES_SETTING
+from tillstream.session import BATCH_BYTES_SETTING, scoped_settings
 
 
 def test_few_customers_are_counted_exactly_with_empty_text_as_one(spark, awkward_shop):

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.batch import dashboard, producer
 from tillstream.plans.registry import all_queries
 from tillstream.schemas import SALES_TOPIC
-from tillstream.session import build_session
+from tillstream.session import batch_bytes, build_session
 from tillstream.sources.database import configured_table
-from tillstream.sources.shop import batch_bytes, read_archive, read_catalog, read_checkouts
+from tillstream.sources.shop import read_archive, read_catalog, read_checkouts
 from tillstream.sources.topics import Source, folder_broker, kafka_broker
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.archiving import Quarantine, RecordArchiver
@@ -21,16 +21,17 @@ from tillstream.streaming.boards import DashboardSnapshot, Leaderboard
 from tillstream.streaming.closed_hours import ClosedHours
 from tillstream.streaming.deduplication import DeduplicatedTotals, TotalsFromArchive
 from tillstream.streaming.episodes import CustomerVisits, DoubleCharges
-from tillstream.streaming.freshness import FreshnessMonitor, ObservedSource
+from tillstream.streaming.freshness import FreshnessMonitor, report_intake
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.running_totals import CatalogRevenue, DistinctCustomers, SlidingRevenue
-from tillstream.streaming.sales_job import SalesJob
+from tillstream.streaming.sales_job import SalesJob, StagedSalesJob
 from tillstream.streaming.unusual_sales import UnusualSales
 
 STREAM_JOBS = {
     job.name: job
     for job in (
         SalesJob,
+        StagedSalesJob,
         RecordArchiver,
         Quarantine,
         DeduplicatedTotals,
@@ -138,7 +139,7 @@ def _stream(arguments: argparse.Namespace) -> None:
         job.start(source, arguments.start, live=not arguments.once).wait()
         return
     since = datetime.now(UTC) if arguments.start == "latest" else None
-    running = job.start(ObservedSource(source), arguments.start, live=not arguments.once)
+    running = job.start(source, arguments.start, live=not arguments.once, tap=report_intake)
     monitor = FreshnessMonitor(job, source, list(running.queries), since=since)
     while not running.wait(arguments.monitor):
         monitor.check(running).show(truncate=False)
@@ -179,7 +180,7 @@ def _stream_job(arguments: argparse.Namespace) -> StreamJob:
     workspace = _workspace(arguments)
     if job_class in SIDE_TABLES:
         return job_class(workspace, SIDE_TABLES[job_class](workspace.spark, arguments.data))
-    if job_class in (SalesJob, RecordArchiver):
+    if job_class in (SalesJob, StagedSalesJob, RecordArchiver):
         return job_class(workspace, configured_table(workspace.spark, arguments.archive_table))
     return job_class(workspace)
 

@@ -90,3 +90,16 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType)
     if not paths:
         return no_rows(spark, schema)
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None
+) -> DataFrame:
+    """The Parquet files below a path as they appear, up to `batch_bytes` of them per batch."""
+    Folder(spark, path).create()
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark passes over files a week older than the newest it has seen.
+    reader = reader.option("maxFileAge", "36500d")
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path)

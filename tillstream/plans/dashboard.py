@@ -11,7 +11,7 @@ from tillstream.schemas import SALES_TOPIC
 from tillstream.sources.database import configured_table
 from tillstream.sources.shop import read_archive, read_catalog, read_checkouts, recorded_totals
 from tillstream.sources.workspace import Workspace
-from tillstream.streaming.sales_job import SalesJob
+from tillstream.streaming.sales_job import StagedSalesJob
 
 
 def _usable(spark: SparkSession, data_dir: str, *only: Rollup) -> DataFrame:
@@ -37,7 +37,7 @@ def checkout_to_dashboard(
     topic = workspace.topic(SALES_TOPIC)
     checkouts, catalog = read_checkouts(spark, data_dir), read_catalog(spark, data_dir)
     producer.publish(checkouts, catalog, topic, only=F.col("totalPrice") > 0)
-    SalesJob(workspace, configured_table(spark)).catch_up(topic)
+    StagedSalesJob(workspace, configured_table(spark)).catch_up(topic)
     return dashboard.refresh(dashboard.totals_topics(workspace.topic))
 
 

@@ -15,8 +15,8 @@ from tillstream.sources.replay import Replay
 from tillstream.sources.shop import recorded_sales
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.archiving import RecordArchiver
-from tillstream.streaming.freshness import FreshnessMonitor, ObservedSource
-from tillstream.streaming.sales_job import SalesJob
+from tillstream.streaming.freshness import FreshnessMonitor, report_intake
+from tillstream.streaming.sales_job import StagedSalesJob
 
 STOPPED_AT = datetime(2025, 3, 24, tzinfo=UTC)
 
@@ -27,7 +27,7 @@ def sales_stream_restart(
     """Stop the stream job at an instant and restart it; show its outputs then and at the end."""
     records = recorded_sales(spark, data_dir).read()
     replay = Replay(records, SALES_TOPIC, stretch=F.col("msg_time") >= stopped_at)
-    job = SalesJob(Workspace.scratch(spark), configured_table(spark))
+    job = StagedSalesJob(Workspace.scratch(spark), configured_table(spark))
 
     replay.release(0)
     job.catch_up(replay.topic)
@@ -56,10 +56,10 @@ def stream_archive_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hour output down for the topic's second half, and show what the monitor finds."""
     halves = _in_halves(recorded_sales(spark, data_dir).read())
-    job = SalesJob(Workspace.scratch(spark), configured_table(spark))
+    job = StagedSalesJob(Workspace.scratch(spark), configured_table(spark))
     monitor = FreshnessMonitor(job, halves.topic, [part.name for part in job.parts])
     for _ in halves:
-        monitor.check(job.catch_up(ObservedSource(halves.topic)))
+        monitor.check(job.catch_up(halves.topic, tap=report_intake))
         job.parts = [part for part in job.parts if part.name != BY_HOUR.topic]
     return monitor.history.read()
 

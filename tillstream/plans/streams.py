@@ -26,7 +26,7 @@ from tillstream.streaming.running_totals import (
     SlidingRevenue,
     WeeklyHourTotals,
 )
-from tillstream.streaming.sales_job import SalesJob
+from tillstream.streaming.sales_job import StagedSalesJob
 from tillstream.streaming.unusual_sales import UnusualSales
 
 SUBSCRIBED_AT = datetime(2025, 3, 24, tzinfo=UTC)
@@ -39,7 +39,7 @@ def _caught_up(job: StreamJob, data_dir: str) -> DataFrame:
 
 def sales_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every sale and publish all four running totals; show what each output ends with."""
-    return _caught_up(SalesJob(Workspace.scratch(spark), configured_table(spark)), data_dir)
+    return _caught_up(StagedSalesJob(Workspace.scratch(spark), configured_table(spark)), data_dir)
 
 
 def archive_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

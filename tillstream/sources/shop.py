@@ -5,14 +5,12 @@ from pyspark.sql.types import StructField, StructType
 
 from tillstream.folders import Folder
 from tillstream.schemas import CATALOG, CHECKOUT, SALE, SALES_TOPIC
+from tillstream.session import batch_bytes
 from tillstream.sources.topics import FolderTopic
 
 SALES_TABLE = "txn_messages"
 TOTALS_TABLE = "totals_messages"
 
-BATCH_BYTES_SETTING = "spark.tillstream.batchBytes"
-BATCH_BYTES_PER_CORE = 512 << 20
-
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded sales, appended at least once and without a key."""
@@ -39,12 +37,6 @@ def recorded_totals(spark: SparkSession, data_dir: str) -> FolderTopic:
     return _recording(spark, f"{data_dir}/{TOTALS_TABLE}.parquet", "totals")
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """The size of a micro-batch when a stream catches up: a few waves of tasks by default."""
-    chosen = spark.conf.get(BATCH_BYTES_SETTING, None)
-    return int(chosen or spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
-
-
 def _read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # The files spell the columns in lower case; the jobs use the names of the JSON fields.
     stored = StructType([StructField(field.name.lower(), field.dataType) for field in schema])

@@ -13,7 +13,7 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.folders import Folder, no_rows, read_parquet
+from tillstream.folders import Folder, no_rows, read_parquet, stream_parquet
 from tillstream.schemas import POSITION, RECORD
 from tillstream.sources.tables import LogTable
 
@@ -109,23 +109,15 @@ class FolderTopic:
     batch_bytes: int | None = None
 
     def read(self, since: datetime | None = None) -> DataFrame:
-        folder = Folder(self.spark, self.path)
-        if not folder.exists():
+        if not Folder(self.spark, self.path).exists():
             return no_rows(self.spark, RECORD)
         records = read_parquet(self.spark, [self.path], RECORD)
-        return self._spread(records.where(F.col("msg_time") >= since) if since else records, folder)
+        return self._spread(records.where(F.col("msg_time") >= since) if since else records)
 
     def subscribe(self, start: Start, checkpoints: str) -> DataFrame:
         _check_start(start)
-        folder = Folder(self.spark, self.path)
-        folder.create()
-        reader = self.spark.readStream.schema(RECORD).option("recursiveFileLookup", True)
-        # By default Spark passes over files a week older than the newest it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if self.batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
-        records = self._skip_backlog(reader.parquet(self.path), start, checkpoints)
-        return self._spread(records, folder)
+        records = stream_parquet(self.spark, self.path, RECORD, self.batch_bytes)
+        return self._spread(self._skip_backlog(records, start, checkpoints))
 
     def publish(self, messages: DataFrame) -> None:
         # Each write adds files, so their number gives it offsets beyond all earlier ones.
@@ -141,9 +133,9 @@ class FolderTopic:
             F.col("value").cast("binary").alias("msg_value"),
         ).write.mode("append").parquet(self.path)
 
-    def _spread(self, records: DataFrame, folder: Folder) -> DataFrame:
+    def _spread(self, records: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
-        files, size = folder.usage()
+        files, size = Folder(self.spark, self.path).usage()
         is_lump = files * 2 < cores and size in SPREAD_BYTES
         return records.repartition(min(cores, SPREAD_TASKS), *POSITION) if is_lump else records
 

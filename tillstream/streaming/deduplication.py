@@ -11,9 +11,8 @@ from tillstream.operators.messages import decode_sales, encode_rows
 from tillstream.operators.totals import BY_DAY
 from tillstream.schemas import SEND_ORDER
 from tillstream.session import cached, staged
-from tillstream.sources.topics import Source, Start
 from tillstream.sources.workspace import Workspace
-from tillstream.streaming.job import Output, RunningJob, StreamJob, large_state
+from tillstream.streaming.job import Output, StreamJob, large_state
 
 
 class DeduplicatedTotals(StreamJob):
@@ -114,7 +113,7 @@ class TotalsFromArchive(StreamJob):
             ["productBrand"],
         )
 
-    def start(self, source: Source, start: Start = "latest", live: bool = True) -> RunningJob:
+    def prepare(self) -> None:
         ids = self.archive.where(all_known("transactionId")).select("transactionId").distinct()
         self.archived_ids.append(ids, "opening")
         opening = self.archive.select(
@@ -127,7 +126,6 @@ class TotalsFromArchive(StreamJob):
         self.totals.add(opening, "opening")
         # The totals as they stand: the opening ones at first, and nothing stale after a restart.
         self.topic.publish(encode_rows(self.totals.read()))
-        return super().start(source, start, live)
 
     def outputs(self, records: DataFrame) -> list[Output]:
         sales = decode_sales(records, ["transactionId", "productBrand", "totalPrice"])

@@ -1,7 +1,6 @@
 """Watches how far the outputs of a job lag behind their topic."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,31 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import SECOND
 from tillstream.operators.messages import encode_rows
-from tillstream.sources.topics import Source, Start
+from tillstream.sources.topics import Source
 from tillstream.streaming.job import RunningJob, StreamJob
 
 METRIC = "intake"
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-@dataclass(frozen=True)
-class ObservedSource:
-    """A source whose streams report the latest send time of each batch in their progress."""
-
-    source: Source
-
-    def read(self, since: datetime | None = None) -> DataFrame:
-        return self.source.read(since)
-
-    def subscribe(self, start: Start, checkpoints: str) -> DataFrame:
-        newest = F.max(F.unix_micros("msg_time")).alias("newest")
-        return self.source.subscribe(start, checkpoints).observe(METRIC, newest)
+def report_intake(rows: DataFrame) -> DataFrame:
+    """A tap that puts the latest send time of each batch into its query's progress."""
+    return rows.observe(METRIC, F.max(F.unix_micros("msg_time")).alias("newest"))
 
 
 class FreshnessMonitor:
     """Compares what each output has finished with what its topic holds.
 
-    Start the job on an `ObservedSource` and call `check` now and then. An output is `current`
+    Start the job with `tap=report_intake` and call `check` now and then. An output is `current`
     if no record waits for it. It is `stalled` if it has not moved since the last check although a
     record has waited longer than `patience`, and `lagging` otherwise. Waiting is measured against
     the topic's newest record, so a quiet night raises no alert. For a job that skips the backlog,

@@ -25,35 +25,46 @@ MOUNTED_CHECKPOINTS = {
     )
 }
 
+# Applied to the rows that feed a job's outputs, which have a `msg_time`, in order to observe them.
+Tap = Callable[[DataFrame], DataFrame]
+
+
+def untapped(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class Output:
     """One streaming query.
 
     `write` gets each micro-batch and a tag, which is the same when that batch is replayed and
-    differs for every other batch, even after a lost checkpoint. `settings` are session settings
-    for this query alone.
+    differs for every other batch, even after a lost checkpoint. It may instead be a folder for
+    Spark's own Parquet sink, which other streams can read. `settings` are session settings for
+    this query alone.
     """
 
     name: str
     rows: DataFrame
-    write: Callable[[DataFrame, str], object]
+    write: Callable[[DataFrame, str], object] | str
     mode: str = "append"
     interval: str = AT_ONCE
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, checkpoint: str, live: bool) -> StreamingQuery:
         spark = self.rows.sparkSession
-
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.write(batch, f"{query_id}.{batch_id}")
-
         trigger = {"processingTime": self.interval} if live else {"availableNow": True}
-        writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(write_batch)
+        writer = self.rows.writeStream.outputMode(self.mode).trigger(**trigger)
+        if callable(self.write):
+            writer = writer.foreachBatch(self._write_batch)
+        else:
+            writer = writer.format("parquet").option("path", self.write)
         manager = MOUNTED_CHECKPOINTS if Folder(spark, checkpoint).is_mounted() else {}
         with scoped_settings(spark, {**manager, **self.settings}):
-            return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+            return writer.option("checkpointLocation", checkpoint).start()
+
+    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.write(batch, f"{query_id}.{batch_id}")
 
 
 class RunningJob:
@@ -61,9 +72,16 @@ class RunningJob:
 
     def __init__(self, outputs: Sequence[Output], checkpoints: str, live: bool):
         self.queries: dict[str, StreamingQuery] = {}
+        self._checkpoints = checkpoints
+        self._live = live
+        self.add(outputs)
+
+    def add(self, outputs: Sequence[Output]) -> None:
+        """Start outputs, each on a checkpoint of its own."""
         try:
             for output in outputs:
-                self.queries[output.name] = output.start(f"{checkpoints}/{output.name}", live)
+                checkpoint = f"{self._checkpoints}/{output.name}"
+                self.queries[output.name] = output.start(checkpoint, self._live)
         except BaseException:
             self.stop()
             raise
@@ -101,16 +119,27 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far, read back from what it has written."""
 
-    def start(self, source: Source, start: Start = "latest", live: bool = True) -> RunningJob:
+    def prepare(self) -> None:
+        """Batch work that is due before the first record, at every start."""
+
+    def start(
+        self, source: Source, start: Start = "latest", live: bool = True, tap: Tap = untapped
+    ) -> RunningJob:
         """Start all outputs. Unless `live`, they end after the records that are there now."""
+        self.prepare()
         checkpoints = self.workspace.checkpoints(self.name)
-        return RunningJob(self.outputs(source.subscribe(start, checkpoints)), checkpoints, live)
+        return self._launch(source.subscribe(start, checkpoints), checkpoints, live, tap)
 
-    def catch_up(self, source: Source, start: Start = "earliest") -> RunningJob:
+    def catch_up(
+        self, source: Source, start: Start = "earliest", tap: Tap = untapped
+    ) -> RunningJob:
         """Process the records that are there now, and return when that is done."""
-        job = self.start(source, start, live=False)
-        job.wait()
-        return job
+        running = self.start(source, start, live=False, tap=tap)
+        running.wait()
+        return running
+
+    def _launch(self, records: DataFrame, checkpoints: str, live: bool, tap: Tap) -> RunningJob:
+        return RunningJob(self.outputs(tap(records)), checkpoints, live)
 
 
 def small_state(spark: SparkSession) -> dict[str, str]:

@@ -36,14 +36,16 @@ class ChangelogJob(StreamJob):
         """One row per key."""
 
     def outputs(self, records: DataFrame) -> list[Output]:
-        settings = small_state(self.workspace.spark)
-        rows = self.aggregate(records)
-        return [Output(self.name, rows, self._publish, "update", self.interval, settings)]
+        return [self._changelog(self.aggregate(records))]
 
     def read(self) -> DataFrame:
         schema = self.aggregate(no_rows(self.workspace.spark, RECORD)).schema
         return last_published(self.workspace.topic(self.name).read(), schema, self.keys)
 
+    def _changelog(self, totals: DataFrame) -> Output:
+        settings = small_state(self.workspace.spark)
+        return Output(self.name, totals, self._publish, "update", self.interval, settings)
+
     def _publish(self, changed: DataFrame, tag: str) -> None:
         # A replayed batch sends the same cumulative values again, which does no harm.
         self.workspace.topic(self.name).publish(encode_rows(changed))
@@ -62,6 +64,10 @@ class RunningTotals(ChangelogJob):
     def aggregate(self, records: DataFrame) -> DataFrame:
         return self.rollup.totals(decode_sales(records, [self.rollup.sale_field, "totalPrice"]))
 
+    def output_of(self, sales: DataFrame) -> Output:
+        """The same output, for sales that are already decoded."""
+        return self._changelog(self.rollup.totals(sales))
+
 
 class WeeklyHourTotals(ChangelogJob):
     """Running revenue by hour, each total stamped with the week of its newest message.

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.batch.dashboard import totals_topics
+from tillstream.folders import stream_parquet
 from tillstream.operators.changelog import keyed_totals, snapshot
+from tillstream.operators.messages import decode_sales
 from tillstream.operators.totals import ROLLUPS
+from tillstream.schemas import traced_sale
+from tillstream.session import batch_bytes
 from tillstream.sources.database import DatabaseTable
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.archiving import Archiver
-from tillstream.streaming.job import Output, StreamJob
+from tillstream.streaming.job import Output, RunningJob, StreamJob, Tap
 from tillstream.streaming.running_totals import RunningTotals
 
 
@@ -37,3 +41,28 @@ class SalesJob(StreamJob):
             F.count("*").alias("archived_rows"),
         )
         return totals.unionByName(archive, allowMissingColumns=True)
+
+
+class StagedSalesJob(SalesJob):
+    """The same five outputs, fed from decoded Parquet files instead of each from the topic.
+
+    A sixth query reads and parses the topic once, and each total then reads just two columns. That
+    pays for a heavy feed or a long backlog. A light feed is better off with `SalesJob`, which has
+    one micro-batch less of delay and keeps no second copy of the sales.
+    """
+
+    name = "staged_sales"
+
+    def _launch(self, records: DataFrame, checkpoints: str, live: bool, tap: Tap) -> RunningJob:
+        spark = self.workspace.spark
+        # Beside the checkpoints, because the sink's log of written batches is only valid with them.
+        stage = f"{checkpoints}/decoded_sales"
+        decoder = Output("decoder", decode_sales(tap(records), keep=["msg_time"]), stage)
+        sales = tap(stream_parquet(spark, stage, traced_sale("msg_time"), batch_bytes(spark)))
+        outputs = [part.output_of(sales) for part in self.parts]
+
+        running = RunningJob([decoder], checkpoints, live)
+        if not live:
+            running.wait()
+        running.add(outputs)
+        return running

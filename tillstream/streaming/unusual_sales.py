@@ -8,9 +8,8 @@ from tillstream.operators.joins import rows_matching
 from tillstream.operators.messages import decode_sales
 from tillstream.schemas import POSITION
 from tillstream.session import cached
-from tillstream.sources.topics import Source, Start
 from tillstream.sources.workspace import Workspace
-from tillstream.streaming.job import Output, RunningJob, StreamJob
+from tillstream.streaming.job import Output, StreamJob
 
 
 class UnusualSales(StreamJob):
@@ -44,12 +43,11 @@ class UnusualSales(StreamJob):
             "totalPrice double, known_sales long, score double, reason string, is_unusual boolean",
         )
 
-    def start(self, source: Source, start: Start = "latest", live: bool = True) -> RunningJob:
+    def prepare(self) -> None:
         customers = self.customers.replace(habits.learn_customers(self.archive), self.edition)
         everyone = self.everyone.replace(habits.learn_everyone(self.archive), self.edition)
         threshold = habits.learn_threshold(self.archive, customers, everyone, self.alert_rate)
         self.threshold.replace(threshold, self.edition)
-        return super().start(source, start, live)
 
     def outputs(self, records: DataFrame) -> list[Output]:
         fields = ["transactionId", "customerId", *habits.TRAIT_FIELDS]
