@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.batch import dashboard, producer
 from tillstream.plans.registry import all_queries
 from tillstream.schemas import SALES_TOPIC
-from tillstream.session import batch_bytes, build_session
+from tillstream.session import build_session
 from tillstream.sources.database import configured_table
 from tillstream.sources.shop import read_archive, read_catalog, read_checkouts
-from tillstream.sources.topics import Source, folder_broker, kafka_broker
+from tillstream.sources.topics import Source, kafka_broker
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.archiving import Quarantine, RecordArchiver
 from tillstream.streaming.boards import DashboardSnapshot, Leaderboard
@@ -165,11 +165,8 @@ def _dashboard(arguments: argparse.Namespace) -> None:
 
 def _workspace(arguments: argparse.Namespace) -> Workspace:
     spark = build_session()
-    if arguments.kafka:
-        options = dict(option.split("=", 1) for option in arguments.kafka_option)
-        broker = kafka_broker(spark, arguments.kafka, options)
-    else:
-        broker = folder_broker(spark, f"{arguments.workspace}/topics", batch_bytes(spark))
+    options = dict(option.split("=", 1) for option in arguments.kafka_option)
+    broker = kafka_broker(spark, arguments.kafka, options) if arguments.kafka else None
     return Workspace(spark, arguments.workspace, broker)
 
 

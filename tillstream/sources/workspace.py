@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tillstream.session import scratch_folder
+from tillstream.session import batch_bytes, scratch_folder
 from tillstream.sources.tables import KeyedTable, LogTable
 from tillstream.sources.topics import Broker, folder_broker
 
@@ -16,7 +16,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, folder: str, broker: Broker | None = None):
         self.spark = spark
         self.folder = folder
-        self.topic = broker or folder_broker(spark, f"{folder}/topics")
+        self.topic = broker or folder_broker(spark, f"{folder}/topics", batch_bytes(spark))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
