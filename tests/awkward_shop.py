@@ -8,7 +8,7 @@ import random
 from datetime import datetime, timedelta
 
 from tests.builders import product, record, write_table
-from tillstream.schemas import CATALOG, CHECKOUT, RECORD, SALE
+from tillstream.schemas import CATALOG, CHECKOUT, RECORD, SALE, SALE_FIELDS
 
 BRANDS = ["Alpha", "Alpha", "alpha", "Alpha ", "Béta", "Béta", "", "ｚ", "\U0001f4f1"]
 PRODUCTS = ["P-1", "P-1", "P-1", "P-2", "P-3", "P-4", "P-5", "P-6", "p-1", "unlisted", ""]
@@ -101,7 +101,7 @@ def write_awkward_shop(data_dir, seed=1, size=600):
         )
         return topic, key | {"total_sales": maybe(pick.choice([-40, 0, 7.5, 50, 1e3, 1.2e7]))}
 
-    archive = with_copies([some_sale() for _ in range(size)] + [{}, {}])
+    archive = with_copies([some_sale() for _ in range(size)] + [dict.fromkeys(SALE_FIELDS)] * 2)
     streamed = with_copies([some_sale() for _ in range(size)] + archive[:20])
     checkouts = [s | {"transactionDate": time_text(s["transactionDate"])} for s in archive[:size]]
     catalog = [product(f"P-{n}", "Alpha", 10.0, f"{n % 2 * 64}GB") for n in range(1, 6)]

@@ -85,4 +85,4 @@ def test_shares_with_a_cycle_a_trap_and_a_dead_end(spark):
 
 def test_shares_by_distributed_iteration(spark):
     sales = histories(ana="AABBA" * 6, bo="AC", cy="BC")
-    assert_rows(long_run_shares(frame(spark, sales), direct_limit=0), shares_by_hand(sales))
+    assert_rows(long_run_shares(frame(spark, sales), memory_limit=0), shares_by_hand(sales))

@@ -60,6 +60,13 @@ def test_identical_customers_share_one_segment(spark):
     assert_rows(segment_customers(sales, CUTOFF).select("segment"), [(0,)] * 3)
 
 
+def test_fewer_customers_than_segments_get_one_each(spark):
+    days = {"a": ["2024-01-01"], "b": ["2024-02-01", "2024-03-01"]}
+    sales = [sale(customerId=c, transactionDate=at(day)) for c in days for day in days[c]]
+    segments = segment_customers(frame(spark, sales), CUTOFF).select("customerId", "segment")
+    assert_rows(segments, [("a", 0), ("b", 1)])
+
+
 def test_an_infinite_amount_is_an_outlier_rather_than_an_error(spark):
     amounts = {"a": 5.0, "b": 5.0, "c": float("inf")}
     sales = [sale(customerId=c, totalPrice=x, transactionDate=EARLIER) for c, x in amounts.items()]

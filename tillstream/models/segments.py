@@ -24,7 +24,8 @@ def segment_customers(sales: DataFrame, as_of: date, segments: int = 5, seed: in
     point, customer_count = _standardised(customers)
     if customer_count < 2:
         return customers.withColumn("segment", F.lit(0))
-    kmeans = KMeans(k=segments, seed=seed, tol=CENTRE_TOLERANCE, maxIter=100)
+    # The block solver, which Spark would choose, fails with fewer distinct points than segments.
+    kmeans = KMeans(k=segments, seed=seed, tol=CENTRE_TOLERANCE, maxIter=100, solver="row")
     model = kmeans.fit(customers.select(array_to_vector(F.array(point)).alias("features")))
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
     distances = F.array([_squared_distance(point, centre) for centre in centres])

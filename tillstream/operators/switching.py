@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +16,11 @@ from tillstream.session import cut_lineage
 # brands, which makes the long-run distribution unique.
 DAMPING = 0.99
 
-# Up to this many brands, their matrix of moves is at most 8 MB and is solved directly.
-DIRECT_SOLVE_BRANDS = 1_000
-SHARE_TOLERANCE = 1e-10
+# Up to this many pairs of brands, their counts are a few megabytes and are iterated in memory.
+PAIRS_IN_MEMORY = 500_000
+
+# Each step shrinks the error by the damping, so after a change this small under 1e-10 is left.
+SETTLED_CHANGE = 1e-10 * (1 - DAMPING)
 
 
 def purchase_steps(sales: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ def switching_matrix(sales: DataFrame) -> DataFrame:
     )
 
 
-def long_run_shares(sales: DataFrame, direct_limit: int = DIRECT_SOLVE_BRANDS) -> DataFrame:
+def long_run_shares(sales: DataFrame, memory_limit: int = PAIRS_IN_MEMORY) -> DataFrame:
     """Each brand's share of purchases now, and in the steady state of the switching."""
     steps = cut_lineage(purchase_steps(sales).groupBy("from_brand", "to_brand").count())
     brands = steps.groupBy(F.col("to_brand").alias("productBrand")).agg(
@@ -53,32 +56,32 @@ def long_run_shares(sales: DataFrame, direct_limit: int = DIRECT_SOLVE_BRANDS) -
     moves = steps.where(all_known("from_brand")).select(
         "from_brand", "to_brand", (DAMPING * share_within("count", "from_brand")).alias("part")
     )
-    names = brands.select("productBrand")
-    brand_count = names.count()
-    if brand_count <= direct_limit:
-        settled = _solve_directly(names, moves)
-    else:
-        settled = _iterate(names, moves, brand_count)
+    settle = _settle_in_memory if steps.count() <= memory_limit else _settle_by_joins
+    settled = settle(brands.select("productBrand"), moves)
     current = F.col("purchases") / steps.agg(F.sum("count")).scalar()
     return brands.join(settled, "productBrand").select(
         "productBrand", current.alias("current_share"), F.col("share").alias("long_run_share")
     )
 
 
-def _solve_directly(brands: DataFrame, moves: DataFrame) -> DataFrame:
-    names = sorted(row.productBrand for row in brands.collect())
-    index = {name: number for number, name in enumerate(names)}
-    system = np.eye(len(names))
-    for from_brand, to_brand, part in moves.collect():
-        system[index[to_brand], index[from_brand]] -= part
-    # Whatever is not passed on reaches all brands alike, so only its scale is left to fix.
-    weights = np.linalg.solve(system, np.ones(len(names)))
-    shares = {"productBrand": pa.array(names, pa.string()), "share": weights / weights.sum()}
-    return brands.sparkSession.createDataFrame(pa.table(shares))
+def _settle_in_memory(brands: DataFrame, moves: DataFrame) -> DataFrame:
+    """Power iteration on arrays."""
+    names, edges = brands.toArrow()["productBrand"], moves.toArrow()
+    source = pc.index_in(edges["from_brand"], names).to_numpy()
+    target = pc.index_in(edges["to_brand"], names).to_numpy()
+    part = edges["part"].to_numpy()
+    even = np.ones(len(names)) / len(names)
+    shares, change = even, 1.0
+    while change > SETTLED_CHANGE:
+        received = np.bincount(target, shares[source] * part, minlength=len(names))
+        earlier, shares = shares, received + (1 - received.sum()) * even
+        change = np.abs(shares - earlier).sum()
+    return brands.sparkSession.createDataFrame(pa.table({"productBrand": names, "share": shares}))
 
 
-def _iterate(brands: DataFrame, moves: DataFrame, brand_count: int) -> DataFrame:
-    """Power iteration as joins, for any number of brands."""
+def _settle_by_joins(brands: DataFrame, moves: DataFrame) -> DataFrame:
+    """The same iteration as joins, for any number of brands."""
+    brand_count = brands.count()
     moves = cut_lineage(moves.withColumnRenamed("from_brand", "productBrand"))
     shares = brands.withColumn("share", F.lit(1 / brand_count))
     while True:
@@ -92,6 +95,5 @@ def _iterate(brands: DataFrame, moves: DataFrame, brand_count: int) -> DataFrame
         share = F.zeroifnull("received") + spread
         change = step.agg(F.sum(F.abs(share - F.col("share")))).first()[0]
         shares = step.select("productBrand", share.alias("share"))
-        # Each step shrinks the error by the damping, which bounds what is left of it.
-        if change * DAMPING / (1 - DAMPING) <= SHARE_TOLERANCE:
+        if change <= SETTLED_CHANGE:
             return shares

@@ -24,9 +24,10 @@ class Rollup:
         return self.bucket(self.sale_field).alias(self.key)
 
     def key_as_text(self) -> Column:
-        """The key column as text that sorts as the key does."""
-        is_instant = self.key_type == TimestampType()
-        return (utc_wall_clock(self.key) if is_instant else F.col(self.key)).cast("string")
+        """The key column as text that sorts as the key does, with times in UTC to the second."""
+        if self.key_type == TimestampType():
+            return F.substring_index(utc_wall_clock(self.key).cast("string"), ".", 1)
+        return F.col(self.key).cast("string")
 
     def totals(self, sales: DataFrame) -> DataFrame:
         """The sum of the stated amounts per key. Null is a key, and null amounts are skipped.
