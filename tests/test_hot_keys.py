@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tillstream.operators import customers
 from tillstream.operators.baskets import bought_together
 from tillstream.operators.joins import join_dimension, join_on_keys
 from tillstream.operators.ordering import with_last_before, with_running_sums
@@ -55,6 +56,12 @@ def test_ordered_scans_with_groups_cut_apart(spark, awkward_shop, many_ranges, n
     assert_matches_sql(all_queries()[name](spark, awkward_shop), awkward_shop, name)
 
 
+def test_refunds_too_many_to_broadcast(spark, awkward_shop, many_ranges, monkeypatch):
+    monkeypatch.setattr(customers, "fits_broadcast", lambda _: False)
+    matches = customers.match_refunds(read_archive(spark, awkward_shop))
+    assert_matches_sql(matches, awkward_shop, "refund_matching")
+
+
 def test_baskets_spread_over_many_tiles(spark, awkward_shop):
     pairs = bought_together(read_archive(spark, awkward_shop), tile_size=3)
     assert_matches_sql(pairs, awkward_shop, "products_bought_together")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tillstream.functions.amounts import sum_or_zero
 from tillstream.functions.rows import all_known, is_purchase, is_refund
 from tillstream.functions.times import utc_date, utc_month
-from tillstream.operators.joins import join_on_keys
+from tillstream.operators.joins import fits_broadcast, join_on_keys, rows_matching
 from tillstream.operators.ordering import with_last_before, with_running_sums
+from tillstream.session import cached
 
 
 def profiles(sales: DataFrame) -> DataFrame:
@@ -102,16 +103,19 @@ def match_refunds(sales: DataFrame) -> DataFrame:
     item = ["customerId", "productId"]
     moment = [*item, "transactionDate"]
     refunds = sales.where(is_refund())
-    # One row per moment, however many copies or simultaneous sales it has.
-    moments = (
-        sales.where(all_known(*moment) & (is_refund() | is_purchase("transactionId")))
-        .groupBy(*moment, is_refund().alias("is_refund"))
-        .agg(F.max("transactionId").alias("transactionId"))
-    )
+    events = sales.where(all_known(*moment) & (is_refund() | is_purchase("transactionId")))
     purchase = F.struct(F.struct(*item).alias("item"), "transactionId", "transactionDate")
-    scanned = with_last_before(
-        moments, [*moment, "is_refund"], "purchase", F.when(~F.col("is_refund"), purchase)
-    )
+    with cached(refunds.select(item).distinct(), measure=True) as refunded:
+        # Most items are never refunded. They are left out early if that takes no shuffle.
+        if fits_broadcast(refunded):
+            events = rows_matching(events, refunded)
+        # One row per moment, however many copies or simultaneous sales it has.
+        moments = events.groupBy(*moment, is_refund().alias("is_refund")).agg(
+            F.max("transactionId").alias("transactionId")
+        )
+        scanned = with_last_before(
+            moments, [*moment, "is_refund"], "purchase", F.when(~F.col("is_refund"), purchase)
+        )
     matches = scanned.where(F.col("is_refund") & (F.col("purchase.item") == F.struct(*item)))
     return join_on_keys(refunds, matches.select(*moment, "purchase"), moment, "left").select(
         F.col("transactionId").alias("refund_id"),

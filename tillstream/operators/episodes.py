@@ -84,6 +84,9 @@ def repeated_charges(cells: DataFrame) -> DataFrame:
     return (
         cells.repartition(*CHARGE_CELL)
         .distinct()
+        # Most charges are alone in their cell, and need none of the sorts below.
+        .withColumn("cell_size", F.count("*").over(cell))
+        .where(F.col("cell_size") > 1)
         .withColumn("at", F.unix_micros("transactionDate"))
         .withColumns(stays)
         .withColumn("earlier_ids", entered - left - 1)

@@ -10,9 +10,9 @@ BROADCAST_LIMIT_BYTES = 32 << 20
 SALTS = 64
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's size estimate, which comes from file sizes and costs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether Catalyst's size estimate, from files or a filled cache, is within the limit."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def salt(columns: Sequence[str], count: Column) -> Column:
@@ -35,7 +35,7 @@ def join_dimension(
     A dimension within the limit is broadcast. A larger one is joined on a salted key, since a
     stateful stream has no adaptive execution to split a best seller's rows.
     """
-    if estimated_bytes(dimension) <= broadcast_limit:
+    if fits_broadcast(dimension, broadcast_limit):
         return rows.join(F.broadcast(dimension), key, how)
     salted = rows.withColumn("_salt", salt(rows.columns, F.lit(SALTS)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
@@ -54,12 +54,10 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def rows_matching(
-    rows: DataFrame, keys: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES
-) -> DataFrame:
+def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` in all its columns.
 
-    Keys within the limit are broadcast, so a small batch finds its history without shuffling it.
+    Keys that fit are broadcast, so a small batch finds its history without shuffling it.
     """
-    fits = estimated_bytes(keys) <= broadcast_limit
-    return join_on_keys(rows, F.broadcast(keys) if fits else keys, keys.columns, "left_semi")
+    hinted = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return join_on_keys(rows, hinted, keys.columns, "left_semi")
