@@ -32,7 +32,11 @@ class CurrentSales:
         self.table.upsert(rows, "archive")
 
     def merge(self, records: DataFrame, delivery: str) -> None:
-        """Let each id's latest message replace its row. A delivery is merged only once."""
+        """Let each id's latest message replace its row.
+
+        A delivery of the same name is merged only once. A later delivery wins over an earlier one,
+        so merge them in the order in which they were sent.
+        """
         with cached(latest_per_id(decode_sales(records, keep=SEND_ORDER)), measure=True) as newest:
             stored = self.table.read(matching=newest.select("transactionId"))
             replaced = stored.select("transactionId", F.lit("replaced").alias("merge_action"))
