@@ -152,7 +152,9 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[p
             near = np.empty((len(prints), len(other_prints)), bool)
             for first in range(0, len(prints), _ROWS_IN_CACHE):
                 rows = slice(first, first + _ROWS_IN_CACHE)
-                near[rows] = np.bitwise_count(prints[rows, None] ^ other_prints) <= radius
+                # Unsigned, since numpy counts the bits of a signed number's absolute value.
+                differing = (prints[rows, None] ^ other_prints).view(np.uint64)
+                near[rows] = np.bitwise_count(differing) <= radius
             here, there = np.divmod(np.flatnonzero(near), len(other_prints))
             if len(here):
                 links.append(_spanning_links(nodes[here], other_nodes[there]))
