@@ -164,7 +164,7 @@ class PrefixEncoder:
             known[offset] = table[offset : min(offset + len(piece), untouched)]
             offset += len(piece)
         for piece in map(str.encode, self._split(text[low:start] + insert + text[end:high])):
-            refilled += self.extend(known.get(len(refilled), []), piece)
+            refilled += self.extend(known.get(len(refilled), [])[: len(piece)], piece)
         return text[:start] + insert + text[end:], refilled + table[offset:]
 
     def read_text(self, text: str, table: list[int]) -> list[int]:
