@@ -75,7 +75,7 @@ FORMS = {
     "card": r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "ipv6": r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}){7}",
-    "hex_secret": r"(?=\p{XDigit}{32})(?=[a-fA-F]{0,31}\d)\p{XDigit}++",
+    "hex_secret": r"(?=\p{XDigit}{32})(?=[a-fA-F]*+\d)(?=\d*+[a-fA-F])\p{XDigit}++",
     "secret": r"""(?<=["'])(?<=(?i:token|secret|password|key)["']? ?[=:] ?["'])[\w+/-]{8,}+""",
 }
 # The kinds whose spaces and hyphens are layout, and no part of the value.
