@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame, product, sale
 from tests.comparison import assert_rows, rows_of, run_sql
 from tillstream.functions.times import midnight
+from tillstream.models import habits
 from tillstream.models.forecast import forecast_hours
 from tillstream.models.recommendations import recommend
 from tillstream.models.repeat_purchases import score_customers
@@ -86,6 +87,13 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_future(archive):
     assert_rows(blind.drop("actual_sales"), rows_of(forecast.drop("actual_sales")))
 
 
+def test_sales_of_any_age_shape_the_forecast(spark):
+    recent = [sale(transactionDate=at(f"2024-12-02 {hour}:00")) for hour in (10, 11)]
+    old = sale(transactionDate=at("2022-12-05 11:00"))
+    hours = forecast_hours(frame(spark, [*recent, old]), CUTOFF).sort("transaction_hour").collect()
+    assert hours[11].forecast_sales > hours[10].forecast_sales
+
+
 def test_baseline_and_actual_revenue_at_the_edges_of_their_spans(spark):
     amounts = {
         "2024-11-10 23:59:59": 1e6,
@@ -192,3 +200,18 @@ def test_every_record_gets_a_score_and_few_are_flagged(spark, sample_shop):
     assert len(scores) == run_sql(sample_shop, "FROM txn_messages").num_rows
     assert np.isfinite(scores.score).all()
     assert 0.002 < scores.is_unusual.mean() < 0.04
+
+
+def test_planted_anomalies_are_found_and_unseen_values_score_alike(spark, archive):
+    customers, everyone = habits.learn_customers(archive), habits.learn_everyone(archive)
+    threshold = habits.learn_threshold(archive, customers, everyone, 0.01).first().threshold
+    ordinary = archive.where("totalPrice > 0 AND hash(transactionId) % 20 = 0")
+
+    def scores(**changes):
+        sales = ordinary.withColumns({name: F.expr(change) for name, change in changes.items()})
+        return np.sort(habits.with_surprise(sales, customers, everyone).toPandas().score)
+
+    vouchers = scores(paymentMethod="concat('voucher_', 5551 + abs(hash(transactionId) % 9000))")
+    assert vouchers == pytest.approx(scores(paymentMethod="'voucher_5551'"))
+    assert (vouchers > threshold).mean() > 0.9
+    assert (scores(totalPrice="totalPrice * 10000") > threshold).mean() > 0.9

@@ -10,10 +10,11 @@ from tillstream.functions.times import hour_on, midnight, utc_date, utc_hour_of_
 from tillstream.operators.revenue import trading_hours
 from tillstream.session import cut_lineage
 
-# Older sales say little about next week, and those of reset clocks are years older still.
-HISTORY = timedelta(weeks=52)
 BASELINE = timedelta(weeks=4)
+
+# Every hour counts, but the less the older it is, so those of reset clocks weigh next to nothing.
 LEVEL_HALF_LIFE_DAYS = 21
+SHAPE_HALF_LIFE_DAYS = 365
 
 # Hours above this quantile count as if they were at it, so that one spike is not repeated weekly.
 SPIKE_QUANTILE = 0.995
@@ -29,8 +30,7 @@ def forecast_hours(sales: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
     Baseline and forecast use only sales before the cut-off.
     """
     time, hour = F.col("transactionDate"), F.col("transaction_hour")
-    in_reach = (time >= midnight(cutoff - HISTORY)) & (time < midnight(cutoff + timedelta(days)))
-    hours = cut_lineage(trading_hours(sales.where(in_reach)))
+    hours = cut_lineage(trading_hours(sales.where(time < midnight(cutoff + timedelta(days)))))
     history = hours.where(hour < midnight(cutoff))
     recent = history.where(hour >= midnight(cutoff - BASELINE))
     baseline = recent.agg(sum_or_zero("total_sales") / (BASELINE.days * 24)).scalar()
@@ -64,16 +64,17 @@ def _usual_week(history: DataFrame, cutoff: date) -> DataFrame:
         {
             "revenue": F.greatest(F.least("total_sales", ceiling), F.lit(0.0)),
             "weight": F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS),
+            "slow_weight": F.pow(0.5, age / SHAPE_HALF_LIFE_DAYS),
         }
     )
     slots = tamed.groupBy("weekday", "hour_of_day").agg(
-        F.avg("revenue").alias("mean"),
+        F.expr("try_divide(sum(revenue * slow_weight), sum(slow_weight))").alias("mean"),
         F.sum(F.col("revenue") * F.col("weight")).alias("weighted"),
         F.sum("weight").alias("weight"),
     )
     # These windows see the 168 slots of one week.
     week = Window.partitionBy()
-    level = F.sum("weighted").over(week) / F.sum("weight").over(week)
+    level = F.try_divide(F.sum("weighted").over(week), F.sum("weight").over(week))
     own, weekday, hour_of_day = (
         F.try_divide(mean, F.avg("mean").over(week))
         for mean in (

@@ -3,6 +3,9 @@
 A sale has four traits. The chance of a trait is its frequency among the customer's earlier sales,
 blended with its frequency among everyone's, which is all there is for a new customer. A sale's
 score is the sum of its traits' surprises, -ln(chance).
+
+Sales of one customer with the same traits score the same, so they are counted first and scored
+once. That leaves even the busiest customer with few rows to join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,22 +18,24 @@ from tillstream.operators.joins import join_on_keys
 TRAITS = ("amount", "brand", "payment", "time_of_day")
 TRAIT_FIELDS = ("totalPrice", "productBrand", "paymentMethod", "transactionDate")
 
-# A trait's values are hashed to this many codes, which bounds a profile whatever the data holds.
-CODES_PER_TRAIT = 4096
-
 # Everyone's habits weigh as much as this many sales of the customer's own.
 PRIOR_SALES = 10
 
-HABITS = "sales long, counts map<int, long>"
+# How many sales had a value of a trait. All sales count under the trait `ANY_SALE`.
+HABITS = "trait string, value string, sales long"
+ANY_SALE = "any"
+
+_KIND = ["customerId", *TRAITS]
+_THRESHOLD_STEPS = 1000
 
 
 def learn_customers(archive: DataFrame) -> DataFrame:
-    """One row of `HABITS` per `customerId`."""
+    """The rows of `HABITS` for each `customerId`."""
     return _count_traits(archive.where(all_known("customerId")), "customerId")
 
 
 def learn_everyone(archive: DataFrame) -> DataFrame:
-    """A single row of `HABITS`."""
+    """The rows of `HABITS` for the whole shop."""
     return _count_traits(archive)
 
 
@@ -38,62 +43,68 @@ def learn_threshold(
     archive: DataFrame, customers: DataFrame, everyone: DataFrame, alert_rate: float
 ) -> DataFrame:
     """The score exceeded by `alert_rate` of the archived sales, each judged without itself."""
-    scored = with_surprise(archive, customers, everyone, own_count=1)
-    return scored.agg(F.percentile_approx("score", 1 - alert_rate).alias("threshold"))
+    scored = _score_kinds(_with_traits(archive), customers, everyone, own_count=1)
+    # Rounded up, so that the quantile is taken over a few thousand distinct scores.
+    rounded = F.ceil(F.col("score") * _THRESHOLD_STEPS) / _THRESHOLD_STEPS
+    return scored.agg(F.percentile(rounded, 1 - alert_rate, F.col("count")).alias("threshold"))
 
 
-def with_surprise(
-    sales: DataFrame, customers: DataFrame, everyone: DataFrame, own_count: int = 0
-) -> DataFrame:
+def with_surprise(sales: DataFrame, customers: DataFrame, everyone: DataFrame) -> DataFrame:
     """Add the customer's number of `known_sales`, the `score`, and the trait most to blame."""
-    shop = everyone.select(F.struct("sales", "counts")).scalar()
+    described = _with_traits(sales)
+    scored = _score_kinds(described, customers, everyone, own_count=0)
+    return join_on_keys(described, scored, _KIND, "inner").select(
+        *sales.columns, "known_sales", "score", "reason"
+    )
+
+
+def _score_kinds(
+    described: DataFrame, customers: DataFrame, everyone: DataFrame, own_count: int
+) -> DataFrame:
+    traits = _one_row_per_trait(described.groupBy(_KIND).count(), *_KIND, "count")
+    for name, habits in (("shop", everyone), ("own", customers)):
+        keys = habits.drop("sales").columns
+        traits = join_on_keys(traits, habits.withColumnRenamed("sales", name), keys, "left")
 
-    def others(count: Column) -> Column:
-        return F.zeroifnull(count - own_count)
+    def others(whose: str, trait: str) -> Column:
+        return F.zeroifnull(F.max(F.when(F.col("trait") == trait, F.col(whose))) - own_count)
 
-    def surprise(code: Column) -> Column:
-        usual = (others(F.try_element_at(shop["counts"], code)) + 1) / (others(shop["sales"]) + 1)
-        seen = others(F.try_element_at("counts", code)) + PRIOR_SALES * usual
-        return -F.log(seen / (F.col("known_sales") + PRIOR_SALES))
+    def surprise(trait: str) -> Column:
+        usual = (others("shop", trait) + 1) / (others("shop", ANY_SALE) + 1)
+        seen = others("own", trait) + PRIOR_SALES * usual
+        return -F.log(seen / (others("own", ANY_SALE) + PRIOR_SALES))
 
     surprises = F.col("surprises")
     worst = F.array_position(surprises, F.array_max(surprises)).cast("int")
     return (
-        join_on_keys(sales, customers, ["customerId"], "left")
-        .withColumn("known_sales", others(F.col("sales")))
-        .withColumn("surprises", F.array([surprise(code) for code in _trait_codes()]))
-        .select(
-            *sales.columns,
-            "known_sales",
-            sum(surprises[index] for index in range(len(TRAITS))).alias("score"),
-            F.element_at(F.lit(list(TRAITS)), worst).alias("reason"),
+        traits.groupBy(*_KIND, "count")
+        .agg(
+            others("own", ANY_SALE).alias("known_sales"),
+            F.array([surprise(trait) for trait in TRAITS]).alias("surprises"),
         )
+        .withColumn("score", sum(surprises[index] for index in range(len(TRAITS))))
+        .withColumn("reason", F.element_at(F.lit(list(TRAITS)), worst))
     )
 
 
-def _trait_codes() -> list[Column]:
-    """The traits in the order of `TRAITS`. A missing field is a value too, and a rare one."""
+def _with_traits(sales: DataFrame) -> DataFrame:
+    """A missing field is a value too, and a rare one."""
     amount = F.col("totalPrice")
+    doubling = F.log2(F.abs(amount) + 1).try_cast("int")
     values = (
-        F.struct(F.signum(amount), F.log2(F.abs(amount) + 1).try_cast("int")),
+        F.signum(amount).try_cast("int") * (doubling + 1),
         F.col("productBrand"),
         F.col("paymentMethod"),
         F.floor(utc_hour_of_day("transactionDate") / 4),
     )
-    return [
-        F.pmod(F.hash(value), F.lit(CODES_PER_TRAIT)) + index * CODES_PER_TRAIT
-        for index, value in enumerate(values)
-    ]
+    return sales.withColumns({t: v.cast("string") for t, v in zip(TRAITS, values, strict=True)})
+
+
+def _one_row_per_trait(described: DataFrame, *kept: str) -> DataFrame:
+    values = F.map_from_arrays(F.lit([*TRAITS, ANY_SALE]), F.array(*TRAITS, F.lit(None)))
+    return described.select(*kept, F.explode(values).alias("trait", "value"))
 
 
 def _count_traits(sales: DataFrame, *keys: str) -> DataFrame:
-    codes = sales.select(*keys, F.explode(F.array(_trait_codes())).alias("code"))
-    return (
-        codes.groupBy(*keys, "code")
-        .count()
-        .groupBy(*keys)
-        .agg(
-            (F.sum("count") / len(TRAITS)).cast("long").alias("sales"),
-            F.map_from_entries(F.collect_list(F.struct("code", "count"))).alias("counts"),
-        )
-    )
+    traits = _one_row_per_trait(_with_traits(sales), *keys)
+    return traits.groupBy(traits.columns).agg(F.count("*").alias("sales"))
