@@ -1,4 +1,4 @@
-"""The two reports that iterate, against brute force, by both their small and their large path."""
+"""The two reports that iterate, against brute force."""
 
 import random
 import statistics
@@ -56,8 +56,7 @@ def test_whole_archives(spark, request, shop):
     assert_rows(long_run_shares(archive), shares_by_hand(sales))
 
 
-@pytest.mark.parametrize("task_limit", [1000, 2])
-def test_outliers_that_hide_behind_larger_ones(spark, task_limit):
+def test_outliers_that_hide_behind_larger_ones(spark):
     pick = random.Random(3)
     amounts = {
         "layered": [pick.uniform(90, 110) for _ in range(40)] + [1e12, 1e6, 0.5],
@@ -67,7 +66,7 @@ def test_outliers_that_hide_behind_larger_ones(spark, task_limit):
         None: [1.0],
     }
     sales = [sale(productId=name, totalPrice=x) for name, xs in amounts.items() for x in xs]
-    assert_rows(trimmed_amounts(frame(spark, sales), task_limit), trimmed_by_hand(sales))
+    assert_rows(trimmed_amounts(frame(spark, sales)), trimmed_by_hand(sales))
 
 
 def histories(**brands_by_customer):
@@ -83,6 +82,11 @@ def test_shares_with_a_cycle_a_trap_and_a_dead_end(spark):
     assert_rows(long_run_shares(frame(spark, sales)), shares_by_hand(sales))
 
 
-def test_shares_by_distributed_iteration(spark):
+def test_shares_with_a_brand_that_is_never_left(spark):
     sales = histories(ana="AABBA" * 6, bo="AC", cy="BC")
-    assert_rows(long_run_shares(frame(spark, sales), memory_limit=0), shares_by_hand(sales))
+    assert_rows(long_run_shares(frame(spark, sales)), shares_by_hand(sales))
+
+
+def test_shares_of_a_slowly_mixing_chain(spark):
+    sales = histories(loyal="".join(brand * (40 + 15 * n) for n, brand in enumerate("ABCDEFGHIJA")))
+    assert_rows(long_run_shares(frame(spark, sales)), shares_by_hand(sales))

@@ -1,9 +1,9 @@
 """How customers move between brands from one purchase to the next, and where that leads."""
 
+from functools import reduce
+
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.amounts import share_within, sum_or_zero
@@ -16,12 +16,12 @@ from tillstream.session import cut_lineage
 # brands, which makes the long-run distribution unique.
 DAMPING = 0.99
 
-# Up to this many pairs of brands, their counts are a few megabytes and are iterated in memory.
-PAIRS_IN_MEMORY = 500_000
-
 # Each step shrinks the error by the damping, so after a change this small under 1e-10 is left.
 SETTLED_CHANGE = 1e-10 * (1 - DAMPING)
 
+# This many steps run as one query, after which the lineage is cut.
+STEPS_PER_LEAP = 8
+
 
 def purchase_steps(sales: DataFrame) -> DataFrame:
     """Each distinct purchase as `to_brand`, with the customer's `from_brand` before it, if any."""
@@ -47,7 +47,7 @@ def switching_matrix(sales: DataFrame) -> DataFrame:
     )
 
 
-def long_run_shares(sales: DataFrame, memory_limit: int = PAIRS_IN_MEMORY) -> DataFrame:
+def long_run_shares(sales: DataFrame) -> DataFrame:
     """Each brand's share of purchases now, and in the steady state of the switching."""
     steps = cut_lineage(purchase_steps(sales).groupBy("from_brand", "to_brand").count())
     brands = steps.groupBy(F.col("to_brand").alias("productBrand")).agg(
@@ -56,44 +56,61 @@ def long_run_shares(sales: DataFrame, memory_limit: int = PAIRS_IN_MEMORY) -> Da
     moves = steps.where(all_known("from_brand")).select(
         "from_brand", "to_brand", (DAMPING * share_within("count", "from_brand")).alias("part")
     )
-    settle = _settle_in_memory if steps.count() <= memory_limit else _settle_by_joins
-    settled = settle(brands.select("productBrand"), moves)
+    settled = _settle(brands.select("productBrand"), cut_lineage(moves))
     current = F.col("purchases") / steps.agg(F.sum("count")).scalar()
     return brands.join(settled, "productBrand").select(
         "productBrand", current.alias("current_share"), F.col("share").alias("long_run_share")
     )
 
 
-def _settle_in_memory(brands: DataFrame, moves: DataFrame) -> DataFrame:
-    """Power iteration on arrays."""
-    names, edges = brands.toArrow()["productBrand"], moves.toArrow()
-    source = pc.index_in(edges["from_brand"], names).to_numpy()
-    target = pc.index_in(edges["to_brand"], names).to_numpy()
-    part = edges["part"].to_numpy()
-    even = np.ones(len(names)) / len(names)
-    shares, change = even, 1.0
-    while change > SETTLED_CHANGE:
-        received = np.bincount(target, shares[source] * part, minlength=len(names))
-        earlier, shares = shares, received + (1 - received.sum()) * even
-        change = np.abs(shares - earlier).sum()
-    return brands.sparkSession.createDataFrame(pa.table({"productBrand": names, "share": shares}))
-
-
-def _settle_by_joins(brands: DataFrame, moves: DataFrame) -> DataFrame:
-    """The same iteration as joins, for any number of brands."""
-    brand_count = brands.count()
-    moves = cut_lineage(moves.withColumnRenamed("from_brand", "productBrand"))
-    shares = brands.withColumn("share", F.lit(1 / brand_count))
+def _settle(brands: DataFrame, moves: DataFrame) -> DataFrame:
+    """Find the weights at which each brand has 1 plus what it is passed, and scale them to shares.
+
+    What is spread evenly is the same for all brands, so it only sets that scale.
+    """
+    weights = brands.withColumn("weight", F.lit(1.0))
     while True:
-        received = (
-            join_on_keys(moves, shares, ["productBrand"], "inner")
-            .groupBy(F.col("to_brand").alias("productBrand"))
-            .agg(F.sum(F.col("share") * F.col("part")).alias("received"))
+        changes = cut_lineage(_next_changes(weights, moves))
+        total, change = changes.agg(sum_or_zero("weight"), sum_or_zero(F.abs(_change(0)))).first()
+        if change <= SETTLED_CHANGE * total:
+            return changes.select("productBrand", (F.col("weight") / total).alias("share"))
+        weights = changes.select("productBrand", (F.col("weight") + _leap(changes)).alias("weight"))
+
+
+def _next_changes(weights: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each brand's weight, and what each of the next steps would add to it."""
+
+    def passed_on(held: DataFrame) -> DataFrame:
+        return (
+            join_on_keys(moves, held.toDF("from_brand", "amount"), ["from_brand"], "inner")
+            .groupBy("to_brand")
+            .agg(F.sum(F.col("amount") * F.col("part")))
         )
-        step = cut_lineage(shares.join(received, "productBrand", "left"))
-        spread = (1 - step.agg(sum_or_zero("received")).first()[0]) / brand_count
-        share = F.zeroifnull("received") + spread
-        change = step.agg(F.sum(F.abs(share - F.col("share")))).first()[0]
-        shares = step.select("productBrand", share.alias("share"))
-        if change <= SETTLED_CHANGE:
-            return shares
+
+    steps = [weights.select("productBrand", 1 - F.col("weight")).union(passed_on(weights))]
+    for _ in range(STEPS_PER_LEAP):
+        steps.append(passed_on(steps[-1]))
+    named = [rows.toDF("productBrand", f"change_{step}") for step, rows in enumerate(steps)]
+    united = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named, weights)
+    sums = [sum_or_zero(name).alias(name) for name in united.columns[1:]]
+    return united.groupBy("productBrand").agg(*sums)
+
+
+def _leap(changes: DataFrame) -> Column:
+    """The multiples of the steps' changes that together leave the least still to change.
+
+    Where customers seldom leave a brand, plain steps would take thousands. The multiples come from
+    least squares on a few sums, and plain steps are taken after all if those would get further.
+    """
+    steps = range(STEPS_PER_LEAP)
+    settled = [f"(change_{step} - change_{step + 1})" for step in steps]
+    products = [f"sum({one} * {other})" for one in settled for other in [*settled, "change_0"]]
+    sums = np.reshape(changes.selectExpr(*products).first(), (len(steps), -1))
+    multiples = np.linalg.lstsq(sums[:, :-1], sums[:, -1])[0].tolist()
+    left = _change(0) - sum(multiples[step] * F.expr(settled[step]) for step in steps)
+    further = changes.agg(F.sum(F.abs(left)) < F.sum(F.abs(_change(len(steps))))).first()[0]
+    return sum((multiples[step] if further else 1) * _change(step) for step in steps)
+
+
+def _change(step: int) -> Column:
+    return F.col(f"change_{step}")

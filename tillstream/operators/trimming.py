@@ -1,13 +1,11 @@
 """Each product's ordinary range of amounts, found by sigma clipping.
 
 A pass removes the amounts too far from the mean of those that remain, and passes repeat until one
-removes nothing. Sales are first reduced to a count per distinct amount. A product with few enough
-distinct amounts, as nearly all have, then runs all its passes inside one task; any other is
-trimmed by one distributed pass after another. Both ways give the same result.
+removes nothing. Sales are first reduced to a count per distinct amount. What remains of a product
+is always a range, so one row per product carries it from pass to pass, and each pass aggregates
+only the products that are not yet settled.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,73 +15,27 @@ from tillstream.operators.joins import join_on_keys
 from tillstream.session import cut_lineage
 
 DEVIATIONS = 3
-AMOUNTS_PER_TASK = 200_000
 
-BASELINE = (
-    "productId string, kept_count long, removed_count long, mean_amount double, "
-    "min_amount double, max_amount double, rounds int"
-)
 
-
-def trimmed_amounts(sales: DataFrame, task_limit: int = AMOUNTS_PER_TASK) -> DataFrame:
+def trimmed_amounts(sales: DataFrame) -> DataFrame:
     """Per product, what is left of its positive amounts and how many passes removed any."""
     amounts = cut_lineage(
         sales.where(all_known("productId") & (F.col("totalPrice") > 0))
         .groupBy("productId", F.col("totalPrice").alias("amount"))
         .count()
     )
-    varied = (
-        amounts.groupBy("productId")
-        .agg(F.count("*").alias("amounts"), F.sum("count").alias("all_rows"))
-        .where(F.col("amounts") > task_limit)
-    )
-    if varied.isEmpty():
-        return _trim_within_tasks(amounts)
-    few = join_on_keys(amounts, varied, ["productId"], "left_anti")
-    many = join_on_keys(amounts, varied, ["productId"], "inner")
-    return _trim_within_tasks(few).unionByName(_trim_across_tasks(cut_lineage(many)))
-
-
-def _trim_within_tasks(amounts: DataFrame) -> DataFrame:
-    def trim(product: pa.Table) -> pa.Table:
-        product = product.sort_by("amount")
-        values, counts = product["amount"].to_numpy(), product["count"].to_numpy()
-        all_rows, passes = counts.sum(), 0
-        while True:
-            mean = np.average(values, weights=counts)
-            variance = counts @ (values - mean) ** 2 / max(counts.sum() - 1, 1)
-            outlying = np.abs(values - mean) > DEVIATIONS * np.sqrt(variance) + HALF_CENT
-            if not outlying.any():
-                break
-            values, counts, passes = values[~outlying], counts[~outlying], passes + 1
-        return pa.table(
-            {
-                "productId": product["productId"][:1],
-                "kept_count": [counts.sum()],
-                "removed_count": [all_rows - counts.sum()],
-                "mean_amount": [mean],
-                "min_amount": values[:1],
-                "max_amount": values[-1:],
-                "rounds": pa.array([passes], pa.int32()),
-            }
-        )
-
-    return amounts.groupBy("productId").applyInArrow(trim, BASELINE)
-
-
-def _trim_across_tasks(amounts: DataFrame) -> DataFrame:
-    """What remains is always a range, so one row per product carries it from pass to pass."""
     amount, mean, reach = F.col("amount"), F.col("mean_amount"), F.col("reach")
     unsettled = F.greatest(F.col("max_amount") - mean, mean - F.col("min_amount")) > reach
     stays = amount.between(F.col("min_amount"), F.col("max_amount")) & (
         F.abs(amount - mean) <= reach
     )
     passes = 0
-    ranges = cut_lineage(_describe(amounts, passes))
+    ranges = cut_lineage(_describe(amounts.withColumn("all_rows", F.lit(None)), passes))
     while not ranges.where(unsettled).isEmpty():
         passes += 1
         kept = join_on_keys(amounts, ranges.where(unsettled), ["productId"], "inner").where(stays)
-        narrowed = _describe(kept.select(amounts.columns), passes)
+        all_rows = (F.col("kept_count") + F.col("removed_count")).alias("all_rows")
+        narrowed = _describe(kept.select(*amounts.columns, all_rows), passes)
         ranges = cut_lineage(ranges.where(~unsettled).unionByName(narrowed))
     return ranges.drop("reach")
 
@@ -101,7 +53,7 @@ def _describe(amounts: DataFrame, passes: int) -> DataFrame:
         .groupBy("productId")
         .agg(
             rows.alias("kept_count"),
-            (F.max("all_rows") - rows).alias("removed_count"),
+            F.zeroifnull(F.max("all_rows") - rows).alias("removed_count"),
             F.max("mean").alias("mean_amount"),
             F.min("amount").alias("min_amount"),
             F.max("amount").alias("max_amount"),
