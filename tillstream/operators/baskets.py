@@ -1,15 +1,10 @@
 """Products that the same customers buy.
 
-The common owners of all pairs are the matrix product AᵀA, where A has a row per customer and a
-column per product. It is computed in square tiles rather than by listing each customer's pairs: a
-task multiplies the baskets of many customers into one tile of counts, and emits only that tile.
-A basket of any size is spread over the tiles it touches, so nothing is capped or sampled.
+Products are numbered, and each basket becomes a sorted array whose pairs are counted as they are
+generated, so only partial counts are shuffled. A large basket is first dealt into blocks, and its
+pairs of blocks go to different tasks. Nothing is capped or sampled.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,39 +14,37 @@ from tillstream.operators.ordering import with_running_sums
 from tillstream.session import cut_lineage, shuffle_partitions
 
 MIN_COMMON_OWNERS = 2
-TILE_PRODUCTS = 512
+BLOCK_PRODUCTS = 512
 
 
-def bought_together(sales: DataFrame, tile_size: int = TILE_PRODUCTS) -> DataFrame:
+def bought_together(sales: DataFrame, block_size: int = BLOCK_PRODUCTS) -> DataFrame:
     """Every pair of products with at least two common owners, and its lift over chance."""
     owned = cut_lineage(
         sales.where(is_purchase("customerId", "productId"))
         .select("customerId", "productId")
         .distinct()
     )
-    all_customers, largest = (
-        owned.groupBy("customerId").count().agg(F.count("*"), F.max_by("customerId", "count"))
-    ).first()
+    sizes = owned.groupBy("customerId").count()
+    all_customers, largest = sizes.agg(F.count("*"), F.max_by("customerId", "count")).first()
     # Each reported pair has an owner besides the customer with the largest basket. That basket,
-    # which may hold every product, is therefore added to the others' pairs and never multiplied.
+    # which may hold every product, is therefore added to the others' pairs and never paired up.
     in_largest = F.col("customerId") == largest
     products = (
         owned.groupBy("productId")
         .agg(F.count("*").alias("owners"), F.count_if(in_largest).alias("in_largest"))
         .where(F.col("owners") >= MIN_COMMON_OWNERS)
     )
-    # Numbered by popularity, so that most baskets fall into the first few tiles.
-    products = with_running_sums(products, [F.desc("owners"), "productId"], number=F.lit(1))
+    products = with_running_sums(products, ["productId"], number=F.lit(1))
     numbered = join_on_keys(
         owned.where(~in_largest), products.select("productId", "number"), ["productId"], "inner"
     )
 
-    pairs = _common_owners(numbered, tile_size)
+    pairs = _common_owners(numbered, sizes, block_size)
     product = F.struct("productId", "owners", "in_largest")
     for side in ("left", "right"):
         named = products.select(F.col("number").alias(f"{side}_number"), product.alias(side))
         pairs = pairs.join(named, f"{side}_number")
-    first, second = F.least("left", "right"), F.greatest("left", "right")
+    first, second = F.col("left"), F.col("right")
     customers = F.col("owners") + F.col("left.in_largest") * F.col("right.in_largest")
     by_chance = F.col("left.owners").cast("double") * F.col("right.owners")
     return pairs.where(customers >= MIN_COMMON_OWNERS).select(
@@ -64,47 +57,31 @@ def bought_together(sales: DataFrame, tile_size: int = TILE_PRODUCTS) -> DataFra
     )
 
 
-def _common_owners(numbered: DataFrame, tile_size: int) -> DataFrame:
-    """The cells of AᵀA above the diagonal that are not 0."""
-    slot = F.col("number") % tile_size
-    pieces = numbered.groupBy("customerId", (F.col("number") - slot).alias("start")).agg(
-        F.collect_list(slot.cast("short")).alias("slots")
+def _common_owners(numbered: DataFrame, sizes: DataFrame, block_size: int) -> DataFrame:
+    """The `owners` of each pair of numbers that has any, the smaller number on the left."""
+    large = sizes.where(F.col("count") > block_size)
+    blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
+    pieces = (
+        join_on_keys(numbered, large, ["customerId"], "left")
+        .groupBy("customerId", F.pmod(F.hash("number"), blocks).alias("block"))
+        .agg(F.sort_array(F.collect_list(F.col("number").cast("int"))).alias("numbers"))
+    )
+    later = F.slice("numbers", F.col("place") + 2, F.size("numbers"))
+    within = pieces.select("numbers", F.posexplode("numbers").alias("place", "one")).select(
+        "one", F.explode(later).alias("other")
+    )
+    others = pieces.toDF("customerId", "other_block", "other_numbers")
+    across = (
+        pieces.where("block > 0")
+        .withColumn("other_block", F.expr("explode(sequence(0, block - 1))"))
+        .repartition(shuffle_partitions(numbered.sparkSession), "customerId", "other_block")
+        .join(others, ["customerId", "other_block"])
+        .select(F.explode("numbers").alias("one"), "other_numbers")
+        .select("one", F.explode("other_numbers"))
     )
-    left = pieces.toDF("customerId", "left_start", "left_slots")
-    right = pieces.toDF("customerId", "right_start", "right_slots")
-    tiles = left.join(right, "customerId").where(F.col("left_start") <= F.col("right_start"))
-
-    # The first tile has nearly every customer and is shared by all tasks; later ones need fewer.
-    tasks = shuffle_partitions(numbered.sparkSession)
-    rarity = (F.col("left_start") / tile_size + 1) * (F.col("right_start") / tile_size + 1)
-    shard = F.pmod(F.xxhash64("customerId"), F.ceil(tasks / rarity))
-
-    def ownership(baskets: pa.ListArray) -> np.ndarray:
-        matrix = np.zeros((len(baskets), tile_size), np.float32)
-        customers = np.repeat(np.arange(len(baskets)), baskets.value_lengths().to_numpy())
-        matrix[customers, baskets.flatten().to_numpy()] = 1
-        return matrix
-
-    def multiply(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((tile_size, tile_size))
-        for batch in batches:
-            counts += ownership(batch["left_slots"]).T @ ownership(batch["right_slots"])
-        left_start, right_start = key[0].as_py(), key[1].as_py()
-        rows, columns = np.nonzero(np.triu(counts, 1) if left_start == right_start else counts)
-        yield pa.record_batch(
-            {
-                "left_number": rows + left_start,
-                "right_number": columns + right_start,
-                "owners": counts[rows, columns].astype(np.int64),
-            }
-        )
-
     return (
-        tiles.select("left_start", "right_start", shard.alias("shard"), "left_slots", "right_slots")
-        .groupBy("left_start", "right_start", "shard")
-        .applyInArrow(multiply, "left_number long, right_number long, owners long")
+        within.union(across)
+        .selectExpr("least(one, other) AS left_number", "greatest(one, other) AS right_number")
         .groupBy("left_number", "right_number")
-        .agg(F.sum("owners").alias("owners"))
+        .agg(F.count("*").alias("owners"))
     )

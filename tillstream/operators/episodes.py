@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.rows import all_known, is_purchase
 from tillstream.functions.times import MINUTE, period_number
+from tillstream.operators.joins import join_on_keys
+from tillstream.operators.ordering import with_last_before, with_running_sums
 
 VISIT_GAP = 30 * MINUTE
 REPEAT_SPAN = MINUTE
@@ -67,33 +69,42 @@ def charge_cells(charged: DataFrame) -> DataFrame:
 def repeated_charges(cells: DataFrame) -> DataFrame:
     """The charges with like charges under other ids in the minute before, and how many ids.
 
-    No pairs are formed. An id enters the minute with a charge and leaves it a minute after its
-    last one, so the ids present are those that entered less those that left: two running counts.
+    No pairs are formed. Each charge keeps its id present for the part of the next minute that the
+    id's charge before it does not cover, so the ids present are a running sum of comings and
+    goings. That sum is 0 between cells, and so runs over all of them, through a crowded one too.
     """
-    at = F.col("at")
-    cell = Window.partitionBy(*CHARGE_CELL)
-    same_id = Window.partitionBy(*CHARGE_CELL, "transactionId").orderBy(at)
-    stays = {
-        "was_present": at - F.lag(at).over(same_id) <= REPEAT_SPAN,
-        "remains": F.lead(at).over(same_id) - at <= REPEAT_SPAN,
-    }
-    up_to_here = cell.orderBy(at, "transactionId")
-    too_long_ago = cell.orderBy(at).rangeBetween(Window.unboundedPreceding, -REPEAT_SPAN - 1)
-    entered = F.count_if(~F.col("was_present").eqNullSafe(True)).over(up_to_here)
-    left = F.count_if(~F.col("remains").eqNullSafe(True)).over(too_long_ago)
+    distinct = cells.distinct()
+    # Most charges are alone in their cell, and need none of the sorts below.
+    shared = distinct.groupBy(*CHARGE_CELL).count().where("count > 1")
+    crowded = join_on_keys(distinct, shared, CHARGE_CELL, "left_semi")
+
+    at, holder = F.unix_micros("transactionDate"), F.struct(*CHARGE_CELL, "transactionId")
+    goes = at + REPEAT_SPAN + 1
+    order = [*CHARGE_CELL, "transactionId", "transactionDate"]
+    stay = F.struct(holder.alias("holder"), goes.alias("goes"))
+    still_present = (F.col("before.holder") == holder) & (F.col("before.goes") > at)
+    prolongs = F.when(still_present, 1).otherwise(0)
+    events = F.array(
+        _event(at, 1 - prolongs, is_charge=True),
+        _event(F.col("before.goes"), prolongs),
+        _event(goes, F.lit(-1)),
+    )
+    timeline = (
+        with_last_before(crowded, order, "before", stay)
+        .select(*CHARGE, "slot", F.inline(events))
+        .where("is_charge OR change != 0")
+    )
+    order = [*CHARGE_CELL, "at", "is_charge", "transactionId", "change"]
     return (
-        cells.repartition(*CHARGE_CELL)
-        .distinct()
-        # Most charges are alone in their cell, and need none of the sorts below.
-        .withColumn("cell_size", F.count("*").over(cell))
-        .where(F.col("cell_size") > 1)
-        .withColumn("at", F.unix_micros("transactionDate"))
-        .withColumns(stays)
-        .withColumn("earlier_ids", entered - left - 1)
-        .where((F.col("earlier_ids") > 0) & (F.col("slot") == _own_slot()))
-        .select(*CHARGE, "earlier_ids")
+        with_running_sums(timeline, order, present=F.col("change"))
+        .where(F.col("is_charge") & (F.col("present") > 1) & (F.col("slot") == _own_slot()))
+        .select(*CHARGE, (F.col("present") - 1).alias("earlier_ids"))
     )
 
 
+def _event(at: Column, change: Column, is_charge: bool = False) -> Column:
+    return F.struct(at.alias("at"), change.alias("change"), F.lit(is_charge).alias("is_charge"))
+
+
 def _own_slot() -> Column:
     return period_number("transactionDate", CHARGE_SLOT)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.session import shuffle_partitions
+
 # Measured on the compressed files, which take several times as much once in memory.
 BROADCAST_LIMIT_BYTES = 32 << 20
 SALTS = 64
@@ -39,6 +41,9 @@ def join_dimension(
         return rows.join(F.broadcast(dimension), key, how)
     salted = rows.withColumn("_salt", salt(rows.columns, F.lit(SALTS)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    # Fixed now, because a stream may run with only as many partitions as its small state needs.
+    tasks = shuffle_partitions(rows.sparkSession)
+    salted, copies = (side.repartition(tasks, key, "_salt") for side in (salted, copies))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
@@ -54,10 +59,10 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of `keys` in all its columns.
+def rows_matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that agree with some row of `keys` in all its columns; with "left_anti", the rest.
 
     Keys that fit are broadcast, so a small batch finds its history without shuffling it.
     """
     hinted = F.broadcast(keys) if fits_broadcast(keys) else keys
-    return join_on_keys(rows, hinted, keys.columns, "left_semi")
+    return join_on_keys(rows, hinted, keys.columns, how)
