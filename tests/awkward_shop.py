@@ -8,7 +8,15 @@ import random
 from datetime import datetime, timedelta
 
 from tests.builders import product, record, write_table
-from tillstream.schemas import CATALOG, CHECKOUT, RECORD, SALE, SALE_FIELDS
+from tillstream.schemas import (
+    CATALOG,
+    CHECKOUT,
+    OUTPUT_COMMIT,
+    OUTPUT_START,
+    RECORD,
+    SALE,
+    SALE_FIELDS,
+)
 
 BRANDS = ["Alpha", "Alpha", "alpha", "Alpha ", "Béta", "Béta", "", "ｚ", "\U0001f4f1"]
 PRODUCTS = ["P-1", "P-1", "P-1", "P-2", "P-3", "P-4", "P-5", "P-6", "p-1", "unlisted", ""]
@@ -43,6 +51,19 @@ def write_awkward_shop(data_dir, seed=1, size=600):
     def some_time():
         return pick.choice(MOMENTS) + timedelta(seconds=pick.choice(STEPS))
 
+    def some_send_time():
+        return datetime(2025, 3, 23, 23) + timedelta(seconds=pick.choice(SEND_DELAYS))
+
+    def some_start(start_id):
+        topic = pick.choice(["sales_per_category", "sales_per_day", "sales_per_payment"])
+        return start_id, topic, some_send_time(), pick.choice("abc")
+
+    def some_commit(records):
+        first, length = pick.randrange(2, len(records) - 80), pick.choice([-2, 0, 7, 78])
+        start, end = records[first]["msg_offset"], records[first + length]["msg_offset"]
+        output = pick.choice(["archive", "archive", "sales_per_day", "Archive", None])
+        return output, pick.choice([0, 0, 1, 7]), start, end, maybe(some_send_time())
+
     def some_sale():
         price, quantity = pick.choice([10.0, 10.0, 12.5, 0.0]), pick.choice([1, 1, 1, 2, -1, 0, 11])
         ids = ["", f"t{pick.randrange(size)}", f"t{pick.randrange(30)}"]
@@ -82,7 +103,7 @@ def write_awkward_shop(data_dir, seed=1, size=600):
         offset = 1 << 32
         for topic, value in topics_and_values:
             offset += pick.choice([1, 1, 1, 2, 70_000])
-            sent = datetime(2025, 3, 23, 23) + timedelta(seconds=pick.choice(SEND_DELAYS))
+            sent = some_send_time()
             value = pick.choice(CORRUPT) if pick.random() < 0.04 else value
             made = record(value, offset, sent, pick.choice([0, 0, 0, 0, 1, 2]), topic)
             yield made | {"msg_key": maybe(made["msg_key"])}
@@ -106,14 +127,17 @@ def write_awkward_shop(data_dir, seed=1, size=600):
     checkouts = [s | {"transactionDate": time_text(s["transactionDate"])} for s in archive[:size]]
     catalog = [product(f"P-{n}", "Alpha", 10.0, f"{n % 2 * 64}GB") for n in range(1, 6)]
     catalog += [product("P-6", "Béta", 12.5), product("P-7", "Béta", 99.0)]
-    sales = as_records(("financial_transactions", as_message(sale)) for sale in streamed)
+    sales = list(as_records(("financial_transactions", as_message(sale)) for sale in streamed))
     totals = as_records(some_total() for _ in range(size // 2))
 
     write_table(data_dir, "phone_catalog", catalog, CATALOG)
     write_table(data_dir, "checkouts", with_copies(checkouts), CHECKOUT, FILES)
     write_table(data_dir, "txn_archive", archive, SALE, FILES)
-    write_table(data_dir, "txn_messages", list(sales), RECORD, FILES)
+    write_table(data_dir, "txn_messages", sales, RECORD, FILES)
     write_table(data_dir, "totals_messages", list(totals), RECORD, FILES)
+    write_table(data_dir, "totals_starts", [some_start(n) for n in range(16)], OUTPUT_START)
+    commits = with_copies([some_commit(sales) for _ in range(120)])
+    write_table(data_dir, "output_commits", commits, OUTPUT_COMMIT, FILES)
 
 
 def write_empty_shop(data_dir):
@@ -123,5 +147,7 @@ def write_empty_shop(data_dir):
         ("txn_archive", SALE),
         ("txn_messages", RECORD),
         ("totals_messages", RECORD),
+        ("totals_starts", OUTPUT_START),
+        ("output_commits", OUTPUT_COMMIT),
     ):
         write_table(data_dir, name, [], schema)

@@ -8,7 +8,15 @@ import pyarrow as pa
 
 from tillstream.plans.sql import statement
 
-TABLES = ("phone_catalog", "checkouts", "txn_messages", "txn_archive", "totals_messages")
+TABLES = (
+    "phone_catalog",
+    "checkouts",
+    "txn_messages",
+    "txn_archive",
+    "totals_messages",
+    "totals_starts",
+    "output_commits",
+)
 
 
 def run_sql(data_dir, sql):

@@ -3,12 +3,14 @@
 from datetime import date
 from pathlib import Path
 
-from tests.builders import frame, noon_plus, product, record, sale
+from tests.builders import NOON, frame, noon_plus, product, record, sale
 from tests.comparison import assert_rows
 from tillstream.batch import producer
+from tillstream.batch.repair import DeliveryAudit, catch_up_archive
 from tillstream.batch.warehouse import CurrentSales, DailyExport, DailyTotals
 from tillstream.operators.archive import without_replays
-from tillstream.schemas import CATALOG, CHECKOUT, RECORD
+from tillstream.schemas import CATALOG, CHECKOUT, OUTPUT_COMMIT, RECORD
+from tillstream.sources.database import embedded_table
 
 TODAY, TOMORROW = date(2025, 4, 23), date(2025, 4, 24)
 
@@ -37,7 +39,15 @@ def test_merging_the_same_messages_again_leaves_the_sales_as_they_are(spark, wor
     corrected = sale(customerId=None, totalPrice=5.0)
     for delivery in ("monday", "monday-again"):
         current.merge(frame(spark, [record(corrected)], RECORD), delivery)
-        assert_rows(current.table.read(), [(*corrected.values(), "replaced")])
+        assert_rows(current.read(), [(*corrected.values(), "replaced")])
+
+
+def test_an_older_delivery_does_not_undo_a_correction(spark, workspace):
+    current, corrected = CurrentSales(workspace), sale(totalPrice=70.0)
+    monday, tuesday = record(sale()), record(corrected, 1, noon_plus(days=1))
+    for delivery, message in enumerate([monday, tuesday, monday]):
+        current.merge(frame(spark, [message], RECORD), str(delivery))
+    assert_rows(current.read(), [(*corrected.values(), "replaced")])
 
 
 def test_a_restatement_writes_only_touched_days_and_adds_once(spark, workspace):
@@ -63,6 +73,33 @@ def test_exporting_a_day_again_replaces_that_day_alone(spark, tmp_path):
     export = DailyExport(spark, str(tmp_path))
     export.write(frame(spark, [sale(), sale(), *others]))
     export.write(frame(spark, [sale(totalPrice=1.0)]))
-    exported = export.table.read().select("transaction_date", "totalPrice")
+    exported = spark.read.parquet(str(tmp_path)).select("transaction_date", "totalPrice")
     assert_rows(exported, [(TODAY, 1.0), (TOMORROW, 100.0), (None, 100.0)])
-    assert [Path(path).name for path in export.table.superseded()] == [f"transaction_date={TODAY}"]
+    assert len(list(tmp_path.glob("transaction_date=*"))) == 3
+    plan = exported.where(exported.transaction_date == TODAY)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(transaction_date" in plan
+    assert [path.name for path in tmp_path.glob("_replaced/*/*")] == [f"transaction_date={TODAY}"]
+
+
+def test_a_repair_appends_only_what_is_still_missing(spark):
+    table = embedded_table(spark)
+    table.append(frame(spark, [sale(), sale(), sale(customerId=None)]))
+    sent = [sale(), sale(customerId=None), sale(productBrand="Alpha "), sale(totalPrice=7)]
+    sent += [None, b""]
+    records = frame(spark, [record(value, offset) for offset, value in enumerate(sent)], RECORD)
+    halfway = catch_up_archive(table, records.where("msg_offset < 3"))
+    assert_rows(halfway, [("Alpha", 3, 3, 300.0), ("Alpha ", 0, 1, 100.0)])
+    whole = catch_up_archive(table, records)
+    assert_rows(whole, [("Alpha", 3, 4, 307.0), ("Alpha ", 1, 1, 100.0), (None, 0, 1, None)])
+    assert catch_up_archive(table, records).where("count_after > count_before").isEmpty()
+
+
+def test_skipped_and_repeated_records_are_stored_with_their_bytes(spark, workspace):
+    records = frame(spark, [record(f"record {offset}", offset) for offset in range(5)], RECORD)
+    ranges = [(0, 2, NOON), (0, 2, NOON), (1, 2, NOON), (2, 3, None), (3, 4, NOON)]
+    commits = frame(spark, [("archive", 0, *logged) for logged in ranges], OUTPUT_COMMIT)
+    audit = DeliveryAudit(workspace)
+    counts = audit.run(records, commits, ["archive"]).select("delivery", "records")
+    assert_rows(counts, [("once", 2), ("repeated", 1), ("skipped", 1), ("pending", 1)])
+    faults = audit.faults.read().select("delivery", "msg_offset", "msg_value")
+    assert_rows(faults, [("repeated", 1, b"record 1"), ("skipped", 2, b"record 2")])

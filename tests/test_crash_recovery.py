@@ -1,5 +1,6 @@
 """Jobs that write several tables per batch end right wherever they are interrupted."""
 
+import string
 from datetime import UTC, datetime
 
 import pytest
@@ -37,11 +38,15 @@ def test_a_crash_after_each_write(spark, workspace, awkward_shop, monkeypatch, j
     replay.release(0)
     job.catch_up(replay.topic)
 
-    add_marker = Folder.add_marker
+    add_marker, survived = Folder.add_marker, set()
 
     def add_marker_and_crash(folder, name):
         add_marker(folder, name)
-        raise OSError("power cut")
+        # A topic reserves new offsets at every attempt, so that step crashes only the first time.
+        step = (folder.path.rstrip(string.digits), name)
+        if step not in survived:
+            survived.add(step)
+            raise OSError("power cut")
 
     replay.release(1)
     crashes = 0
@@ -49,7 +54,7 @@ def test_a_crash_after_each_write(spark, workspace, awkward_shop, monkeypatch, j
         patch.setattr(Folder, "add_marker", add_marker_and_crash)
         while not finishes(job, replay.topic):
             crashes += 1
-            assert crashes < 5
+            assert crashes == len(survived) <= 6
     assert crashes > 0
     if isinstance(job, ClosedHours):
         job.close_all()

@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, frame, noon_plus, sale
 from tests.comparison import assert_rows
+from tillstream.plans.archive import archive_count_by_brand
 from tillstream.session import scoped_settings
 from tillstream.sources import database
 from tillstream.sources.database import (
@@ -36,7 +38,7 @@ def test_an_embedded_database_needs_a_local_disk(spark, tmp_path, monkeypatch):
 
 def test_ranges_follow_the_rows_and_not_the_wrong_clocks():
     days = [("2020-01-01", 1), ("2025-03-01", 50), ("2025-03-02", 50), ("2031-01-01", 1)]
-    assert time_range_predicates(days, 2) == [
+    assert time_range_predicates([(f"{{ts '{day} 00:00:00'}}", n) for day, n in days], 2) == [
         """"transactionDate" < {ts '2025-03-02 00:00:00'} OR "transactionDate" IS NULL""",
         """"transactionDate" >= {ts '2025-03-02 00:00:00'}""",
     ]
@@ -51,3 +53,40 @@ def test_the_database_comes_from_the_settings_and_keeps_its_password_out_of_logs
         table = configured_table(spark, "sales")
     assert {"url": table.url, **table.properties} == login
     assert "not-real" not in repr(table)
+
+
+def test_the_callers_table_and_options_are_used_and_counting_writes_nothing(spark):
+    table = embedded_table(spark)
+    table.append(frame(spark, [sale()]))
+    options = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", "queryTimeout": "60"}
+    settings = {"url": table.url, "table": table.table, "connections": "3", **options}
+    with scoped_settings(spark, {SETTING_PREFIX + name: text for name, text in settings.items()}):
+        configured = configured_table(spark)
+        assert (configured.properties, configured.connections) == (options, 3)
+        assert_rows(archive_count_by_brand(spark, "no tables here"), [("Alpha", 1)])
+
+
+@pytest.mark.parametrize("made_by_caller", [False, True])
+def test_a_busy_day_is_read_by_several_tasks(spark, made_by_caller):
+    times = [noon_plus(seconds=step / 2) for step in range(80)] + [noon_plus(days=-30_000), None]
+    sales = frame(spark, [sale(transactionDate=time) for time in times])
+    table = embedded_table(spark)
+    if made_by_caller:
+        sales.limit(0).write.jdbc(table.url, table.table)
+    table.append(sales)
+    assert_rows(table.read().select("transactionDate"), [(time,) for time in times])
+    tasks = table.read().groupBy(F.spark_partition_id()).count().collect()
+    assert max(rows for _, rows in tasks) < 25
+
+
+def test_instants_survive_the_repeated_hour_of_the_machines_zone(spark):
+    times = [at("2024-10-27 00:30"), at("2024-10-27 01:30")]
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    try:
+        table = embedded_table(spark)
+        table.append(frame(spark, [sale(transactionDate=time) for time in times]))
+        assert_rows(table.read().select("transactionDate"), [(time,) for time in times])
+    finally:
+        zones.setDefault(usual)

@@ -1,5 +1,5 @@
 import json
-from datetime import UTC
+from datetime import UTC, datetime
 
 from tests.builders import NOON, noon_plus, sale
 from tests.comparison import assert_rows, run_sql
@@ -38,10 +38,24 @@ def test_a_skipped_backlog_is_not_a_lag(workspace, feed):
     assert_rows(monitor.check(running).select("status"), [("current",)])
 
 
+def test_a_record_from_the_future_hides_no_backlog(workspace, feed):
+    job = Archiver(workspace)
+    monitor = FreshnessMonitor(job, feed.topic, [job.name])
+    feed.send(sale(), sent=noon_plus(hours=7))
+    feed.send(sale(), partition=1)
+    running = job.catch_up(feed.topic, tap=report_intake)
+    assert_rows(monitor.check(running).select("status"), [("current",)])
+    for partition in range(3):
+        feed.send(*[sale()] * 100, partition=partition)
+    assert_rows(monitor.check(running).select("records_behind", "status"), [(300, "stalled")])
+
+
 def test_the_drill_finds_the_output_that_was_left_down(spark, sample_shop):
-    checks = stream_freshness_monitor(spark, sample_shop).toArrow().to_pylist()
-    (stalled,) = [check for check in checks if check["status"] != "current"]
+    stop = datetime(2025, 3, 30, tzinfo=UTC)
+    checks = stream_freshness_monitor(spark, sample_shop, ["sales_per_day"], stop).collect()
+    (stalled,) = [check for check in checks if check.status != "current"]
     assert len(checks) == 10
-    assert (stalled["output_name"], stalled["status"]) == ("sales_per_hour", "stalled")
-    waiting = f"FROM txn_messages WHERE msg_time > '{stalled['consumed_through']}'"
-    assert stalled["records_behind"] == run_sql(sample_shop, waiting).num_rows
+    assert (stalled.output_name, stalled.status) == ("sales_per_day", "stalled")
+    waiting = f"""FROM txn_messages QUALIFY msg_offset >
+        max(if(msg_time < '{stop}', msg_offset, -1)) OVER (PARTITION BY msg_partition)"""
+    assert stalled.records_behind == run_sql(sample_shop, waiting).num_rows

@@ -1,20 +1,25 @@
 """The operators that split hot keys: same results as the plain way, with the work spread out."""
 
 import itertools
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import frame, product, sale
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
-from tillstream.operators import customers
+from tillstream.operators import customers, joins
 from tillstream.operators.baskets import bought_together
+from tillstream.operators.episodes import charge_cells, charges, repeated_charges
 from tillstream.operators.joins import join_dimension, join_on_keys
 from tillstream.operators.ordering import with_last_before, with_running_sums
 from tillstream.operators.topic_audits import partition_health
 from tillstream.plans.registry import all_queries
+from tillstream.schemas import CATALOG
 from tillstream.session import scoped_settings
+from tillstream.sources import buckets
 from tillstream.sources.shop import read_archive, read_catalog, recorded_sales
+from tillstream.streaming.running_totals import CatalogRevenue
 
 
 @pytest.fixture
@@ -62,9 +67,45 @@ def test_refunds_too_many_to_broadcast(spark, awkward_shop, many_ranges, monkeyp
     assert_matches_sql(matches, awkward_shop, "refund_matching")
 
 
-def test_baskets_spread_over_many_tiles(spark, awkward_shop):
-    pairs = bought_together(read_archive(spark, awkward_shop), tile_size=3)
+def test_large_baskets_are_dealt_into_blocks_without_python(spark, awkward_shop):
+    pairs = bought_together(read_archive(spark, awkward_shop), block_size=3)
     assert_matches_sql(pairs, awkward_shop, "products_bought_together")
+    assert not re.search("Python|Pandas|Arrow", final_plan(pairs))
+
+
+def test_a_crowded_cell_of_charges_is_spread_over_the_tasks(spark, many_ranges):
+    stuck_clock = frame(spark, [sale(transactionId=f"{n:04}") for n in range(2000)])
+    alerts = repeated_charges(charge_cells(charges(stuck_clock)))
+    expected = [(f"{n:04}", n) for n in range(1, 2000)]
+    assert_rows(alerts.select("transactionId", "earlier_ids"), expected)
+    assert max(rows for _, rows in alerts.groupBy(F.spark_partition_id()).count().collect()) < 700
+
+
+def test_a_salted_join_stays_wide_under_a_small_state(spark, workspace, feed, monkeypatch):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
+    job = CatalogRevenue(workspace, frame(spark, [product("P-1")], CATALOG))
+    feed.send(sale())
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = job.catch_up(feed.topic).queries[job.name]._jsq.explainInternal(False)
+    assert set(re.findall(r"hashpartitioning\(productId\S+ _salt\S+ (\d+)", plan)) == {"8"}
+
+
+def test_the_base_of_a_bucketed_table_is_never_shuffled(spark, workspace, monkeypatch):
+    monkeypatch.setattr(buckets, "fits_broadcast", lambda _: False)
+    table = workspace.bucketed_table("ids", "id long, version int", "id")
+    table.upsert(spark.range(1000).withColumn("version", F.lit(1)), "base")
+    table.upsert(spark.range(990, 1005).withColumn("version", F.lit(2)), "changes")
+    with scoped_settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "5"}
+    ):
+        rows = table.read(matching=spark.range(980, 2000))
+        lines = final_plan(rows).splitlines()
+    scans = [number for number, line in enumerate(lines) if "Bucketed: true" in line]
+    assert scans
+    for scan in scans:
+        above = itertools.takewhile(lambda line: "Union" not in line, lines[scan::-1])
+        assert not any("Exchange" in line for line in above)
+    assert_rows(rows.groupBy("version").count(), [(1, 10), (2, 15)])
 
 
 def test_partition_health_does_not_depend_on_the_block_size(spark, awkward_shop):

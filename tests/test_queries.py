@@ -16,6 +16,9 @@ WITH_EMPTY_CASE = [
     "dashboard_refresh",
     "hour_of_week_profile",
     "archive_export_by_day",
+    "archive_upsert",
+    "stream_closed_hours",
+    "output_delivery_audit",
 ]
 CASES = [(shop, name) for shop in ("awkward_shop", "sample_shop") for name in stated_queries()]
 CASES += [("empty_shop", name) for name in WITH_EMPTY_CASE]

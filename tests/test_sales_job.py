@@ -3,6 +3,7 @@
 import json
 import shutil
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -102,6 +103,16 @@ def test_a_file_left_in_the_stage_by_a_lost_task_is_not_counted(workspace, feed)
     assert job.archiver.read().count() == 1
 
 
+def test_staged_files_expire_after_their_retention(workspace, feed):
+    job = StagedSalesJob(workspace)
+    job.parts = [job.archiver]
+    feed.send(sale())
+    job.catch_up(feed.topic)
+    assert job.expired().count() == 0
+    job.retention = timedelta(0)
+    assert job.expired().count() == 1
+
+
 def test_one_failing_output_stops_the_whole_job(spark, workspace, feed):
     def refuse(batch, tag):
         raise ConnectionError("the broker is down")

@@ -1,6 +1,7 @@
 """Jobs whose later batches revise earlier results. Each batch here is also a restart."""
 
 from datetime import date
+from itertools import pairwise
 
 import pytest
 
@@ -30,6 +31,21 @@ def test_a_correction_moves_a_sale_and_an_older_message_does_not(workspace, feed
     assert_rows(process(job, feed, overtaken, sent=noon_plus(days=1)), [(TODAY, "Beta", 1, 70.0)])
 
 
+@pytest.mark.parametrize("cuts", [[5], [2, 5], [1, 3, 4, 5]])
+def test_a_corrected_huge_amount_leaves_no_trace_however_the_stream_is_cut(workspace, feed, cuts):
+    amounts = [("typo", 1e21), ("other", 4500.25), ("typo", 1e300), ("typo", 1), ("typo", 9000)]
+    sales = [sale(transactionId=name, totalPrice=amount) for name, amount in amounts]
+    job = DeduplicatedTotals(workspace)
+    for start, end in pairwise([0, *cuts]):
+        totals = process(job, feed, *sales[start:end])
+    assert_rows(totals, [(TODAY, "Alpha", 2, 13_500.25)])
+
+
+def test_deduplication_reads_no_wall_clock(workspace, feed):
+    (output,) = DeduplicatedTotals(workspace).outputs(feed.topic.read())
+    assert "current_" not in output.rows._jdf.queryExecution().analyzed().toString()
+
+
 def test_a_batch_passes_through_the_state_store_once(workspace, feed):
     job = DeduplicatedTotals(workspace)
     process(job, feed, sale())
@@ -74,7 +90,7 @@ def test_a_refund_brings_another_product_back_onto_the_board(workspace, feed):
 
 
 def test_an_hour_is_published_once_when_the_send_time_passes_its_allowance(workspace, feed):
-    job = ClosedHours(workspace)
+    job = ClosedHours(workspace, idle=0)
     next_year = noon_plus(days=365)
     process(job, feed, sale(), sale(transactionDate=next_year), sent=noon_plus(minutes=61))
     assert_rows(job.closed.read(), [])
@@ -91,6 +107,27 @@ def test_an_hour_is_published_once_when_the_send_time_passes_its_allowance(works
         job.catch_up(feed.topic)
 
 
+@pytest.mark.parametrize("cuts", [[4], [1, 2, 3, 4]])
+def test_a_partition_that_is_seconds_behind_loses_no_sale(workspace, feed, cuts):
+    sends = [(0, 10), (1, -5), (0, 20), (1, 15)]
+    job = ClosedHours(workspace)
+    for start, end in pairwise([0, *cuts]):
+        for partition, seconds in sends[start:end]:
+            feed.send(sale(), partition=partition, sent=noon_plus(minutes=61, seconds=seconds))
+        job.catch_up(feed.topic)
+    job.close_all()
+    assert_rows(job.read(), [(NOON, 1, 100.0, 3, 300.0)])
+
+
+def test_a_lagging_partition_holds_hours_open_and_an_idle_one_does_not(workspace, feed):
+    job = ClosedHours(workspace)
+    feed.send(sale(), partition=1)
+    process(job, feed, None, sent=noon_plus(hours=3))
+    assert_rows(job.closed.read(), [])
+    process(job, feed, None, sent=noon_plus(hours=3))
+    assert_rows(job.closed.read(), [(NOON, 1, 100.0)])
+
+
 def test_a_rejected_record_keeps_its_bytes(workspace, feed):
     # These bytes are made up for the test.
     garbled = b"\xc3\x01 not a sale"

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparison import assert_rows
-from tillstream.sources.tables import DELETED
+from tillstream.folders import Folder
+from tillstream.sources.tables import DELETED, LogTable
 
 PAIR = "k string, v long"
 
@@ -73,3 +74,16 @@ def test_a_folded_log_keeps_every_row_and_every_tag(spark, workspace):
         log.append(frame(spark, [("same", number % 2)], PAIR), f"batch.{number}")
     assert_rows(log.read(), [("same", 0)] * 4 + [("same", 1)] * 3)
     assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) <= 3
+
+
+def test_an_append_after_many_commits_looks_at_few_of_them(spark, tmp_path, monkeypatch):
+    # A made-up history in which each write replaced all before it.
+    for number in range(5000):
+        (tmp_path / f"done/{number}").mkdir(parents=True)
+        (tmp_path / f"done/{number}/{number}-0-attempt-batch.{number}").touch()
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda at: listed.extend(names(at)) or names(at))
+    stored = LogTable(spark, str(tmp_path), PAIR).append(frame(spark, [("a", 1)], PAIR), "next")
+    assert_rows(stored, [("a", 1)])
+    assert (tmp_path / "done/5000").exists()
+    assert len(listed) < 40

@@ -74,3 +74,10 @@ def test_kafka_rows_take_the_shape_of_records(spark):
     rows = frame(spark, [(b"k", b"v", "sales", 2, 7, NOON, 0)], kafka_schema)
     columns = ["msg_key", "msg_value", "topic", "msg_partition", "msg_offset", "msg_time"]
     assert_rows(kafka_records(rows).select(columns), [(b"k", b"v", "sales", 2, 7, NOON)])
+
+
+def test_kafka_seeks_in_all_partitions_or_in_none(spark):
+    counted = kafka_broker(spark, "kafka.example:9092", partitions=2)("sales")
+    assert counted.read_options({1: 7})["startingOffsets"] == '{"sales": {"0": -2, "1": 7}}'
+    uncounted = kafka_broker(spark, "kafka.example:9092")("sales")
+    assert uncounted.read_options({1: 7})["startingOffsets"] == "earliest"

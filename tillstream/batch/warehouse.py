@@ -6,43 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.folders import Folder
 from tillstream.functions.amounts import share_within
 from tillstream.operators.archive import daily_brand_totals, latest_per_id, one_row_per_id, restated
 from tillstream.operators.joins import join_on_keys, salt
 from tillstream.operators.messages import decode_sales
 from tillstream.operators.totals import BY_DAY
-from tillstream.schemas import SALE, SEND_ORDER
-from tillstream.session import cached, cut_lineage
-from tillstream.sources.tables import DividedTable
+from tillstream.schemas import RECORD, SALE, SEND_ORDER
+from tillstream.session import cached, cut_lineage, scoped_settings
 from tillstream.sources.workspace import Workspace
 
 SHARDS_PER_CORE = 8
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class CurrentSales:
-    """One current row per transaction id. A merge writes only the ids that it brings."""
+    """One current row per transaction id.
+
+    A merge writes only the ids that it brings. The loaded archive is bucketed by id, so neither
+    merging nor reading shuffles it.
+    """
 
     def __init__(self, workspace: Workspace):
-        schema = StructType([*SALE]).add("merge_action", "string")
-        self.table = workspace.keyed_table("current_sales", schema, ["transactionId"])
+        sent = StructType([RECORD[name] for name in SEND_ORDER])
+        schema = StructType([*SALE]).add("merge_action", "string").add("sent", sent)
+        self.table = workspace.bucketed_table("current_sales", schema, "transactionId")
 
     def load(self, archive: DataFrame) -> None:
         """Fill the table from the archive, unless that has been done."""
-        rows = one_row_per_id(archive).withColumn("merge_action", F.lit("kept"))
-        self.table.upsert(rows, "archive")
+        origin = {"merge_action": F.lit("kept"), "sent": F.lit(None)}
+        self.table.upsert(one_row_per_id(archive).withColumns(origin), "archive")
 
     def merge(self, records: DataFrame, delivery: str) -> None:
-        """Let each id's latest message replace its row.
+        """Let each id's latest message replace its row, unless that came from a later message.
 
-        A delivery of the same name is merged only once. A later delivery wins over an earlier one,
-        so merge them in the order in which they were sent.
+        Deliveries may therefore be merged in any order. One of the same name is merged only once.
         """
         with cached(latest_per_id(decode_sales(records, keep=SEND_ORDER)), measure=True) as newest:
-            stored = self.table.read(matching=newest.select("transactionId"))
-            replaced = stored.select("transactionId", F.lit("replaced").alias("merge_action"))
-            merged = newest.join(replaced, "transactionId", "left")
+            stored = self.table.read(matching=newest.select("transactionId")).selectExpr(
+                "transactionId", "sent AS stored_sent", "'replaced' AS merge_action"
+            )
+            merged = newest.join(stored, "transactionId", "left").where(
+                "stored_sent IS NULL OR sent >= stored_sent"
+            )
             self.table.upsert(merged.fillna({"merge_action": "inserted"}), f"delivery.{delivery}")
 
+    def read(self) -> DataFrame:
+        return self.table.read().drop("sent")
+
 
 class DailyTotals:
     """Revenue per day and brand. A merge rewrites the days that it touches and no others.
@@ -72,15 +83,37 @@ class DailyTotals:
 
 
 class DailyExport:
-    """Sales in one subfolder per UTC date, for reports that read single days."""
+    """A plain Parquet folder of sales, partitioned by UTC date, for reports that read single days.
+
+    Nothing in it is ever deleted: a day's earlier export is kept under `_replaced`, which Parquet
+    readers pass over.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def read(self) -> DataFrame:
         schema = StructType([*SALE]).add(BY_DAY.key, BY_DAY.key_type)
-        self.table = DividedTable(spark, folder, schema, BY_DAY.key)
+        # By default Spark lists each subfolder in a task of its own, which is slow to schedule.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with scoped_settings(self.spark, {_LISTING_TASKS: cores}):
+            return self.spark.read.schema(schema).parquet(self.folder)
 
     def write(self, sales: DataFrame) -> None:
-        """Replace the days that the sales fall on, all at once, and keep the other days."""
-        dated = sales.select("*", BY_DAY.key_of_sale())
+        """Replace the days that the sales fall on, once all are written, and keep the others."""
+        export = uuid.uuid4().hex
+        incoming, replaced = (f"{self.folder}/{side}/{export}" for side in ("_new", "_replaced"))
+        self._in_shards(sales).write.partitionBy(BY_DAY.key).parquet(incoming)
+        held = set(Folder(self.spark, self.folder).names())
+        for day in Folder(self.spark, incoming).names():
+            if day in held:
+                Folder(self.spark, replaced).create()
+                Folder(self.spark, f"{self.folder}/{day}").move_to(f"{replaced}/{day}")
+            Folder(self.spark, f"{incoming}/{day}").move_to(f"{self.folder}/{day}")
+
+    def _in_shards(self, sales: DataFrame) -> DataFrame:
+        dated = sales.select(*SALE.fieldNames(), BY_DAY.key_of_sale())
         # A quiet day becomes one file, and a busy one gets shards by its part of the rows.
         # The window and the broadcast are over one row per calendar day.
         all_shards = SHARDS_PER_CORE * sales.sparkSession.sparkContext.defaultParallelism
@@ -90,5 +123,4 @@ class DailyExport:
             "shard", salt(["transactionId"], F.col("shards"))
         )
         # Rebalancing further splits a shard that is too large, such as one of identical rows.
-        balanced = sharded.hint("rebalance", BY_DAY.key, "shard")
-        self.table.replace_divisions(balanced, uuid.uuid4().hex)
+        return sharded.hint("rebalance", BY_DAY.key, "shard").select(dated.columns)

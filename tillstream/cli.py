@@ -5,14 +5,16 @@ import inspect
 import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.batch import dashboard, producer
+from tillstream.batch import dashboard, producer, repair
+from tillstream.operators.totals import brand_counts
 from tillstream.plans.registry import all_queries
 from tillstream.schemas import SALES_TOPIC
 from tillstream.session import build_session
-from tillstream.sources.database import configured_table
+from tillstream.sources.database import SETTING_PREFIX, DatabaseTable, configured_table
 from tillstream.sources.shop import read_archive, read_catalog, read_checkouts
 from tillstream.sources.topics import Source, kafka_broker
 from tillstream.sources.workspace import Workspace
@@ -21,7 +23,7 @@ from tillstream.streaming.boards import DashboardSnapshot, Leaderboard
 from tillstream.streaming.closed_hours import ClosedHours
 from tillstream.streaming.deduplication import DeduplicatedTotals, TotalsFromArchive
 from tillstream.streaming.episodes import CustomerVisits, DoubleCharges
-from tillstream.streaming.freshness import FreshnessMonitor, report_intake
+from tillstream.streaming.freshness import PARTITIONS, FreshnessMonitor, report_intake
 from tillstream.streaming.job import StreamJob
 from tillstream.streaming.running_totals import CatalogRevenue, DistinctCustomers, SlidingRevenue
 from tillstream.streaming.sales_job import SalesJob, StagedSalesJob
@@ -74,11 +76,14 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("--workspace", required=True, help="folder for tables and checkpoints")
     place.add_argument("--kafka", metavar="SERVERS", help="default: topics are workspace folders")
     place.add_argument("--kafka-option", action="append", default=[], metavar="NAME=VALUE")
+    place.add_argument("--partitions", type=int, help="of the topic, for --monitor")
 
-    job = argparse.ArgumentParser(add_help=False)
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--archive-table", help="default: the configured one, or transactions")
+
+    job = argparse.ArgumentParser(add_help=False, parents=[database])
     job.add_argument("job", choices=STREAM_JOBS)
     job.add_argument("--data", help="folder of the shop's tables, for jobs that read one")
-    job.add_argument("--archive-table", default="transactions", help="in the configured database")
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="write all rows to this new folder instead of printing")
@@ -101,6 +106,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--monitor", type=float, metavar="SECONDS", help="check for stalls")
 
     command("show", _show, job, place, result)
+    command("count-archive", _count_archive, database, result)
+    command("repair-archive", _repair_archive, database, place, result)
 
     panels = command("dashboard", _dashboard, place, result)
     panels.add_argument("--pick", choices=("greatest", "latest"), default="greatest")
@@ -139,7 +146,8 @@ def _stream(arguments: argparse.Namespace) -> None:
         job.start(source, arguments.start, live=not arguments.once).wait()
         return
     since = datetime.now(UTC) if arguments.start == "latest" else None
-    running = job.start(source, arguments.start, live=not arguments.once, tap=report_intake)
+    tap = partial(report_intake, partitions=arguments.partitions or PARTITIONS)
+    running = job.start(source, arguments.start, live=not arguments.once, tap=tap)
     monitor = FreshnessMonitor(job, source, list(running.queries), since=since)
     while not running.wait(arguments.monitor):
         monitor.check(running).show(truncate=False)
@@ -151,6 +159,17 @@ def _show(arguments: argparse.Namespace) -> None:
     _deliver(_stream_job(arguments).read(), arguments)
 
 
+def _count_archive(arguments: argparse.Namespace) -> None:
+    """Count the database archive's rows per brand, writing nothing to it."""
+    _deliver(brand_counts(_existing_archive(arguments).read()), arguments)
+
+
+def _repair_archive(arguments: argparse.Namespace) -> None:
+    """Append the sales of the topic that the database archive lacks."""
+    records = _workspace(arguments).topic(SALES_TOPIC).read()
+    _deliver(repair.catch_up_archive(_existing_archive(arguments), records), arguments)
+
+
 def _dashboard(arguments: argparse.Namespace) -> None:
     """Build the dashboard's panels from the totals topics."""
     if arguments.every and arguments.output:
@@ -166,8 +185,21 @@ def _dashboard(arguments: argparse.Namespace) -> None:
 def _workspace(arguments: argparse.Namespace) -> Workspace:
     spark = build_session()
     options = dict(option.split("=", 1) for option in arguments.kafka_option)
-    broker = kafka_broker(spark, arguments.kafka, options) if arguments.kafka else None
-    return Workspace(spark, arguments.workspace, broker)
+    broker = kafka_broker(spark, arguments.kafka, options, arguments.partitions)
+    return Workspace(spark, arguments.workspace, broker if arguments.kafka else None)
+
+
+def _archive(arguments: argparse.Namespace) -> DatabaseTable | None:
+    spark = build_session()
+    usual = spark.conf.get(f"{SETTING_PREFIX}table", "transactions")
+    return configured_table(spark, arguments.archive_table or usual)
+
+
+def _existing_archive(arguments: argparse.Namespace) -> DatabaseTable:
+    table = _archive(arguments)
+    if not table:
+        raise SystemExit(f"Set {SETTING_PREFIX}url to the archive's database.")
+    return table
 
 
 def _stream_job(arguments: argparse.Namespace) -> StreamJob:
@@ -178,7 +210,7 @@ def _stream_job(arguments: argparse.Namespace) -> StreamJob:
     if job_class in SIDE_TABLES:
         return job_class(workspace, SIDE_TABLES[job_class](workspace.spark, arguments.data))
     if job_class in (SalesJob, StagedSalesJob, RecordArchiver):
-        return job_class(workspace, configured_table(workspace.spark, arguments.archive_table))
+        return job_class(workspace, _archive(arguments))
     return job_class(workspace)
 
 

@@ -28,9 +28,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_mounted(self) -> bool:
-        """Whether the operating system serves this folder, as opposed to HDFS or the like."""
-        return self._files.getUri().getScheme() == "file"
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._path).toString()
 
     def usage(self) -> Usage:
         """What lies below this path, at any depth."""
@@ -79,6 +79,37 @@ class Folder:
         return getattr(self._jvm, name)
 
 
+class Ledger:
+    """Names recorded one after another, each as an empty file in a subfolder of its number.
+
+    Nothing lists them all, so looking one up or adding one costs the same however many there are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+        self._known = 0
+
+    def __getitem__(self, number: int) -> str:
+        return self._entry(number).names()[0]
+
+    def __len__(self) -> int:
+        """Found by doubling and then halving the step from the last known end."""
+        step = 1
+        while self._entry(self._known + step - 1).names():
+            self._known, step = self._known + step, 2 * step
+        while step := step // 2:
+            if self._entry(self._known + step - 1).names():
+                self._known += step
+        return self._known
+
+    def record(self, number: int, name: str) -> None:
+        self._entry(number).add_marker(name)
+
+    def _entry(self, number: int) -> Folder:
+        return Folder(self._spark, f"{self._path}/{number}")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that Catalyst knows to be empty, so that joins with it fall away."""
     nullable = StructType([StructField(field.name, field.dataType) for field in schema])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.rows import all_known
 from tillstream.functions.times import utc_date
 from tillstream.operators.changelog import latest
-from tillstream.schemas import SALE_FIELDS
+from tillstream.schemas import SALE_FIELDS, SEND_ORDER
 
 _DETAILS = [name for name in SALE_FIELDS if name != "transactionId"]
 
@@ -30,15 +30,15 @@ def one_row_per_id(sales: DataFrame) -> DataFrame:
 
 
 def latest_per_id(messages: DataFrame) -> DataFrame:
-    """The sale in each id's latest decoded message."""
-    return _pick_per_id(messages, latest)
+    """The sale in each id's latest decoded message, and as `sent` that message's send order."""
+    return _pick_per_id(messages, latest, F.struct(*SEND_ORDER).alias("sent"))
 
 
-def _pick_per_id(sales: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
+def _pick_per_id(sales: DataFrame, pick: Callable[[Column], Column], *more: Column) -> DataFrame:
     return (
         sales.where(all_known("transactionId"))
         .groupBy("transactionId")
-        .agg(pick(F.struct(*_DETAILS)).alias("sale"))
+        .agg(pick(F.struct(*_DETAILS, *more)).alias("sale"))
         .select("transactionId", "sale.*")
     )
 

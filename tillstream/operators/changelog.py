@@ -94,6 +94,34 @@ def increments(totals: DataFrame) -> DataFrame:
     )
 
 
+def across_resets(totals: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each key's latest total, and the sum of its latest totals under every checkpoint.
+
+    An output that loses its checkpoint counts from zero again, and one that finds an older one goes
+    on from there. Only the log of `starts` tells that from a refund: a message belongs to the
+    checkpoint of its topic's last start. Messages before any start share a checkpoint of their own.
+    """
+    started = starts.selectExpr("topic", "started_at AS msg_time", "start_id", "checkpoint_id")
+    messages = totals.select("topic", "group_key", *SEND_ORDER, "total_sales")
+    timeline = started.unionByName(messages, allowMissingColumns=True)
+    order = ["topic", "msg_time", "is_message", "start_id", *POSITION]
+    start = F.when(~F.col("is_message"), F.struct("topic", "checkpoint_id"))
+    with cached(timeline.withColumn("is_message", F.col("start_id").isNull())) as rows:
+        ordered = with_last_before(rows, order, "start", start)
+    checkpoint = F.when(F.col("start.topic") == F.col("topic"), F.col("start.checkpoint_id"))
+    return (
+        ordered.where("is_message")
+        .groupBy("topic", "group_key", checkpoint)
+        .agg(F.max(F.struct(*SEND_ORDER, "total_sales")).alias("last"))
+        .groupBy("topic", "group_key")
+        .agg(
+            F.count("*").alias("checkpoints"),
+            F.max("last")["total_sales"].alias("latest_sales"),
+            F.sum("last.total_sales").alias("lifetime_sales"),
+        )
+    )
+
+
 def as_of_each_day(totals: DataFrame) -> DataFrame:
     """Each key's greatest and latest total at the end of every day, with its share of the topic.
 

@@ -3,18 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.batch.repair import DeliveryAudit
 from tillstream.functions.times import DAY, MINUTE
 from tillstream.operators import sale_audits, topic_audits
 from tillstream.operators.messages import decode_sales
+from tillstream.operators.totals import ROLLUPS
 from tillstream.schemas import POSITION
 from tillstream.sources.shop import (
     SALES_TABLE,
     TOTALS_TABLE,
     read_archive,
     read_catalog,
+    read_commits,
     recorded_sales,
     recorded_totals,
 )
+from tillstream.sources.workspace import Workspace
+from tillstream.streaming.archiving import Archiver
+
+OUTPUTS = (Archiver.name, *(rollup.topic for rollup in ROLLUPS))
 
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +58,12 @@ def clock_corrected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audits.clock_corrections(records, max_lead=5 * MINUTE, max_delay=730 * DAY)
 
 
+def output_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records and revenue that each output took once, repeated, skipped or has yet to reach."""
+    records, commits = recorded_sales(spark, data_dir).read(), read_commits(spark, data_dir)
+    return DeliveryAudit(Workspace.scratch(spark)).run(records, commits, OUTPUTS)
+
+
 def repeated_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction ids that occur more than once across archive and topic."""
     streamed = decode_sales(recorded_sales(spark, data_dir).read())

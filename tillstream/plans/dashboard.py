@@ -9,7 +9,13 @@ from tillstream.operators.messages import decode_totals
 from tillstream.operators.totals import BY_BRAND, BY_DAY, BY_HOUR, BY_PAYMENT, Rollup
 from tillstream.schemas import SALES_TOPIC
 from tillstream.sources.database import configured_table
-from tillstream.sources.shop import read_archive, read_catalog, read_checkouts, recorded_totals
+from tillstream.sources.shop import (
+    read_archive,
+    read_catalog,
+    read_checkouts,
+    read_starts,
+    recorded_totals,
+)
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.sales_job import StagedSalesJob
 
@@ -82,6 +88,11 @@ def changelog_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.increments(_usable(spark, data_dir))
 
 
+def totals_across_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime totals, stitched over the lost checkpoints after which they began again at zero."""
+    return changelog.across_resets(_usable(spark, data_dir), read_starts(spark, data_dir))
+
+
 def changelog_as_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the brand and payment panels showed at the end of each past day."""
     return changelog.as_of_each_day(_usable(spark, data_dir, BY_BRAND, BY_PAYMENT))

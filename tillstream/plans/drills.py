@@ -1,6 +1,8 @@
 """Recovery drills: the recorded topic is replayed while the job is stopped, crashed or stalled."""
 
+from collections.abc import Collection
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from tillstream.session import cut_lineage
 from tillstream.sources.database import configured_table
 from tillstream.sources.replay import Replay
 from tillstream.sources.shop import recorded_sales
+from tillstream.sources.topics import is_beyond, last_offsets
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.archiving import RecordArchiver
 from tillstream.streaming.freshness import FreshnessMonitor, report_intake
@@ -53,14 +56,22 @@ def stream_archive_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame
     return job.read().drop("msg_time")
 
 
-def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the hour output down for the topic's second half, and show what the monitor finds."""
-    halves = _in_halves(recorded_sales(spark, data_dir).read())
+def stream_freshness_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    paused: Collection[str] = (BY_HOUR.topic,),
+    stopped_at: datetime = STOPPED_AT,
+) -> DataFrame:
+    """Keep some outputs down from an instant on, and show the lag that the monitor finds."""
+    records = recorded_sales(spark, data_dir).read()
+    replay = Replay(records, SALES_TOPIC, stretch=is_beyond(last_offsets(records, stopped_at)))
+    last_partition = records.agg(F.zeroifnull(F.max("msg_partition"))).first()[0]
+    tap = partial(report_intake, partitions=last_partition + 1)
     job = StagedSalesJob(Workspace.scratch(spark), configured_table(spark))
-    monitor = FreshnessMonitor(job, halves.topic, [part.name for part in job.parts])
-    for _ in halves:
-        monitor.check(job.catch_up(halves.topic, tap=report_intake))
-        job.parts = [part for part in job.parts if part.name != BY_HOUR.topic]
+    monitor = FreshnessMonitor(job, replay.topic, [part.name for part in job.parts])
+    for _ in replay:
+        monitor.check(job.catch_up(replay.topic, tap=tap))
+        job.parts = [part for part in job.parts if part.name not in paused]
     return monitor.history.read()
 
 

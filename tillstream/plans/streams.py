@@ -1,6 +1,5 @@
 """The streaming jobs, each run over the recorded topic until it has caught up."""
 
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import utc_week
 from tillstream.operators.totals import BY_BRAND, BY_DAY, BY_HOUR, BY_PAYMENT
 from tillstream.schemas import SALES_TOPIC
-from tillstream.sources.database import configured_table, trial_table
+from tillstream.sources.database import DatabaseTable, configured_table, trial_table
 from tillstream.sources.replay import Replay
 from tillstream.sources.shop import read_archive, read_catalog, recorded_sales, recorded_totals
 from tillstream.sources.workspace import Workspace
@@ -42,9 +41,11 @@ def sales_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(StagedSalesJob(Workspace.scratch(spark), configured_table(spark)), data_dir)
 
 
-def archive_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_transactions_stream(
+    spark: SparkSession, data_dir: str, table: DatabaseTable | None = None
+) -> DataFrame:
     """Append every decoded message to a database table, and show that table."""
-    return _caught_up(Archiver(Workspace.scratch(spark), trial_table(spark)), data_dir)
+    return _caught_up(Archiver(Workspace.scratch(spark), table or trial_table(spark)), data_dir)
 
 
 def stream_sales_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +122,9 @@ def stream_approx_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's final total under a one-minute allowance, and the sales that missed it."""
     job = ClosedHours(Workspace.scratch(spark))
-    # The files of a recording need not be in the order of sending, so they form one batch.
-    job.catch_up(replace(recorded_sales(spark, data_dir), batch_bytes=None))
+    replay = Replay.in_send_order(recorded_sales(spark, data_dir))
+    for _ in replay:
+        job.catch_up(replay.topic)
     job.close_all()
     return job.read()
 

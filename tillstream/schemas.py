@@ -63,6 +63,23 @@ RECORD = struct_of(
     msg_value=BinaryType(),
 )
 
+# One start of an output that writes a totals topic, with the checkpoint that it found or made.
+OUTPUT_START = struct_of(
+    start_id=LongType(),
+    topic=StringType(),
+    started_at=TimestampType(),
+    checkpoint_id=StringType(),
+)
+
+# What one batch of an output read from one partition. The end is excluded; a failure has no time.
+OUTPUT_COMMIT = struct_of(
+    output_name=StringType(),
+    msg_partition=IntegerType(),
+    start_offset=LongType(),
+    end_offset=LongType(),
+    committed_at=TimestampType(),
+)
+
 # What identifies a record within its topic, and what orders records across partitions.
 POSITION = ("msg_partition", "msg_offset")
 SEND_ORDER = ("msg_time", *POSITION)

@@ -3,15 +3,21 @@
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date, datetime, time, timedelta
 from itertools import pairwise
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstream.functions.times import DAY, SECOND
 from tillstream.session import is_local, scratch_folder
 
 SETTING_PREFIX = "spark.tillstream.archive."
 TRANSFER_OPTIONS = {"batchsize": "10000", "fetchsize": "10000"}
+INSTANTS = ("transactionDate", "msg_time")
 
 # Quoted as standard SQL has it, which PostgreSQL and Derby follow.
 SALE_TIME = '"transactionDate"'
@@ -19,9 +25,12 @@ SALE_TIME = '"transactionDate"'
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table of sales. `properties` hold `user`, `password` and any other JDBC option.
+    """A table of sales. `properties` hold `user`, `password`, `driver` and any other JDBC option.
 
     `connections` is how many tasks may use the database at once.
+
+    Derby's timestamps are wall-clock times of the JVM's zone, in which daylight saving makes one
+    hour ambiguous. A table created there holds its instants as epoch microseconds instead.
     """
 
     spark: SparkSession
@@ -31,50 +40,116 @@ class DatabaseTable:
     connections: int = 16
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Insert rows at least once, creating the table if it is absent.
+        """Insert rows at least once. An absent table is created, with an index on the sale time.
 
         The table has no key and does not record the tag, so a replayed batch is inserted again.
         """
+        stored = self._stored_types()
+        if stored:
+            counted = _as_micros(stored)
+        else:
+            counted = set(INSTANTS) & set(rows.columns) if self.url.startswith("jdbc:derby") else ()
+        rows = rows.withColumns({name: F.unix_micros(name) for name in counted})
         # A shuffle rather than coalesce(), which would narrow the decoding to these few tasks.
         writer = rows.repartition(self.connections).write
         writer.jdbc(self.url, self.table, mode="append", properties=self._options())
+        if not stored:
+            index = f"CREATE INDEX by_time_{uuid.uuid4().hex[:12]} ON {self.table} ({SALE_TIME})"
+            # Without a fetch size the connection commits each statement.
+            self._no_rows(sessionInitStatement=index, fetchsize="0").collect()
 
     def create_like(self, rows: DataFrame) -> None:
         """Create the table with the columns of rows, if it is absent."""
         self.append(rows.limit(0))
 
-    def read(self) -> DataFrame:
-        """Every row once, read in parallel as time ranges of about equal size."""
-        predicates = time_range_predicates(self._rows_per_day(), self.connections)
-        return self.spark.read.jdbc(
+    def exists(self) -> bool:
+        return bool(self._stored_types())
+
+    def read(self, sent_since: int | None = None) -> DataFrame:
+        """Every row once, read in parallel as time ranges of about equal size.
+
+        With `sent_since`, in epoch microseconds, the database leaves out an earlier `msg_time`.
+        """
+        counted = _as_micros(dict(self._no_rows().dtypes))
+        clock = _MicrosColumn() if "transactionDate" in counted else _TimestampColumn()
+        predicates = time_range_predicates(self._rows_per_period(clock), self.connections)
+        rows = self.spark.read.jdbc(
             self.url, self.table, predicates=predicates, properties=self._options()
         )
+        if sent_since is not None:
+            since = F.lit(sent_since)
+            since = since if "msg_time" in counted else F.timestamp_micros(since)
+            rows = rows.where(F.col("msg_time") >= since)
+        return rows.withColumns({name: F.timestamp_micros(name) for name in counted})
 
     def _options(self) -> dict[str, str]:
         return {**TRANSFER_OPTIONS, **self.properties}
 
-    def _rows_per_day(self) -> list[tuple[str, int]]:
-        """Counted by the database, which returns one row per calendar day."""
-        day = f"CAST({SALE_TIME} AS DATE)"
-        query = (
-            f"(SELECT {day} AS sale_day, COUNT(*) AS sales FROM {self.table} "
-            f"WHERE {SALE_TIME} IS NOT NULL GROUP BY {day}) days"
-        )
-        days = self.spark.read.jdbc(self.url, query, properties=self._options())
-        return sorted((sale_day.isoformat(), sales) for sale_day, sales in days.collect())
+    def _query(self, select: str, **options: str) -> DataFrame:
+        properties = self._options() | options
+        return self.spark.read.jdbc(self.url, f"({select}) chosen", properties=properties)
+
+    def _no_rows(self, **options: str) -> DataFrame:
+        return self._query(f"SELECT * FROM {self.table} WHERE 1 = 0", **options)
+
+    def _stored_types(self) -> dict[str, str]:
+        """No types if the table cannot be read. Any cause but its absence shows at the next use."""
+        try:
+            return dict(self._no_rows().dtypes)
+        except (Py4JJavaError, PySparkException):
+            return {}
+
+    def _rows_per_period(self, clock: "_MicrosColumn | _TimestampColumn") -> list[tuple[str, int]]:
+        """Counted by the database per day, and per second in the few days too busy for one task."""
+
+        def count(period: str, condition: str) -> list[tuple]:
+            slots = f"(SELECT {period} AS slot FROM {self.table} WHERE {condition}) slots"
+            counts = self._query(f"SELECT slot, COUNT(*) AS sales FROM {slots} GROUP BY slot")
+            return sorted(counts.collect())
+
+        days = count(clock.day, f"{SALE_TIME} IS NOT NULL")
+        share, periods = sum(rows for _, rows in days) / self.connections, []
+        for day, rows in days:
+            in_day = f"{SALE_TIME} >= {clock.at(day, 0)} AND {SALE_TIME} < {clock.at(day, 86_400)}"
+            seconds = count(clock.second, in_day) if rows > share else [(0, rows)]
+            periods += [(clock.at(day, int(second)), sales) for second, sales in seconds]
+        return periods
+
+
+class _TimestampColumn:
+    day = f"CAST({SALE_TIME} AS DATE)"
+    second = " + ".join(
+        f"{length} * CAST(FLOOR({{fn {unit}({SALE_TIME})}}) AS INTEGER)"
+        for unit, length in (("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1))
+    )
+
+    def at(self, day: date, second: int) -> str:
+        return f"{{ts '{datetime.combine(day, time()) + timedelta(seconds=second)}'}}"
+
 
+class _MicrosColumn:
+    day = f"{SALE_TIME} / {DAY}"
+    second = f"MOD({SALE_TIME}, {DAY}) / {SECOND}"
 
-def time_range_predicates(rows_per_day: Sequence[tuple[str, int]], ranges: int) -> list[str]:
-    """SQL conditions of which every row meets exactly one, a null time included.
+    def at(self, day: int, second: int) -> str:
+        return str(day * DAY + second * SECOND)
+
+
+def _as_micros(stored_types: Mapping[str, str]) -> set[str]:
+    return {name for name in INSTANTS if stored_types.get(name) == "bigint"}
+
+
+def time_range_predicates(rows_per_period: Sequence[tuple[str, int]], ranges: int) -> list[str]:
+    """SQL conditions of which every row meets exactly one, given each period's start as SQL.
 
     Cuts follow the row counts: even strides between the first and last time would leave most
     ranges empty, since a few wrong clocks are years off.
     """
-    share = sum(rows for _, rows in rows_per_day) / ranges
+    share = sum(rows for _, rows in rows_per_period) / ranges
     cuts, rows_before = [], 0
-    for day, rows in rows_per_day:
+    for start, rows in rows_per_period:
         if rows_before >= share * (len(cuts) + 1):
-            cuts.append(f"{{ts '{day} 00:00:00'}}")
+            cuts.append(start)
         rows_before += rows
     if not cuts:
         return ["1 = 1"]
@@ -86,14 +161,22 @@ def time_range_predicates(rows_per_day: Sequence[tuple[str, int]], ranges: int)
 
 
 def configured_table(spark: SparkSession, table: str | None = None) -> DatabaseTable | None:
-    """A table, by default a new one, in the database that the session's settings name, if any."""
-    url, user, password = (
-        spark.conf.get(SETTING_PREFIX + name, None) for name in ("url", "user", "password")
-    )
+    """A table in the database that the settings under `SETTING_PREFIX` name, if they name one.
+
+    Besides `url`, `table` and `connections`, each such setting is passed on as a JDBC option. If
+    neither the caller nor the settings name a table, it gets a new name.
+    """
+    options = {
+        name.removeprefix(SETTING_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(SETTING_PREFIX)
+    }
+    url, named = options.pop("url", None), options.pop("table", None)
     if not url:
         return None
-    login = {name: text for name, text in (("user", user), ("password", password)) if text}
-    return DatabaseTable(spark, url, table or f"transactions_{uuid.uuid4().hex[:12]}", login)
+    connections = int(options.pop("connections", DatabaseTable.connections))
+    table = table or named or f"transactions_{uuid.uuid4().hex[:12]}"
+    return DatabaseTable(spark, url, table, options, connections)
 
 
 def embedded_table(spark: SparkSession) -> DatabaseTable:
@@ -111,5 +194,5 @@ def embedded_table(spark: SparkSession) -> DatabaseTable:
 
 
 def trial_table(spark: SparkSession) -> DatabaseTable:
-    """A new table in the configured database, or failing that in an embedded one."""
+    """The configured table, or failing that a new one in an embedded database."""
     return configured_table(spark) or embedded_table(spark)

@@ -1,8 +1,10 @@
 """Feeds recorded records to a new topic stretch by stretch, as they first arrived."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.folders import Folder
 from tillstream.session import scratch_folder
@@ -25,6 +27,16 @@ class Replay:
         numbered = records.withColumn("stretch", stretch.cast("long"))
         numbered.write.partitionBy("stretch").parquet(self._held)
 
+    @classmethod
+    def in_send_order(cls, recording: FolderTopic) -> "Replay":
+        """Stretches of send time, each the size of one of the recording's batches or files."""
+        files, size = Folder(recording.spark, recording.path).usage()
+        count = max(min(math.ceil(size / recording.batch_bytes), files), 1)
+        records, sent = recording.read(), F.unix_micros("msg_time")
+        quantiles = [number / count for number in range(1, count + 1)]
+        ends = F.lit(records.agg(F.percentile_approx(sent, quantiles)).first()[0] or [0])
+        return cls(records, recording.name, F.size(F.filter(ends, lambda end: end < sent)))
+
     def release(self, stretch: int) -> None:
         """Let the records of one stretch arrive, if it has any."""
         held = Folder(self._spark, f"{self._held}/stretch={stretch}")

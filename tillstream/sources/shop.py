@@ -1,10 +1,10 @@
-"""The shop's five tables, each stored as `<name>.parquet` in one data folder."""
+"""The shop's tables, each stored as `<name>.parquet` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tillstream.folders import Folder
-from tillstream.schemas import CATALOG, CHECKOUT, SALE, SALES_TOPIC
+from tillstream.schemas import CATALOG, CHECKOUT, OUTPUT_COMMIT, OUTPUT_START, SALE, SALES_TOPIC
 from tillstream.session import batch_bytes
 from tillstream.sources.topics import FolderTopic
 
@@ -27,6 +27,16 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_table(spark, f"{data_dir}/phone_catalog.parquet", CATALOG)
 
 
+def read_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The starts of the outputs that wrote the totals topics."""
+    return _read_table(spark, f"{data_dir}/totals_starts.parquet", OUTPUT_START)
+
+
+def read_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of the sales topic that each output's batches read."""
+    return _read_table(spark, f"{data_dir}/output_commits.parquet", OUTPUT_COMMIT)
+
+
 def recorded_sales(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The retained records of the sales topic."""
     return _recording(spark, f"{data_dir}/{SALES_TABLE}.parquet", SALES_TOPIC)

@@ -1,7 +1,7 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
-Every write goes to a subfolder of its own, and counts once an empty marker file names that
-subfolder. A write that fails leaves no marker, so readers never see it. Each write carries a
+Every write goes to a subfolder of its own, and counts once the table's ledger names that
+subfolder. A write that fails leaves no entry, so readers never see it. Each write carries a
 tag, such as the id of a micro-batch, and a tag that the table holds is not written again: that
 makes a replay after a crash harmless. Nothing is renamed, overwritten or deleted. A table has one
 writer at a time.
@@ -9,22 +9,23 @@ writer at a time.
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.folders import Folder, no_rows, read_parquet
+from tillstream.folders import Folder, Ledger, read_parquet
 from tillstream.operators.joins import join_on_keys, rows_matching
-from tillstream.session import cached, scoped_settings
+from tillstream.session import cached
+from tillstream.sources.buckets import filter_buckets, read_buckets, write_buckets
 
 # A row given to `KeyedTable.upsert` with this column true removes its key from the table.
 DELETED = "_deleted"
 
 _NUMBER = "_write_number"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class _Write(NamedTuple):
@@ -46,48 +47,6 @@ class _Write(NamedTuple):
 
 
 class _Table:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.columns = self.schema.fieldNames()
-        self._stored_schema = self.schema
-        self._markers = Folder(spark, f"{path}/done")
-
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return bool(self._writes())
-
-    def holds(self, tag: str) -> bool:
-        """Whether a write with this tag has completed."""
-        return any(write.tag == tag for write in self._writes())
-
-    def _writes(self) -> list[_Write]:
-        return sorted(map(_Write.named, self._markers.names()))
-
-    def _folder(self, write: _Write) -> str:
-        return f"{self.path}/data/{write.name}"
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
-
-    def _store(self, rows: DataFrame, tag: str, since: int | None = None) -> _Write:
-        """Write rows unless the tag is held, and return the write that has the tag."""
-        if not re.fullmatch(r"[\w.-]+", tag):
-            raise ValueError(f"A tag has only letters, digits, '_', '.' and '-', not {tag!r}")
-        writes = self._writes()
-        for write in writes:
-            if write.tag == tag:
-                return write
-        number = writes[-1].number + 1 if writes else 0
-        write = _Write(number, number if since is None else since, uuid.uuid4().hex[:8], tag)
-        stored = rows.withColumn(_NUMBER, F.lit(number)).select(self._stored_schema.fieldNames())
-        self._save(stored.to(self._stored_schema), self._folder(write))
-        self._markers.add_marker(write.name)
-        return write
-
-
-class _GrowingTable(_Table):
     """A table that a stream may write to for ever, and that still reads from few subfolders.
 
     With `sorted_by`, files are sorted by that column, so that a filter on it skips most pages.
@@ -101,24 +60,59 @@ class _GrowingTable(_Table):
         sorted_by: str | None = None,
         max_folders: int = 24,
     ):
-        super().__init__(spark, path, schema)
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.columns = self.schema.fieldNames()
         self.sorted_by = sorted_by
         self.max_folders = max_folders
+        self._stored_schema = self.schema
+        self._ledger = Ledger(spark, f"{path}/done")
+        self._write = lru_cache(2 * max_folders)(lambda number: _Write.named(self._ledger[number]))
+
+    def exists(self) -> bool:
+        """Whether any write has completed."""
+        return len(self._ledger) > 0
+
+    def holds(self, tag: str) -> bool:
+        """Whether a write with this tag has completed."""
+        return any(write.tag == tag for write in self._current()) or self._is_old_tag(tag)
 
     def superseded(self) -> list[str]:
         """The subfolders that new readers no longer need, for a retention job to expire."""
-        current = set(self._current())
-        return [self._folder(write) for write in self._writes() if write not in current]
+        current, writes = self._current(), map(self._write, range(len(self._ledger)))
+        return [self._folder(write) for write in writes if write not in current]
 
     def _current(self) -> list[_Write]:
-        current: list[_Write] = []
-        for write in reversed(self._writes()):
-            if not current or write.number < current[-1].since:
-                current.append(write)
-        return current[::-1]
+        current, end = [], len(self._ledger)
+        while end:
+            current.insert(0, self._write(end - 1))
+            end = current[0].since
+        return current
+
+    def _is_old_tag(self, tag: str) -> bool:
+        return Folder(self.spark, f"{self.path}/old_tags/tag.{tag}").exists()
+
+    def _folder(self, write: _Write) -> str:
+        return f"{self.path}/data/{write.name}"
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        super()._save(rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows, folder)
+    def _save(self, rows: DataFrame, write: _Write) -> None:
+        ordered = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+        ordered.write.parquet(self._folder(write))
+
+    def _store(self, rows: DataFrame, tag: str, since: int | None = None) -> DataFrame:
+        """Write rows unless the tag is held. Return those under it, or none once superseded."""
+        if not re.fullmatch(r"[\w.-]+", tag):
+            raise ValueError(f"A tag has only letters, digits, '_', '.' and '-', not {tag!r}")
+        if not self.holds(tag):
+            number = len(self._ledger)
+            write = _Write(number, number if since is None else since, uuid.uuid4().hex[:8], tag)
+            self._save(rows.withColumn(_NUMBER, F.lit(number)).to(self._stored_schema), write)
+            for old in self._current():
+                if old.number >= write.since and not self._is_old_tag(old.tag):
+                    Folder(self.spark, f"{self.path}/old_tags").add_marker(f"tag.{old.tag}")
+            self._ledger.record(number, write.name)
+        return self._load([write for write in self._current() if write.tag == tag])
 
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
         return read_parquet(self.spark, [self._folder(w) for w in writes], self._stored_schema)
@@ -138,15 +132,10 @@ class _GrowingTable(_Table):
             outgrown = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
             folded = writes[next(outgrown, -2) :]
             self._store(self._combined(folded), f"fold.{uuid.uuid4().hex}", folded[0].since)
-        return self._store_and_load(rows, tag)
-
-    def _store_and_load(self, rows: DataFrame, tag: str, since: int | None = None) -> DataFrame:
-        """The rows under a tag, or none if they were superseded, as they may have expired since."""
-        write = self._store(rows, tag, since)
-        return self._load([write] if write in self._current() else [])
+        return self._store(rows, tag)
 
 
-class LogTable(_GrowingTable):
+class LogTable(_Table):
     """A table without a key."""
 
     def append(self, rows: DataFrame, tag: str) -> DataFrame:
@@ -155,13 +144,13 @@ class LogTable(_GrowingTable):
 
     def replace(self, rows: DataFrame, tag: str) -> DataFrame:
         """Make rows the whole content, once per tag, and return them as stored."""
-        return self._store_and_load(rows, tag, since=0)
+        return self._store(rows, tag, since=0)
 
     def read(self) -> DataFrame:
         return self._load(self._current())
 
 
-class KeyedTable(_GrowingTable):
+class KeyedTable(_Table):
     """A table in which a write replaces all rows of the keys it names, and touches no others.
 
     A key may have several rows, as a day has one per brand; null is a key like any other.
@@ -211,55 +200,35 @@ class KeyedTable(_GrowingTable):
         # The oldest write is most of the table. It is only filtered, never grouped.
         base, changes = self._load(writes[:1]), self._load(writes[1:])
         if matching is not None:
-            base, changes = rows_matching(base, matching), rows_matching(changes, matching)
+            base = self._filter_base(base, matching, "left_semi")
+            changes = rows_matching(changes, matching)
         if len(writes) < 2:
             return base
         newest = changes.groupBy(self.keys).agg(F.max(_NUMBER).alias(_NUMBER))
         if len(writes) > 2:
             changes = join_on_keys(changes, newest, [*self.keys, _NUMBER], "left_semi")
-        return join_on_keys(base, newest, self.keys, "left_anti").unionByName(changes)
+        return self._filter_base(base, newest.drop(_NUMBER), "left_anti").unionByName(changes)
+
+    def _filter_base(self, base: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return rows_matching(base, keys, how)
 
     def _visible(self, stored: DataFrame) -> DataFrame:
         return stored.where(~F.col(DELETED)).select(self.columns)
 
 
-class DividedTable(_Table):
-    """A table with one subfolder per value of a column, null included.
-
-    A write replaces the divisions that it has rows for and no others. Which write a division comes
-    from is settled by folder names, so a read needs no join and a filter skips other divisions.
-    """
+class BucketedTable(KeyedTable):
+    """A keyed table without null keys whose oldest write, the bulk of it, is never shuffled."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, column: str):
-        super().__init__(spark, path, schema)
-        self.column = column
+    def _save(self, rows: DataFrame, write: _Write) -> None:
+        if write.since:
+            super()._save(rows, write)
+        else:
+            write_buckets(rows, self._folder(write), self.keys)
 
-    def replace_divisions(self, rows: DataFrame, tag: str) -> None:
-        self._store(rows, tag)
-
-    def read(self) -> DataFrame:
-        rows = no_rows(self.spark, self.schema)
-        # By default Spark lists each subfolder in a task of its own, which is slow to schedule.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with scoped_settings(self.spark, {_LISTING_TASKS: cores}):
-            for folder, current, _ in self._divisions():
-                if current:
-                    reader = self.spark.read.schema(self.schema).option("basePath", folder)
-                    rows = rows.unionByName(reader.parquet(*current))
-        return rows
+    def _load(self, writes: Sequence[_Write]) -> DataFrame:
+        if len(writes) == 1 and not writes[0].since:
+            return read_buckets(self.spark, self._folder(writes[0]), self._stored_schema, self.keys)
+        return super()._load(writes)
 
-    def superseded(self) -> list[str]:
-        """The subfolders that new readers no longer need, for a retention job to expire."""
-        return [path for _, _, replaced in self._divisions() for path in replaced]
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.partitionBy(self.column).parquet(folder)
-
-    def _divisions(self) -> Iterator[tuple[str, list[str], list[str]]]:
-        """Each write's folder, its current subfolders, and those that a later write replaced."""
-        later: set[str] = set()
-        for folder in map(self._folder, reversed(self._writes())):
-            names = Folder(self.spark, folder).names()
-            current = [f"{folder}/{name}" for name in names if name not in later]
-            yield folder, current, [f"{folder}/{name}" for name in names if name in later]
-            later.update(names)
+    def _filter_base(self, base: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return filter_buckets(base, keys, how)

@@ -4,34 +4,36 @@ Both give rows of `schemas.RECORD` and take messages with a `value` and an optio
 no job knows which transport it runs on.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.folders import Folder, no_rows, read_parquet, stream_parquet
-from tillstream.schemas import POSITION, RECORD
+from tillstream.folders import Folder, Ledger, no_rows, read_parquet, stream_parquet
+from tillstream.schemas import RECORD
 from tillstream.sources.tables import LogTable
 
 # Where a new subscription begins. An instant means the offsets that were the latest then.
 Start = Literal["latest", "earliest"] | datetime
 
-# A file in this range of sizes has too few row groups to be decoded in parallel, so its
-# records are spread first. A smaller one is not worth a shuffle, and a larger one splits by itself.
-SPREAD_BYTES = range(1 << 20, 32 << 20)
-SPREAD_TASKS = 32
+# An offset for each of some partitions.
+Offsets = Mapping[int, int]
+
+# What Spark's Kafka connector takes for the start of a partition.
+EARLIEST_OFFSET = -2
 
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
 OFFSETS_PER_WRITE = 1 << 33
 
 
 class Source(Protocol):
-    def read(self, since: datetime | None = None) -> DataFrame:
-        """Every retained record up to the last offset, or those from an instant on."""
+    def read(self, since: Offsets | None = None) -> DataFrame:
+        """Every retained record, or in some partitions only those from an offset on."""
 
     def subscribe(self, start: Start, checkpoints: str) -> DataFrame:
         """A stream of records. `start` only matters while `checkpoints` holds no position."""
@@ -46,6 +48,26 @@ class Topic(Source, Protocol):
 Broker = Callable[[str], Topic]
 
 
+def last_offsets(records: DataFrame, before: datetime) -> Offsets:
+    """In each partition, the greatest offset that was sent before an instant."""
+    earlier = records.where(F.col("msg_time") < before)
+    return dict(earlier.groupBy("msg_partition").agg(F.max("msg_offset")).collect())
+
+
+def is_beyond(offsets: Offsets) -> Column:
+    """Whether a record comes after the offset given for its partition, if any is."""
+    ends = F.create_map([F.lit(number) for pair in offsets.items() for number in pair])
+    end = ends.cast("map<int, long>")[F.col("msg_partition")]
+    return end.isNull() | (F.col("msg_offset") > end)
+
+
+def _from_offsets(records: DataFrame, since: Offsets | None) -> DataFrame:
+    # Plain comparisons, so that Parquet skips the files that end before their partition's offset.
+    for partition, offset in (since or {}).items():
+        records = records.where(f"msg_partition != {partition} OR msg_offset >= {offset}")
+    return records
+
+
 def _check_start(start: Start) -> None:
     if start not in ("latest", "earliest") and getattr(start, "tzinfo", None) is None:
         raise ValueError(f"start must be 'latest', 'earliest' or a time with a zone, not {start!r}")
@@ -53,16 +75,20 @@ def _check_start(start: Start) -> None:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. `options` go to Spark's connector: security, rate limits and so on."""
+    """A Kafka topic. `options` go to Spark's connector: security, rate limits and so on.
+
+    The connector can seek only in all partitions at once, so it does if their number is given.
+    """
 
     spark: SparkSession
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    partitions: int | None = None
 
-    def read(self, since: datetime | None = None) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self.source_options(since or "earliest"))
-        return kafka_records(reader.load())
+    def read(self, since: Offsets | None = None) -> DataFrame:
+        reader = self.spark.read.format("kafka").options(**self.read_options(since))
+        return _from_offsets(kafka_records(reader.load()), since)
 
     def subscribe(self, start: Start, checkpoints: str) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.source_options(start))
@@ -86,6 +112,13 @@ class KafkaTopic:
             options["startingOffsets"] = start
         return {**options, **self.options}
 
+    def read_options(self, since: Offsets | None) -> dict[str, str]:
+        options = self.source_options("earliest")
+        if since and self.partitions:
+            offsets = {n: since.get(n, EARLIEST_OFFSET) for n in range(self.partitions)}
+            options["startingOffsets"] = json.dumps({self.name: offsets})
+        return options
+
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
@@ -108,21 +141,21 @@ class FolderTopic:
     name: str
     batch_bytes: int | None = None
 
-    def read(self, since: datetime | None = None) -> DataFrame:
+    def read(self, since: Offsets | None = None) -> DataFrame:
         if not Folder(self.spark, self.path).exists():
             return no_rows(self.spark, RECORD)
-        records = read_parquet(self.spark, [self.path], RECORD)
-        return self._spread(records.where(F.col("msg_time") >= since) if since else records)
+        return _from_offsets(read_parquet(self.spark, [self.path], RECORD), since)
 
     def subscribe(self, start: Start, checkpoints: str) -> DataFrame:
         _check_start(start)
         records = stream_parquet(self.spark, self.path, RECORD, self.batch_bytes)
-        return self._spread(self._skip_backlog(records, start, checkpoints))
+        return self._skip_backlog(records, start, checkpoints)
 
     def publish(self, messages: DataFrame) -> None:
-        # Each write adds files, so their number gives it offsets beyond all earlier ones.
-        first_offset = len(Folder(self.spark, self.path).names()) * OFFSETS_PER_WRITE
-        offset = F.monotonically_increasing_id() % OFFSETS_PER_WRITE + first_offset
+        writes = Ledger(self.spark, f"{self.path}/_writes")
+        number = len(writes)
+        writes.record(number, "reserved")
+        offset = F.monotonically_increasing_id() % OFFSETS_PER_WRITE + number * OFFSETS_PER_WRITE
         key = F.col("key") if "key" in messages.columns else F.lit(None)
         messages.select(
             F.lit(self.name).alias("topic"),
@@ -133,12 +166,6 @@ class FolderTopic:
             F.col("value").cast("binary").alias("msg_value"),
         ).write.mode("append").parquet(self.path)
 
-    def _spread(self, records: DataFrame) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        files, size = Folder(self.spark, self.path).usage()
-        is_lump = files * 2 < cores and size in SPREAD_BYTES
-        return records.repartition(min(cores, SPREAD_TASKS), *POSITION) if is_lump else records
-
     def _skip_backlog(self, records: DataFrame, start: Start, checkpoints: str) -> DataFrame:
         """Leave out what each partition held at `start`, noted once and reused on restarts."""
         notes = Folder(self.spark, f"{checkpoints}/backlog/{self.name}")
@@ -166,7 +193,7 @@ class TopicGroup:
 
     topics: Sequence[Source]
 
-    def read(self, since: datetime | None = None) -> DataFrame:
+    def read(self, since: Offsets | None = None) -> DataFrame:
         return reduce(DataFrame.unionByName, (topic.read(since) for topic in self.topics))
 
     def subscribe(self, start: Start, checkpoints: str) -> DataFrame:
@@ -175,10 +202,13 @@ class TopicGroup:
 
 
 def kafka_broker(
-    spark: SparkSession, servers: str, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    servers: str,
+    options: Mapping[str, str] | None = None,
+    partitions: int | None = None,
 ) -> Broker:
     """The topics of a Kafka cluster."""
-    return lambda name: KafkaTopic(spark, servers, name, options or {})
+    return lambda name: KafkaTopic(spark, servers, name, options or {}, partitions)
 
 
 def folder_broker(spark: SparkSession, root: str, batch_bytes: int | None = None) -> Broker:

@@ -1,7 +1,9 @@
 """Hourly totals that are published once and never revised."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType, TimestampType
 
 from tillstream.functions.amounts import sum_or_zero
@@ -16,27 +18,33 @@ from tillstream.streaming.job import Output, StreamJob
 
 HOUR_TOTAL = "transaction_hour timestamp, sale_count long, total_sales double"
 END_OF_INPUT = "end-of-input"
+# Stands for the partitions that the first batch did not reach.
+UNSEEN_PARTITION = -1
 
 
 class ClosedHours(StreamJob):
     """Closes each hour `allowance` microseconds after it ends, and sets later sales aside.
 
     The clock is the time at which messages were sent. A watermark on the time of sale would let
-    one till with a wrong date close every hour before it. A message that turns up after its hour
-    was published is set aside too, even if it was sent in time.
+    one till with a wrong date close every hour before it. Partitions are read at their own pace,
+    so the slowest one sets the clock. One that is silent in a batch, or has not been heard from at
+    the start, holds it back by `idle` at most. A message that turns up after its hour was published
+    is set aside too, even if it was sent in time.
     """
 
     name = "closed_hours"
 
-    def __init__(self, workspace: Workspace, allowance: int = MINUTE):
+    def __init__(self, workspace: Workspace, allowance: int = MINUTE, idle: int = 5 * MINUTE):
         super().__init__(workspace)
         self.allowance = allowance
+        self.idle = idle
         sale = struct_of(transaction_hour=TimestampType(), totalPrice=DoubleType())
         self.closed = workspace.log_table(self.name, HOUR_TOTAL)
         self.late = workspace.log_table("late_records", StructType([*RECORD, *sale]))
-        # The hours that were open during the last batch. `newest` is their latest send time, and
-        # a row without an hour has that of the late messages, so the greatest is the clock.
-        self.pending = workspace.log_table("pending_hours", f"{HOUR_TOTAL}, newest long")
+        # The hours that were open during the last batch.
+        self.pending = workspace.log_table("pending_hours", HOUR_TOTAL)
+        # The clock after the last batch, and each partition's latest send time, in microseconds.
+        self.clocks = workspace.log_table("closing_clock", "clock long, newest map<int, long>")
 
     def outputs(self, records: DataFrame) -> list[Output]:
         if self.closed.holds(END_OF_INPUT):
@@ -46,8 +54,8 @@ class ClosedHours(StreamJob):
 
     def close_all(self) -> None:
         """Publish the hours that are still open, once the input has ended for good."""
-        still_open = self.pending.read().where(~self._closed_by(self._clock()))
-        self.closed.append(still_open.where(all_known("transaction_hour")), END_OF_INPUT)
+        still_open = self.pending.read().where(~self._closed_by(self._stored_clock()[0]))
+        self.closed.append(still_open, END_OF_INPUT)
 
     def read(self) -> DataFrame:
         """Per hour, what was published and what came too late for it."""
@@ -62,35 +70,47 @@ class ClosedHours(StreamJob):
         return both.groupBy("transaction_hour").agg(*sums)
 
     def _advance(self, sales: DataFrame, tag: str) -> None:
-        clock, sent = self._clock(), F.unix_micros("msg_time")
-        in_time = all_known("transaction_hour") & ~self._closed_by(F.greatest(sent, clock))
+        clock, newest = self._stored_clock()
+        deadline = F.greatest(F.unix_micros("msg_time"), F.lit(clock))
+        in_time = all_known("transaction_hour") & ~self._closed_by(deadline)
         accepted = F.col("accepted")
         judged = sales.withColumn("accepted", in_time).withColumn(
             "msg_value", F.when(~accepted, F.col("msg_value"))
         )
         with cached(judged):
             self.late.append(judged.where(~accepted), tag)
-            arrived = judged.select(
-                F.when(accepted, F.col("transaction_hour")).alias("transaction_hour"),
-                F.lit(1).alias("sale_count"),
-                F.col("totalPrice").alias("total_sales"),
-                sent.alias("newest"),
-            )
-            hours = self.pending.read().where(~self._closed_by(clock)).unionByName(arrived)
+            arrived = judged.where(accepted).select("transaction_hour", F.lit(1), "totalPrice")
+            hours = self.pending.read().where(~self._closed_by(clock)).union(arrived)
             totals = hours.groupBy("transaction_hour").agg(
                 F.sum("sale_count").alias("sale_count"),
                 sum_or_zero("total_sales").alias("total_sales"),
-                F.max("newest").alias("newest"),
             )
             pending = self.pending.replace(totals, tag)
-        self.closed.append(pending.where(self._closed_by(self._clock())), tag)
+            clock, newest = self._moved_on(judged, clock, newest)
+        self.closed.append(pending.where(self._closed_by(clock)), tag)
+        # Last, so that a replayed batch is judged by the same clock as its first attempt.
+        moved = pa.Table.from_pylist(
+            [{"clock": clock, "newest": newest}], to_arrow_schema(self.clocks.schema)
+        )
+        self.clocks.replace(self.workspace.spark.createDataFrame(moved), tag)
+
+    def _stored_clock(self) -> tuple[int | None, dict[int, int]]:
+        return self.clocks.read().first() or (None, {})
 
-    def _clock(self) -> Column:
-        """The latest send time in the stored batches, in microseconds; null before the first."""
-        stored = self.pending.exists()
-        newest = self.pending.read().agg(F.max("newest")).first()[0] if stored else None
-        return F.lit(newest).cast("long")
+    def _moved_on(
+        self, batch: DataFrame, clock: int | None, newest: dict[int, int]
+    ) -> tuple[int | None, dict[int, int]]:
+        sent = F.unix_micros("msg_time")
+        spans = batch.groupBy("msg_partition").agg(F.min(sent), F.max(sent)).collect()
+        if not spans:
+            return clock, newest
+        heard = {partition: max(last, newest.get(partition, last)) for partition, _, last in spans}
+        unseen = {UNSEEN_PARTITION: min(first for _, first, _ in spans) - self.idle}
+        newest = (newest or unseen) | heard
+        idle_since = max(newest.values()) - self.idle
+        slowest = min(heard.get(n, max(time, idle_since)) for n, time in newest.items())
+        return slowest if clock is None else max(clock, slowest), newest
 
-    def _closed_by(self, time: Column) -> Column:
+    def _closed_by(self, time: Column | int | None) -> Column:
         closes = F.unix_micros("transaction_hour") + HOUR + self.allowance
-        return F.coalesce(time > closes, F.lit(False))
+        return F.coalesce(F.lit(time) > closes, F.lit(False))

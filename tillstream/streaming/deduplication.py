@@ -1,12 +1,15 @@
 """Running totals that count each sale once, however often it is sent."""
 
+from sys import float_info
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.functions.amounts import sum_or_zero
 from tillstream.functions.rows import all_known
 from tillstream.operators.changelog import last_published
-from tillstream.operators.joins import join_on_keys, rows_matching
+from tillstream.operators.joins import join_on_keys
 from tillstream.operators.messages import decode_sales, encode_rows
 from tillstream.operators.totals import BY_DAY
 from tillstream.schemas import SEND_ORDER
@@ -14,13 +17,20 @@ from tillstream.session import cached, staged
 from tillstream.sources.workspace import Workspace
 from tillstream.streaming.job import Output, StreamJob, large_state
 
+# Amounts within this many doublings of each other share one exact decimal sum.
+MAGNITUDE_BITS = 40
+_DAY_AND_BRAND = ["transaction_date", "productBrand"]
+_PUBLISHED = "transaction_date date, productBrand string, sale_count long, total_sales double"
+
 
 class DeduplicatedTotals(StreamJob):
     """Revenue per day and brand in which only the latest message of each id counts.
 
     When an id returns, what it counted for so far is taken back and its latest version is added.
-    The state store remembers what each id first counted for, so a batch looks up its own ids and
-    never scans all history. Only the few ids that return get a row in the `revisions` table.
+    The state store remembers each id's first message, so a batch looks up its own ids and never
+    scans all history. Only the few ids with several messages get a row in the `revisions` table.
+
+    Sums are decimals, one per magnitude, so that taking back even an absurd amount leaves no trace.
     """
 
     name = "deduplicated_sales"
@@ -28,10 +38,11 @@ class DeduplicatedTotals(StreamJob):
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
         self.topic = workspace.topic(self.name)
-        self.totals = workspace.keyed_table(
+        self.sums = workspace.keyed_table(
             self.name,
-            "transaction_date date, productBrand string, sale_count long, total_sales double",
-            ["transaction_date", "productBrand"],
+            "transaction_date date, productBrand string, magnitude long, sale_count long, "
+            "units decimal(38, 12)",
+            [*_DAY_AND_BRAND, "magnitude"],
         )
         self.revisions = workspace.keyed_table(
             "revised_sales",
@@ -43,60 +54,73 @@ class DeduplicatedTotals(StreamJob):
     def outputs(self, records: DataFrame) -> list[Output]:
         fields = ["transactionId", "productBrand", "totalPrice", "transactionDate"]
         amount = F.zeroifnull("totalPrice").alias("amount")
-        versions = decode_sales(records, fields, keep=SEND_ORDER).select(
-            "transactionId",
-            F.struct(*SEND_ORDER).alias("sent"),
-            F.struct(BY_DAY.key_of_sale(), "productBrand", amount).alias("version"),
-            # In a stream this is the time of the micro-batch, which rises and survives a replay.
-            F.unix_micros(F.current_timestamp()).alias("batch_time"),
-        )
+        sent = F.struct(*SEND_ORDER).alias("sent")
+        version = F.struct(BY_DAY.key_of_sale(), "productBrand", amount).alias("version")
         ids = (
-            versions.where(all_known("transactionId"))
+            decode_sales(records, fields, keep=SEND_ORDER)
+            .where(all_known("transactionId"))
             .groupBy("transactionId")
             .agg(
-                F.max_by("version", "sent").alias("latest"),
-                F.max_by("version", F.struct(-F.col("batch_time"), "sent")).alias("first_counted"),
-                (F.min("batch_time") < F.max("batch_time")).alias("returned"),
+                F.count("*").alias("messages"),
+                F.max_by(version, sent).alias("latest"),
+                # Any message of the id's first batch; the state keeps it through all later ones.
+                F.first(F.struct(sent, version)).alias("first"),
             )
         )
+        # The batch's own positions come along, to tell whether a first message is one of them.
+        both = ids.unionByName(records.select(sent), allowMissingColumns=True)
         settings = large_state(self.workspace.spark)
-        return [Output(self.name, ids, self._apply, "update", settings=settings)]
+        return [Output(self.name, both, self._apply, "update", settings=settings)]
 
     def read(self) -> DataFrame:
-        totals = last_published(self.topic.read(), self.totals.schema, self.totals.keys)
+        totals = last_published(self.topic.read(), StructType.fromDDL(_PUBLISHED), _DAY_AND_BRAND)
         # A key whose sales were all corrected away is published with a count of 0.
         return totals.where(F.col("sale_count") > 0)
 
     def _apply(self, batch: DataFrame, tag: str) -> None:
-        with staged(self.workspace.spark, batch) as ids:
+        with staged(self.workspace.spark, batch) as rows:
+            ids, positions = rows.where("messages > 0"), rows.where("sent IS NOT NULL")
+            repeated = ids.where("messages > 1").withColumn("sent", F.col("first.sent"))
             amounts = _counted(ids, F.col("latest"), sign=1)
-            returned = ids.where("returned")
-            any_returned = not returned.isEmpty()
-            if any_returned:
-                revised = self.revisions.read(matching=returned.select("transactionId"))
+            if self.sums.exists():
+                returned = repeated.join(positions.select("sent"), "sent", "left_anti")
+                revised = self.revisions.read(matching=repeated.select("transactionId"))
                 so_far = returned.join(revised, "transactionId", "left")
-                taken_back = _counted(so_far, F.coalesce("counted", "first_counted"), sign=-1)
+                taken_back = _counted(so_far, F.coalesce("counted", "first.version"), sign=-1)
                 amounts = amounts.unionByName(taken_back)
-            # The totals go first, because they need the revisions as they were before this batch.
-            changed = self.totals.add(amounts, tag)
-            if any_returned:
-                self.revisions.upsert(returned.withColumnRenamed("latest", "counted"), tag)
-        self.topic.publish(encode_rows(changed))
+            # The sums go first, because they need the revisions as they were before this batch.
+            changed = self.sums.add(amounts, tag).select(_DAY_AND_BRAND)
+            self.revisions.upsert(repeated.withColumnRenamed("latest", "counted"), tag)
+        self.topic.publish(encode_rows(_totals(self.sums.read(matching=changed))))
 
 
 def _counted(ids: DataFrame, version: Column, sign: int) -> DataFrame:
+    amount = F.greatest(F.least(version["amount"], F.lit(float_info.max)), F.lit(-float_info.max))
+    magnitude = F.floor(F.log2(F.abs(amount) + 1) / MAGNITUDE_BITS)
     return ids.select(
-        version["transaction_date"].alias("transaction_date"),
-        version["productBrand"].alias("productBrand"),
+        *(version[name].alias(name) for name in _DAY_AND_BRAND),
+        magnitude.alias("magnitude"),
         F.lit(sign).alias("sale_count"),
-        (version["amount"] * sign).alias("total_sales"),
+        (sign * amount / _unit(magnitude)).cast("decimal(28, 12)").alias("units"),
     )
 
 
+def _totals(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(_DAY_AND_BRAND).agg(
+        F.sum("sale_count").alias("sale_count"),
+        F.sum(F.col("units") * _unit(F.col("magnitude"))).alias("total_sales"),
+    )
+
+
+def _unit(magnitude: Column) -> Column:
+    return F.pow(2.0, magnitude * MAGNITUDE_BITS)
+
+
 class TotalsFromArchive(StreamJob):
     """Brand totals that open with the archive's revenue and skip the sales it already holds.
 
-    The archive is read once, at the first start; later starts use what was stored then.
+    The archive is read once, at the first start; later starts use what was stored then. Its ids are
+    stored in buckets, so a batch of any size goes to them and they are never shuffled.
     """
 
     name = "lifetime_sales_per_brand"
@@ -105,7 +129,9 @@ class TotalsFromArchive(StreamJob):
         super().__init__(workspace)
         self.archive = archive
         self.topic = workspace.topic(self.name)
-        self.archived_ids = workspace.log_table("archived_ids", "transactionId string")
+        self.archived_ids = workspace.bucketed_table(
+            "archived_ids", "transactionId string", "transactionId"
+        )
         self.totals = workspace.keyed_table(
             self.name,
             "productBrand string, opening_sales double, skipped_count long, added_count long, "
@@ -115,7 +141,7 @@ class TotalsFromArchive(StreamJob):
 
     def prepare(self) -> None:
         ids = self.archive.where(all_known("transactionId")).select("transactionId").distinct()
-        self.archived_ids.append(ids, "opening")
+        self.archived_ids.upsert(ids, "opening")
         opening = self.archive.select(
             "productBrand",
             F.zeroifnull("totalPrice").alias("opening_sales"),
@@ -139,10 +165,8 @@ class TotalsFromArchive(StreamJob):
             F.count("*").alias("messages"), sum_or_zero("totalPrice").alias("amount")
         )
         with cached(by_id, measure=True):
-            # The archive's ids are only scanned. An anti join of the batch would shuffle them all.
             ids = by_id.select("transactionId")
-            archived = rows_matching(self.archived_ids.read(), ids)
-            archived = archived.withColumn("is_archived", F.lit(True))
+            archived = self.archived_ids.read(matching=ids).withColumn("is_archived", F.lit(True))
             is_new = F.col("is_archived").isNull()
             amounts = join_on_keys(by_id, archived, ids.columns, "left").select(
                 "productBrand",

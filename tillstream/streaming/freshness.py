@@ -1,7 +1,8 @@
 """Watches how far the outputs of a job lag behind their topic."""
 
+import json
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,26 +10,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import SECOND
 from tillstream.operators.messages import encode_rows
-from tillstream.sources.topics import Source
+from tillstream.sources.topics import Offsets, Source, is_beyond, last_offsets
 from tillstream.streaming.job import RunningJob, StreamJob
 
 METRIC = "intake"
-EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+PARTITIONS = 64
 
 
-def report_intake(rows: DataFrame) -> DataFrame:
-    """A tap that puts the latest send time of each batch into its query's progress."""
-    return rows.observe(METRIC, F.max(F.unix_micros("msg_time")).alias("newest"))
+def report_intake(rows: DataFrame, partitions: int = PARTITIONS) -> DataFrame:
+    """A tap that puts each batch's last offset per partition into its query's progress.
+
+    `partitions` must be at least the topic's number, or the others' records seem never to be read.
+    """
+    ends = ", ".join(f"max(if(msg_partition = {n}, msg_offset, null))" for n in range(partitions))
+    return rows.observe(METRIC, F.expr(f"array({ends})").alias("offsets"))
 
 
 class FreshnessMonitor:
-    """Compares what each output has finished with what its topic holds.
+    """Compares the offsets that each output has finished with those that its topic holds.
 
     Start the job with `tap=report_intake` and call `check` now and then. An output is `current`
     if no record waits for it. It is `stalled` if it has not moved since the last check although a
-    record has waited longer than `patience`, and `lagging` otherwise. Waiting is measured against
-    the topic's newest record, so a quiet night raises no alert. For a job that skips the backlog,
-    `since` is when it subscribed.
+    record has waited longer than `patience`, and `lagging` otherwise. Send times only measure that
+    wait, against the topic's newest record, so a quiet night raises no alert and a sender's wrong
+    clock hides no backlog. For a job that skips the backlog, `since` is when it subscribed.
     """
 
     def __init__(
@@ -42,12 +47,12 @@ class FreshnessMonitor:
         self.source = source
         self.outputs = outputs
         self.patience = patience
-        self.origin = round(since.timestamp() * SECOND) if since else None
+        self.since = since
         self.alerts = job.workspace.topic(f"{job.name}_stalls")
         self.history = job.workspace.log_table(
             f"{job.name}_freshness",
             "check_number int, output_name string, topic_newest timestamp, "
-            "consumed_through timestamp, records_behind long, lag_seconds double, status string",
+            "consumed_offsets string, records_behind long, lag_seconds double, status string",
         )
 
     def check(self, running: RunningJob) -> DataFrame:
@@ -55,29 +60,24 @@ class FreshnessMonitor:
         earlier = (
             self.history.read()
             .groupBy("output_name")
-            .agg(
-                F.max("check_number").alias("check_number"),
-                F.max(F.unix_micros("consumed_through")).alias("through"),
-            )
+            .agg(F.max("check_number"), F.max_by("consumed_offsets", "check_number"))
             .collect()
         )
-        before = dict.fromkeys(self.outputs, self.origin)
-        before.update((row.output_name, row.through) for row in earlier)
-        through = {
-            name: _consumed_through(running.queries.get(name), before[name])
-            for name in self.outputs
-        }
-        number = max((row.check_number for row in earlier), default=0) + 1
-
-        moved = [name for name in self.outputs if through[name] != before[name]]
+        skipped = last_offsets(self.source.read(), self.since) if self.since and not earlier else {}
+        before = dict.fromkeys(self.outputs, skipped)
+        for name, _, offsets in earlier:
+            before[name] = {int(partition): end for partition, end in json.loads(offsets).items()}
+        consumed = {n: _consumed(running.queries.get(n), before[n]) for n in self.outputs}
+        number = max((number for _, number, _ in earlier), default=0) + 1
+
+        moved = [name for name in self.outputs if consumed[name] != before[name]]
         lag = F.zeroifnull((F.col("newest") - F.col("oldest_waiting")) / SECOND)
         overdue = ~F.col("output_name").isin(moved) & (lag > self.patience.total_seconds())
         status = F.when(F.col("records_behind") == 0, "current").when(overdue, "stalled")
-        findings = self._backlogs(through).withColumns(
+        findings = self._backlogs(consumed).withColumns(
             {
                 "check_number": F.lit(number),
                 "topic_newest": F.timestamp_micros("newest"),
-                "consumed_through": F.timestamp_micros("through"),
                 "lag_seconds": lag,
                 "status": status.otherwise("lagging"),
             }
@@ -86,28 +86,30 @@ class FreshnessMonitor:
         self.alerts.publish(encode_rows(stored.where(F.col("status") == "stalled")))
         return stored
 
-    def _backlogs(self, through: dict[str, int | None]) -> DataFrame:
+    def _backlogs(self, consumed: dict[str, Offsets]) -> DataFrame:
         """One row per output, from one pass over the records that the slowest has yet to reach."""
-        positions = through.values()
-        slowest = None if None in positions else EPOCH + timedelta(microseconds=min(positions))
+        begun = set.intersection(*map(set, consumed.values()))
+        slowest = {n: min(offsets[n] for offsets in consumed.values()) for n in begun}
         records, sent = self.source.read(since=slowest), F.unix_micros("msg_time")
-        backlogs = []
-        for name, position in through.items():
-            waiting = F.lit(True) if position is None else sent > position
-            backlogs.append(
-                F.struct(
-                    F.lit(name).alias("output_name"),
-                    F.lit(position).cast("long").alias("through"),
-                    F.max(sent).alias("newest"),
-                    F.count_if(waiting).alias("records_behind"),
-                    F.min(F.when(waiting, sent)).alias("oldest_waiting"),
-                )
+        backlogs = [
+            F.struct(
+                F.lit(name).alias("output_name"),
+                F.lit(json.dumps(offsets, sort_keys=True)).alias("consumed_offsets"),
+                F.max(sent).alias("newest"),
+                F.count_if(is_beyond(offsets)).alias("records_behind"),
+                F.min(F.when(is_beyond(offsets), sent)).alias("oldest_waiting"),
             )
+            for name, offsets in consumed.items()
+        ]
         return records.agg(F.array(backlogs).alias("backlogs")).select(F.inline("backlogs"))
 
 
-def _consumed_through(query: StreamingQuery | None, known: int | None) -> int | None:
-    """The latest send time in a query's finished batches, or what was known before them."""
-    batches = query.recentProgress if query else []
-    reported = [b.observedMetrics[METRIC].newest for b in batches if METRIC in b.observedMetrics]
-    return max((time for time in (known, *reported) if time is not None), default=None)
+def _consumed(query: StreamingQuery | None, known: Offsets) -> Offsets:
+    """The last offsets in a query's finished batches, or what was known before them."""
+    consumed = dict(known)
+    for batch in query.recentProgress if query else []:
+        if METRIC in batch.observedMetrics:
+            for partition, offset in enumerate(batch.observedMetrics[METRIC].offsets):
+                if offset is not None:
+                    consumed[partition] = max(offset, consumed.get(partition, offset))
+    return consumed

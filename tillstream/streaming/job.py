@@ -9,7 +9,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.folders import Folder
 from tillstream.session import SHUFFLE_PARTITIONS, is_local, scoped_settings
 from tillstream.sources.topics import Source, Start
 from tillstream.sources.workspace import Workspace
@@ -17,15 +16,7 @@ from tillstream.sources.workspace import Workspace
 AT_ONCE = "0 seconds"
 WATCH_SECONDS = 0.2
 
-# On a mounted folder the default manager starts several shell processes for each rename.
-MOUNTED_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    )
-}
-
-# Applied to the rows that feed a job's outputs, which have a `msg_time`, in order to observe them.
+# Applied to the rows that feed a job's outputs, which have their position, to observe them.
 Tap = Callable[[DataFrame], DataFrame]
 
 
@@ -39,8 +30,8 @@ class Output:
 
     `write` gets each micro-batch and a tag, which is the same when that batch is replayed and
     differs for every other batch, even after a lost checkpoint. It may instead be a folder for
-    Spark's own Parquet sink, which other streams can read. `settings` are session settings for
-    this query alone.
+    Spark's own Parquet sink, which takes `sink_options` and which other streams can read.
+    `settings` are session settings for this query alone.
     """
 
     name: str
@@ -49,6 +40,7 @@ class Output:
     mode: str = "append"
     interval: str = AT_ONCE
     settings: Mapping[str, str] = field(default_factory=dict)
+    sink_options: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, checkpoint: str, live: bool) -> StreamingQuery:
         spark = self.rows.sparkSession
@@ -57,9 +49,8 @@ class Output:
         if callable(self.write):
             writer = writer.foreachBatch(self._write_batch)
         else:
-            writer = writer.format("parquet").option("path", self.write)
-        manager = MOUNTED_CHECKPOINTS if Folder(spark, checkpoint).is_mounted() else {}
-        with scoped_settings(spark, {**manager, **self.settings}):
+            writer = writer.format("parquet").options(path=self.write, **self.sink_options)
+        with scoped_settings(spark, self.settings):
             return writer.option("checkpointLocation", checkpoint).start()
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,5 +1,7 @@
 """The main stream job: from the sales topic to the archive and the four totals topics."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tillstream.folders import stream_parquet
 from tillstream.operators.changelog import keyed_totals, snapshot
 from tillstream.operators.messages import decode_sales
 from tillstream.operators.totals import ROLLUPS
-from tillstream.schemas import traced_sale
+from tillstream.schemas import POSITION, traced_sale
 from tillstream.session import batch_bytes
 from tillstream.sources.database import DatabaseTable
 from tillstream.sources.workspace import Workspace
@@ -16,6 +18,9 @@ from tillstream.streaming.archiving import Archiver
 from tillstream.streaming.job import Output, RunningJob, StreamJob, Tap
 from tillstream.streaming.running_totals import RunningTotals
 
+# Kept beside the checkpoints, because the sink's log of written batches is only valid with them.
+STAGE = "decoded_sales"
+
 
 class SalesJob(StreamJob):
     """Five outputs with a checkpoint each, so that a slow database does not delay the totals."""
@@ -49,16 +54,27 @@ class StagedSalesJob(SalesJob):
     A sixth query reads and parses the topic once, and each total then reads just two columns. That
     pays for a heavy feed or a long backlog. A light feed is better off with `SalesJob`, which has
     one micro-batch less of delay and keeps no second copy of the sales.
+
+    That copy is retained like a topic: after `retention` its files are no longer offered to the
+    outputs, and `expired` lists them. No output may be down for longer.
     """
 
     name = "staged_sales"
+    retention = timedelta(days=7)
+
+    def expired(self) -> DataFrame:
+        """The `path` of each staged file that is past its retention."""
+        stage = f"{self.workspace.checkpoints(self.name)}/{STAGE}"
+        files = self.workspace.spark.read.format("binaryFile").load(f"{stage}/*.parquet")
+        cutoff = F.current_timestamp() - self.retention
+        return files.where(F.col("modificationTime") < cutoff).select("path")
 
     def _launch(self, records: DataFrame, checkpoints: str, live: bool, tap: Tap) -> RunningJob:
-        spark = self.workspace.spark
-        # Beside the checkpoints, because the sink's log of written batches is only valid with them.
-        stage = f"{checkpoints}/decoded_sales"
-        decoder = Output("decoder", decode_sales(tap(records), keep=["msg_time"]), stage)
-        sales = tap(stream_parquet(spark, stage, traced_sale("msg_time"), batch_bytes(spark)))
+        spark, stage = self.workspace.spark, f"{checkpoints}/{STAGE}"
+        retention = {"retention": f"{self.retention // timedelta(seconds=1)}s"}
+        decoded = decode_sales(tap(records), keep=POSITION)
+        decoder = Output("decoder", decoded, stage, sink_options=retention)
+        sales = tap(stream_parquet(spark, stage, traced_sale(*POSITION), batch_bytes(spark)))
         outputs = [part.output_of(sales) for part in self.parts]
 
         running = RunningJob([decoder], checkpoints, live)
