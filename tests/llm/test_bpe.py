@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_c
 from tillstream.llm import bpe
 from tillstream.llm.documents import tokenizer_file
 
-FRAGMENTS = ["a", "an", "the", "ing", " ", "  ", "\n", "'", "'ll", "s", "1", "é", "你", "🙂", "\u00a0"]
+FRAGMENTS = ["an", "the", "ing", "  ", "'ll", *"as1 \n'é你🙂\u00a0"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 BYTES = {bytes([byte]): byte for byte in range(256)}
 

@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 from tillstream.llm.components import find_roots
 
@@ -13,9 +14,9 @@ def smallest_reachable(nodes, links):
 
 def test_a_shuffled_chain_a_star_and_later_links(spark):
     chain = random.Random(1).sample(range(-20, 40), 60)
-    first = [*zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(100, 200)), (7, 7)]
+    first = [*pairwise(chain), *((500, leaf) for leaf in range(100, 200)), (7, 7)]
     later = [(150, 900), (900, 50)]
     known = find_roots(spark.createDataFrame(first, "a long, b long"))
     roots = find_roots(spark.createDataFrame(later, "a long, b long"), known)
     expected = smallest_reachable({node for link in first + later for node in link}, first + later)
-    assert sorted(roots.collect()) == sorted(item for item in expected.items() if item[0] != item[1])
+    assert sorted(roots.collect()) == sorted((n, root) for n, root in expected.items() if n > root)

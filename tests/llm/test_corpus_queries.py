@@ -132,6 +132,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
 
 def test_all_stages_but_the_last_return_the_columns_of_documents(spark):
-    docs = documents(spark, [(1, prose(1, 60), "en", "a", 359), (2, None, None, None, None)], DOCUMENTS)
+    rows = [(1, prose(1, 60), "en", "a", 359), (2, None, None, None, None)]
+    docs = documents(spark, rows, DOCUMENTS)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, with_clashing_columns(docs), "").dtypes == docs.dtypes

@@ -60,7 +60,8 @@ def replaced(spark):
 
 def test_clean_texts_are_unchanged(replaced):
     for text in CLEAN:
-        assert (replaced[text].text, replaced[text].kinds, replaced[text].kind) == (text, [], "mine")
+        row = replaced[text]
+        assert (row.text, row.kinds, row.kind) == (text, [], "mine")
 
 
 @pytest.mark.parametrize("value", FORMATTED)
@@ -111,7 +112,7 @@ def test_names_keep_their_script(replaced):
 
 def test_a_crowded_format_stays_distinct_and_clear_of_real_values(spark):
     values = [f"{number:03}" for number in range(150)]
-    entities = spark.createDataFrame([("phone", value) for value in values * 2], "kind string, value string")
+    entities = spark.createDataFrame([("phone", value) for value in values * 2], ["kind", "value"])
     surrogates = {row.value: row.surrogate for row in assign_surrogates(entities, KEY).collect()}
     assert sorted(surrogates) == values
     assert len(set(surrogates.values()) - set(values)) == len(values)
@@ -121,7 +122,8 @@ def test_the_key_decides_and_rows_need_no_id(spark, replaced):
     text = "see 078-05-1120, now"
     docs = documents(spark, [(None, text), (None, "clean"), (1, text), (1, text), (1, "clean")])
     same, other = (
-        sorted(row.text for row in replace_personal_data(docs, key).collect()) for key in (KEY, b"2")
+        sorted(row.text for row in replace_personal_data(docs, key).collect())
+        for key in (KEY, b"another")
     )
     assert same == ["clean"] * 2 + [replaced[text].text] * 3 != other
 

@@ -44,7 +44,8 @@ def test_frequent_lines_go_within_their_host_and_copies_count_once(spark):
     ]
     result = by_id(apply_quality_rules(documents(spark, rows, SOURCED)))
     assert [result[n].text for n in range(5)] == [f"{prose(n + 10, 60)}\n" for n in range(5)]
-    assert (result[5].n_removed_words, result[5].depleted, result[5].base_failed) == (44, True, False)
+    assert result[5].n_removed_words == 44
+    assert result[5].depleted and not result[5].base_failed
     assert [doc_id for doc_id, row in result.items() if not row.kept] == [5]
     assert all(result[doc_id].text == text for doc_id, text, _ in rows[6:])
 
@@ -54,4 +55,5 @@ def test_the_limit_grows_with_the_host_up_to_a_ceiling(spark):
     docs = documents(spark, rows, SOURCED)
     for ceiling, removals in ((100, 0), (7, 8)):
         rules = QualityRules(line_share=0.5, most_line_limit=ceiling)
-        assert apply_quality_rules(docs, rules=rules).where("n_removed_lines > 0").count() == removals
+        judged = apply_quality_rules(docs, rules=rules)
+        assert judged.where("n_removed_lines > 0").count() == removals

@@ -18,7 +18,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
         ("http://example.com?u=/en/", "example.com", "", None, "allow"),
         ("http://example.com/EN/1", "example.com", "/EN/1", "com/", "allow"),
         ("http://a.example.com/en/#x", "a.example.com", "/en/", "example.com/en/", "block"),
-        ("x://m.www.example.com/en/?a", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://m.www.example.com/en/?", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://É.NET/fr/a://b", "É.net", "/fr/a://b", "net/fr/", "block"),
         ("http://example.net:80/es/", "example.net:80", "/es/", None, "allow"),

@@ -1,7 +1,7 @@
 """Each operator with its usual settings, as a function of a session and a folder of tables.
 
-The folder holds `documents`, `pages`, `labels` and `conversations` as `<name>.parquet`. Where DuckDB
-can state a result, the statement stands beside the query, for the tests to compare with.
+The folder holds `documents`, `pages`, `labels` and `conversations` as `<name>.parquet`. Where
+DuckDB can state a result, the statement stands beside the query, for the tests to compare with.
 """
 
 from pyspark.sql import DataFrame, SparkSession

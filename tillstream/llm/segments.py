@@ -25,7 +25,8 @@ def encode_by_segment(
     cuts = np.flatnonzero(cuts)
     coded = pc.dictionary_encode(strings_at(data, cuts))
     ids = encode(coded.dictionary).take(coded.indices)
-    return pa.LargeListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
+    first_segments = np.searchsorted(cuts, bounds)
+    return pa.LargeListArray.from_arrays(ids.offsets.take(first_segments), ids.values)
 
 
 def joints(data: np.ndarray) -> np.ndarray:
