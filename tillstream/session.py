@@ -81,7 +81,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tillstream-")
+        folder = f"{tempfile.gettempdir()}/tillstream-{uuid.uuid4().hex}"
+        Folder(spark, folder).create(until_exit=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
