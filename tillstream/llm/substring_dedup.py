@@ -99,7 +99,9 @@ def repeated_spans(
     def settle(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _settle_bucket(parcels, window)
 
-    parcels = corpus.mapInArrow(partial(_pack, routing=routing), "bucket int, parcel binary")
+    # Sorted, so that a task that is run again forms the same batches, and so the same parcels.
+    in_order = corpus.sortWithinPartitions("doc_id")
+    parcels = in_order.mapInArrow(partial(_pack, routing=routing), "bucket int, parcel binary")
     by_bucket = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
     return _merge_spans(by_bucket.applyInArrow(settle, _SPANS))
 
