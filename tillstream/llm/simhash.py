@@ -68,8 +68,8 @@ def _fingerprint_rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[
         counts = np.where(widths > 0, words.counts() - widths + 1, 0)
         owners = owners_of(counts)
         shingles = words.phrases(ranges(words.bounds[:-1], counts), widths[owners])
-        hash_bytes = hashes_of(shingles, SHINGLE_SEED).view(np.uint8).reshape(-1, 8)
-        tallies = (np.bincount(owners * 256 + byte, None, 256 * len(batch)) for byte in hash_bytes.T)
+        hash_bytes = hashes_of(shingles, SHINGLE_SEED).view(np.uint8).reshape(-1, 8).T
+        tallies = (np.bincount(owners * 256 + byte, None, 256 * len(batch)) for byte in hash_bytes)
         votes = np.hstack([tally.reshape(-1, 256) @ _BITS_OF_BYTES for tally in tallies])
         bits = np.packbits(2 * votes > counts[:, None], bitorder="little")
         yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": bits.view(np.int64)})
