@@ -37,7 +37,8 @@ def test_the_lines_kept_are_those_of_comparing_every_pair(spark):
 
     rows = [*enumerate(texts), (10, texts[10]), (None, texts[10])]
     docs = with_clashing_columns(documents(spark, rows), "removed", "content")
-    result = remove_duplicate_lines(docs, LineSimilarity(bands=16, band_rows=2)).collect()
+    similarity = LineSimilarity(bands=16, band_rows=2, block_lines=3)
+    result = remove_duplicate_lines(docs, similarity).collect()
     assert len(result) == len(rows)
     for row in result:
         text = dict(rows)[row.doc_id]
@@ -55,3 +56,12 @@ def test_the_usual_banding_finds_pairs_just_above_the_threshold_and_none_below(s
     assert 150 < len(alike) < 300
     assert found <= alike
     assert len(found) >= 0.97 * len(alike)
+
+
+def test_lines_that_both_miss_the_most_frequent_one_still_find_each_other(spark):
+    frequent = prose(1, 60)
+    twins = [f"{frequent} {prose(seed, 20)}{end}" for seed in range(2, 42) for end in ".!"]
+    docs = documents(spark, enumerate([*twins, frequent, frequent]))
+    removed = duplicate_lines(docs, LineSimilarity(bands=1, band_rows=1, block_lines=8)).collect()
+    expected = [(second, second - 1) for second in range(1, 82, 2)]
+    assert sorted((row.doc_id, row.keep_doc_id) for row in removed) == expected

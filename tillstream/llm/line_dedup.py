@@ -4,9 +4,11 @@
 2. Each distinct line gets a MinHash signature of all its character shingles, cut into bands. Lines
    that agree in a band share a bucket.
 3. Each line of a bucket is compared, by exact Jaccard similarity, with the bucket's most frequent
-   line, and union-find joins the matches. A family of variants thus costs one comparison each.
-4. Lines that share a bucket but still no component are compared as well, so the components are
-   those that comparing everything within the buckets would give.
+   line, the pivot. A family of variants thus costs one comparison each.
+4. A line that misses the pivot is held against the rest of its bucket, by a test on bitmaps that no
+   match can fail, and compared exactly with those that pass. The links therefore connect all that
+   comparing everything within the buckets would.
+5. Union-find joins the linked lines, and each component keeps its first.
 """
 
 from dataclasses import dataclass
@@ -14,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.components import find_roots, to_root
+from tillstream.llm.components import find_roots
 from tillstream.llm.documents import annotate, bind, without_lines
 from tillstream.llm.staging import stage
 from tillstream.operators.joins import join_on_keys
@@ -25,7 +27,7 @@ _KEY = ["high", "low"]
 _CHAR_BYTES = 4
 # Minima over this many shingles are taken in registers before the aggregate sees them.
 _SHINGLES_PER_ROW = 16
-_BLOCK_LINES = 1024
+_BITMAP_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -33,12 +35,14 @@ class LineSimilarity:
     """When lines are near duplicates, and the banding that finds them.
 
     By default a pair shares a bucket with probability 0.985 at the threshold, and 0.9998 at 0.9.
+    A shingle is known by its 64-bit hash. One task holds about `block_lines` lines of a bucket.
     """
 
     shingle_chars: int = 8
     threshold: float = 0.8
     bands: int = 8
     band_rows: int = 4
+    block_lines: int = 256
 
 
 def remove_duplicate_lines(docs: DataFrame, similarity: LineSimilarity | None = None) -> DataFrame:
@@ -73,14 +77,15 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity | None = None) -
     lines = _lines(docs)
     distinct = stage(_signed(lines, similarity).withColumn("node", F.monotonically_increasing_id()))
     members = _bucket_members(distinct)
-    contents = _contents(lines, distinct.join(members, "node", "left_semi"))
+    contents = stage(_with_content(distinct.join(members, "node", "left_semi"), docs))
 
     with_pivots = members.where("node != pivot").select("node", "pivot")
-    roots = find_roots(_verified(with_pivots, contents, similarity))
-    roots = find_roots(_verified(_unjoined_pairs(members, roots), contents, similarity), roots)
+    by_pivots = _links(with_pivots, contents, similarity)
+    others = _links(_past_pivots(members, by_pivots, contents, similarity), contents, similarity)
+    keepers = _keepers(distinct, contents, find_roots(by_pivots.union(others)))
 
     return (
-        join_on_keys(lines.drop("content"), _keepers(distinct, roots), _KEY, "inner")
+        join_on_keys(lines.drop("content"), keepers.hint("shuffle_hash"), _KEY, "inner")
         .where(F.col("place") != F.col("keeper"))
         .select("place.*", "keeper.*")
         .toDF("doc_id", "line", "keep_doc_id", "keep_line")
@@ -89,9 +94,10 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity | None = None) -
 
 def _lines(docs: DataFrame) -> DataFrame:
     numbered = F.posexplode(F.split("text", "\n")).alias("line", "content")
+    filled = (F.ascii("content") > ord(" ")) | F.col("content").rlike(r"\S")
     return (
         docs.select(F.col("doc_id").cast("long"), numbered)
-        .where(F.col("doc_id").isNotNull() & F.col("content").rlike(r"\S"))
+        .where(F.col("doc_id").isNotNull() & filled)
         .select(
             F.xxhash64("content").alias("high"),
             F.xxhash64(F.lit(1), "content").alias("low"),
@@ -139,84 +145,113 @@ def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _bucket_members(distinct: DataFrame) -> DataFrame:
-    """(bucket, node, pivot) for the buckets that hold more than one line."""
+    """(bucket, node, size, pivot) for the buckets that hold more than one line."""
     banded = distinct.select("node", "copies", F.explode("buckets").alias("bucket"))
-    shared = (
+    shared = stage(
         banded.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.max_by("node", "copies").alias("pivot"))
         .where("size > 1")
-        .drop("size")
-    )
-    return stage(join_on_keys(banded.drop("copies"), stage(shared), ["bucket"], "inner"))
+    ).hint("shuffle_hash")
+    return stage(join_on_keys(banded.drop("copies"), shared, ["bucket"], "inner"))
 
 
-def _contents(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The text of the wanted lines by node, each fetched from its first place."""
-    placed = lines.select("place.*", "content").join(wanted, ["doc_id", "line"])
-    return stage(placed.where(F.xxhash64("content") == F.col("high")).select("node", "content"))
+def _with_content(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The wanted lines with their text, each fetched from its first place."""
+    by_document = wanted.groupBy("doc_id").agg(
+        F.collect_list(F.struct("node", *_KEY, "doc_id", "line")).alias("wanted")
+    )
 
+    def fetch(lines: Column) -> Column:
+        return F.transform("wanted", lambda at: at.withField("content", F.get(lines, at["line"])))
 
-def _unjoined_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Lines of one bucket and different components.
+    found = docs.select("doc_id", "text").join(by_document.hint("shuffle_hash"), "doc_id")
+    fetched = found.select(F.inline(bind(F.split("text", "\n"), fetch)))
+    return fetched.where(F.xxhash64("content") == F.col("high"))
 
-    Only the lines outside their pivot's component look for partners, and a large bucket is dealt
-    into blocks so that no one task holds it.
-    """
-    labelled = to_root(members.withColumn("root", F.col("node")), "root", roots)
-    labelled = to_root(labelled, "pivot", roots).withColumn("outside", F.expr("root != pivot"))
-    labelled = stage(labelled.drop("pivot"))
-    # In a bucket of two, the one pair has been compared already.
-    mixed = (
-        labelled.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.bool_or("outside").alias("mixed"))
-        .where("mixed AND size > 2")
-        .select("bucket", F.ceil(F.col("size") / _BLOCK_LINES).alias("blocks"))
+
+def _links(pairs: DataFrame, contents: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs of nodes, as (a, b), whose sets of shingles reach the threshold."""
+    pairs = pairs.toDF("a", "b").distinct()
+    for end in ("a", "b"):
+        named = contents.select("node", "content").toDF(end, f"text_{end}")
+        pairs = join_on_keys(pairs, named, [end], "inner")
+    sets = {f"set_{end}": _shingles(f"text_{end}", similarity) for end in ("a", "b")}
+    jaccard = F.expr("size(array_intersect(set_a, set_b)) / size(array_union(set_a, set_b))")
+    measured = stage(pairs.withColumns(sets).select("a", "b", jaccard.alias("jaccard")))
+    return measured.where(F.col("jaccard") >= similarity.threshold).drop("jaccard")
+
+
+def _past_pivots(
+    members: DataFrame, by_pivots: DataFrame, contents: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    """The pairs that a line which missed its pivot may still form within that bucket."""
+    matched = by_pivots.toDF("node", "pivot").withColumn("missed", F.lit(False))
+    judged = stage(
+        members.where("size > 2 AND node != pivot")
+        .join(matched, ["node", "pivot"], "left")
+        .fillna({"missed": True})
     )
-    crowd = stage(join_on_keys(labelled, mixed, ["bucket"], "inner"))
-    seekers = crowd.where("outside").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    mixed = judged.where("missed").select("bucket").distinct()
+    crowd = join_on_keys(judged, mixed, ["bucket"], "left_semi")
+    bitmaps = _bitmaps(contents.join(crowd, "node", "left_semi"), similarity)
+    blocks = F.ceil(F.col("size") / similarity.block_lines)
+    crowd = stage(crowd.join(bitmaps, "node").withColumn("blocks", blocks))
+
+    seekers = crowd.where("missed").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
     dealt = crowd.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     tasks = shuffle_partitions(members.sparkSession)
+    words = range(_BITMAP_WORDS)
+    differing = sum(F.expr(f"bit_count(one.bits[{n}] ^ other.bits[{n}])") for n in words)
+    both = F.col("one.shingles") + F.col("other.shingles")
     return (
         seekers.alias("one")
         .join(dealt.repartition(tasks, "bucket", "block").alias("other"), ["bucket", "block"])
-        .where("one.root != other.root AND (NOT other.outside OR one.node < other.node)")
+        .where("NOT other.missed OR one.node < other.node")
+        .where((both - differing) / (both + differing) >= similarity.threshold)
         .select("one.node", "other.node")
     )
 
 
-def _verified(pairs: DataFrame, contents: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs whose sets of shingles, taken as text, reach the threshold."""
-    pairs = pairs.toDF("x", "y").selectExpr("least(x, y) a", "greatest(x, y) b").distinct()
-    for end in ("a", "b"):
-        pairs = join_on_keys(pairs, contents.toDF(end, f"content_{end}"), [end], "inner")
-    left, right = (_shingles(f"content_{end}", similarity.shingle_chars) for end in ("a", "b"))
-
-    def jaccard(a: Column, b: Column) -> Column:
-        return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+def _bitmaps(contents: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line's number of distinct `shingles`, and `bits` of which each shingle flips one.
 
-    alike = bind(left, lambda a: bind(right, lambda b: jaccard(a, b))) >= similarity.threshold
-    return pairs.where(alike).select("a", "b")
+    Common shingles cancel out, so two lines differ in at least as many shingles as bits.
+    """
+    shingle = F.explode(F.array_distinct(_shingles("content", similarity))).alias("shingle")
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(_BITMAP_WORDS)).alias("word")
+    words = [F.expr(f"bit_xor(if(word = {n}, flips, 0))") for n in range(_BITMAP_WORDS)]
+    return (
+        contents.select("node", "content")
+        .distinct()
+        .select("node", shingle)
+        .groupBy("node", word)
+        .agg(F.count("*").alias("shingles"), F.expr("bit_xor(1L << int(shingle & 63)) AS flips"))
+        .groupBy("node")
+        .agg(F.sum("shingles").alias("shingles"), F.array(words).alias("bits"))
+    )
 
 
-def _keepers(distinct: DataFrame, roots: DataFrame) -> DataFrame:
+def _keepers(distinct: DataFrame, compared: DataFrame, roots: DataFrame) -> DataFrame:
     """The place of the line that stays, for each line that has copies or similar lines."""
-    linked = roots.union(roots.select("root", "root").distinct())
-    repeated = stage(
-        distinct.join(linked, "node", "left")
-        .where("copies > 1 OR root IS NOT NULL")
-        .select(*_KEY, "doc_id", "line", F.coalesce("root", "node").alias("root"))
+    place = F.struct("doc_id", "line")
+    rooted = compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    firsts = rooted.groupBy("root").agg(F.min(place).alias("keeper"))
+    return (
+        join_on_keys(rooted, firsts, ["root"], "inner")
+        .where(place != F.col("keeper"))
+        .select(*_KEY, "keeper")
+        .union(distinct.where("copies > 1").select(*_KEY, place))
+        .groupBy(_KEY)
+        .agg(F.min("keeper").alias("keeper"))
     )
-    firsts = repeated.groupBy("root").agg(F.min(F.struct("doc_id", "line")).alias("keeper"))
-    return join_on_keys(repeated, firsts, ["root"], "inner").select(*_KEY, "keeper")
 
 
-def _shingles(column: str, size: int) -> Column:
-    width = size * _CHAR_BYTES
+def _shingles(column: str, similarity: LineSimilarity) -> Column:
+    width = similarity.shingle_chars * _CHAR_BYTES
 
     def cut(chars: Column) -> Column:
         offsets = F.sequence(F.lit(1), _last_offset(chars, width), F.lit(_CHAR_BYTES))
-        # As strings, which set operations hash; binary values they would compare one by one.
-        return F.transform(offsets, lambda at: F.substring(chars, at, width).cast("string"))
+        return F.transform(offsets, lambda at: F.xxhash64(F.substring(chars, at, width)))
 
     return bind(_fixed_width(F.col(column)), cut)
 
