@@ -146,4 +146,4 @@ def _name_parts(text: Column) -> Column:
         return F.transform(F.regexp_extract_all(untitled, F.lit(_NAME), 0), describe)
 
     persons = F.array_distinct(F.regexp_extract_all(text, F.lit(_whole_words(_PERSON)), 0))
-    return F.sort_array(F.flatten(F.transform(persons, parts_of)))
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(persons, parts_of))))
