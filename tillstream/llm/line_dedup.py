@@ -27,6 +27,8 @@ _KEY = ["high", "low"]
 _CHAR_BYTES = 4
 # Minima over this many shingles are taken in registers before the aggregate sees them.
 _SHINGLES_PER_ROW = 16
+# The end of the lowest eighth of the 64-bit numbers.
+_NEAR = (1 << 61) - (1 << 63)
 _BITMAP_WORDS = 32
 
 
@@ -34,8 +36,9 @@ _BITMAP_WORDS = 32
 class LineSimilarity:
     """When lines are near duplicates, and the banding that finds them.
 
-    By default a pair shares a bucket with probability 0.985 at the threshold, and 0.9998 at 0.9.
-    A shingle is known by its 64-bit hash. One task holds about `block_lines` lines of a bucket.
+    By default a pair shares a bucket with probability 0.985 at the threshold and 0.9998 at 0.9;
+    lines of only 25 characters do with 0.89 at the threshold. A shingle is known by its 64-bit
+    hash. One task holds about `block_lines` lines of a bucket.
     """
 
     shingle_chars: int = 8
@@ -118,17 +121,6 @@ def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         )
         for step in range(_SHINGLES_PER_ROW)
     }
-    # The least of hash XOR mask is the hash nearest to the mask. With masks spread evenly, each
-    # reads its own range of one hash function, and borrows from the next range if that is empty.
-    count = similarity.bands * similarity.band_rows
-    masks = [(number << 64) // count - (1 << 63) for number in range(count)]
-    minima = [
-        F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))") for mask in masks
-    ]
-    buckets = [
-        F.xxhash64(F.lit(band), *minima[band :: similarity.bands])
-        for band in range(similarity.bands)
-    ]
     stride = F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES)
     return (
         lines.groupBy(_KEY)
@@ -140,16 +132,40 @@ def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .select("*", "place.*", F.explode(F.sequence(F.lit(1), last, stride)).alias("offset"))
         .withColumns(hashes)
         .groupBy(described)
-        .agg(F.array(*buckets).alias("buckets"))
+        .agg(F.array(_buckets(list(hashes), similarity)).alias("buckets"))
     )
 
 
+def _buckets(hashes: list[str], similarity: LineSimilarity) -> list[Column]:
+    """One aggregate per band over the columns of shingle hashes.
+
+    The least of hash XOR mask picks the hash nearest to the mask, so evenly spread masks stand in
+    for permutations. All bands but the first look no further than `_NEAR`, which spares the
+    processor most mispredicted branches, and take the first band's pick where they find nothing.
+    """
+    count = similarity.bands * similarity.band_rows
+
+    def nearest(number: int, *ceiling: str) -> str:
+        mask = (number << 64) // count - (1 << 63)
+        return f"min(least({', '.join([*ceiling, *(f'{name} ^ {mask}L' for name in hashes)])}))"
+
+    def pick(band: int, first: int) -> Column:
+        near = f"nullif({nearest(first + band, f'{_NEAR}L')}, {_NEAR}L)" if band else "NULL"
+        return F.expr(f"coalesce({near}, {nearest(first)})")
+
+    firsts = range(0, count, similarity.bands)
+    bands = range(similarity.bands)
+    return [F.xxhash64(F.lit(band), *(pick(band, first) for first in firsts)) for band in bands]
+
+
 def _bucket_members(distinct: DataFrame) -> DataFrame:
     """(bucket, node, size, pivot) for the buckets that hold more than one line."""
     banded = distinct.select("node", "copies", F.explode("buckets").alias("bucket"))
+    # Ties go the same way in every band, so that two lines are compared once.
+    standing = F.expr("(least(copies, 1000000) << 40) + (xxhash64(node) >>> 24)")
     shared = stage(
         banded.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.max_by("node", "copies").alias("pivot"))
+        .agg(F.count("*").alias("size"), F.max_by("node", standing).alias("pivot"))
         .where("size > 1")
     ).hint("shuffle_hash")
     return stage(join_on_keys(banded.drop("copies"), shared, ["bucket"], "inner"))
@@ -200,14 +216,16 @@ def _past_pivots(
     seekers = crowd.where("missed").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
     dealt = crowd.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     tasks = shuffle_partitions(members.sparkSession)
-    words = range(_BITMAP_WORDS)
-    differing = sum(F.expr(f"bit_count(one.bits[{n}] ^ other.bits[{n}])") for n in words)
+    counts = F.zip_with("one.bits", "other.bits", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
     both = F.col("one.shingles") + F.col("other.shingles")
+    at_most = F.aggregate(
+        counts, F.lit(0), lambda total, n: total + n, lambda total: (both - total) / (both + total)
+    )
     return (
         seekers.alias("one")
         .join(dealt.repartition(tasks, "bucket", "block").alias("other"), ["bucket", "block"])
         .where("NOT other.missed OR one.node < other.node")
-        .where((both - differing) / (both + differing) >= similarity.threshold)
+        .where(at_most >= similarity.threshold)
         .select("one.node", "other.node")
     )
 
