@@ -102,6 +102,23 @@ def test_empty_tables_give_empty_results(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.surrogate_texts,
+        queries.fuzzy_line_removals,
+        queries.bpe_round_trip,
+        queries.substring_removals,
+        queries.quality_verdicts,
+        queries.exact_duplicate_groups,
+    ],
+)
+def test_documents_without_a_single_word_keep_their_rows(spark, tmp_path, query):
+    rows = [(1, None, None, None, None), (2, "", "en", "a", 0)]
+    documents(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(row.doc_id for row in query(spark, str(tmp_path)).collect()) == [1, 2]
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The address is made up for the test.
     address, long_text = "kim@example.org", prose(2, 20_000)
