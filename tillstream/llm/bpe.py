@@ -8,9 +8,10 @@ so appending costs only the new bytes, and an edit only the words that it touche
 
 import base64
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
+from os.path import commonprefix
 from pathlib import Path
 
 import ahocorasick
@@ -27,7 +28,7 @@ from tillstream.llm.words import offsets_of, slices
 # The split of a text into pieces that goes with the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHED_PIECES = 1 << 17
+_SLICE_BYTES = 8 << 20
 _CACHED_PAIRS = 1 << 18
 _IDS = pa.list_(pa.int32())
 
@@ -51,10 +52,15 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         encoder = PrefixEncoder(ranks)
 
         def encode(segments: pa.Array) -> pa.LargeListArray:
-            encoded = map(encoder.encode, segments.to_numpy(zero_copy_only=False))
-            return pa.array(encoded, pa.large_list(pa.int32()))
-
-        for batch in slices(batches, size=8 << 20):
+            split = map(encoder.split, segments.to_numpy(zero_copy_only=False))
+            pieces = pa.array(split, pa.large_list(pa.binary()))
+            distinct = pieces.values.unique().sort()
+            encoded = encoder.encode_pieces(distinct.to_numpy(zero_copy_only=False))
+            by_piece = pa.array(encoded, pa.large_list(pa.int32()))
+            ids = by_piece.take(pc.index_in(pieces.values, distinct))
+            return pa.LargeListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
+
+        for batch in slices(batches, size=_SLICE_BYTES):
             ids = encode_by_segment(batch["text"], encode).cast(_IDS)
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
 
@@ -129,17 +135,24 @@ class PrefixEncoder:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._longest = max(map(len, ranks))
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self.split = regex.compile(SPLIT_PATTERN).findall
         self._endings = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
         self._endings.make_automaton()
         self._merges = cache(self._trace_merges)
         self._may_follow = lru_cache(_CACHED_PAIRS)(self._test_pair)
-        self._piece_ids = lru_cache(_CACHED_PIECES)(self._encode_piece)
 
     def encode(self, text: str) -> list[int]:
-        return [token for piece in self._split(text) for token in self._piece_ids(piece)]
+        return list(chain.from_iterable(self.encode_pieces(map(str.encode, self.split(text)))))
+
+    def encode_pieces(self, pieces: Iterable[bytes]) -> Iterator[tuple[int, ...]]:
+        """Each piece is appended to what it shares with the one before, so sorting pays."""
+        table, previous = [], b""
+        for piece in pieces:
+            del table[len(commonprefix((previous, piece))) :]
+            yield self._read_piece(piece, self.extend(table, piece))
+            previous = piece
 
     def extend(self, table: list[int], piece: bytes) -> list[int]:
         """Complete, in place, a piece's table from that of any of its prefixes."""
@@ -160,25 +173,21 @@ class PrefixEncoder:
         low, high = before.end() - 1 if before else 0, after.end() - 1 if after else len(text)
         offset, untouched = len(text[:low].encode()), len(text[:start].encode())
         refilled, known = table[:offset], {}
-        for piece in map(str.encode, self._split(text[low:high])):
+        for piece in map(str.encode, self.split(text[low:high])):
             known[offset] = table[offset : min(offset + len(piece), untouched)]
             offset += len(piece)
-        for piece in map(str.encode, self._split(text[low:start] + insert + text[end:high])):
+        for piece in map(str.encode, self.split(text[low:start] + insert + text[end:high])):
             refilled += self.extend(known.get(len(refilled), [])[: len(piece)], piece)
         return text[:start] + insert + text[end:], refilled + table[offset:]
 
     def read_text(self, text: str, table: list[int]) -> list[int]:
         """The ids of a whole text from its table."""
         ids, end = [], 0
-        for piece in map(str.encode, self._split(text)):
+        for piece in map(str.encode, self.split(text)):
             start, end = end, end + len(piece)
             ids += self._read_piece(piece, table[start:end])
         return ids
 
-    def _encode_piece(self, text: str) -> tuple[int, ...]:
-        piece = text.encode()
-        return self._read_piece(piece, self.extend([], piece))
-
     def _read_piece(self, piece: bytes, table: list[int]) -> tuple[int, ...]:
         # A piece that is in the vocabulary is one token, even if no merges lead to it.
         if piece in self._ranks:
