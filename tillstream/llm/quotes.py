@@ -18,9 +18,9 @@ from tillstream.operators.ordering import with_running_sums
 
 _MARKS = r"^[ \t]*+>[ \t>]*+"
 # The line with which mail programs introduce a quote, in English, German, French and Spanish.
-_ATTRIBUTION = r"(?md)^.{0,200}(?:wrote|writes|schrieb.{0,100}|a écrit|escribió) ?:\s*+\z"
+_ATTRIBUTION = r"(?md)^.{0,200}(?:wrote|writes|schrieb.{0,100}|a écrit|escribió) ?:\z"
 _SENTENCE_END = r"[.!?]\s|[。！？]|\n\n"
-_OUTER_SPACE = r"\A\s++|(?<=\S)\s++\z"
+_SPACE = " \t\r\n"
 _MESSAGE = ["conv_id", "turn", "role", "digest"]
 
 
@@ -44,10 +44,10 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         F.xxhash64(text_of()).alias("digest"),
         passages(text_of()).alias("passages"),
     )
-    hashed = stage(
-        parsed.withColumn("passages", F.transform("passages", _hashed)).dropDuplicates(_MESSAGE)
-    )
-    numbered = stage(with_running_sums(hashed, _MESSAGE, message=F.lit(1)))
+    own = F.array_join(F.filter("passages", lambda passage: passage["level"] == 0)["text"], "\n\n")
+    divided = parsed.withColumns({"text": own, "passages": F.transform("passages", _hashed)})
+    distinct = stage(divided.dropDuplicates(_MESSAGE))
+    numbered = stage(with_running_sums(distinct.drop("text"), _MESSAGE, message=F.lit(1)))
     replies = stage(
         numbered.select(
             *_MESSAGE,
@@ -56,9 +56,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         ).join(_parents(numbered), "message", "left")
     )
     placed = replies.join(thread_order(replies.select("conv_id", "message", "parent")), "message")
-    own = F.filter("passages", lambda passage: passage["level"] == 0)["text"]
-    bodies = parsed.select(*_MESSAGE, F.array_join(own, "\n\n").alias("text"))
-    return join_on_keys(bodies.dropDuplicates(_MESSAGE), placed, _MESSAGE, "inner").select(
+    return join_on_keys(distinct, placed, _MESSAGE, "inner").select(
         "conv_id",
         "position",
         "turn",
@@ -76,25 +74,34 @@ def passages(text: Column) -> Column:
 
     def parse(line: Column) -> Column:
         level = F.length(F.translate(F.regexp_extract(line, _MARKS, 0), " \t", ""))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _MARKS, "").alias("text"))
+        quoted = F.struct(level.alias("level"), F.regexp_replace(line, _MARKS, "").alias("text"))
+        plain = F.struct(F.lit(0).alias("level"), line.alias("text"))
+        return F.when(F.left(F.ltrim(line, F.lit(" \t")), F.lit(1)) == ">", quoted).otherwise(plain)
 
     def runs(lines: Column) -> Column:
         def level(number: Column) -> Column:
             return F.get(lines, number)["level"]
 
         def passage(start: Column, end: Column) -> Column:
-            body = F.array_join(F.slice(lines, start + 1, end - start)["text"], "\n")
-            introduced = F.regexp_replace(body, _ATTRIBUTION, "")
-            body = F.when(level(end) > level(start), introduced).otherwise(body)
-            trimmed = F.regexp_replace(body, _OUTER_SPACE, "")
-            return F.struct(level(start).alias("level"), trimmed.alias("text"))
+            def unintroduced(body: Column) -> Column:
+                introduces = (level(end) > level(start)) & body.endswith(":")
+                shortened = _trimmed(F.regexp_replace(body, _ATTRIBUTION, ""))
+                return F.when(introduces, shortened).otherwise(body)
+
+            joined = _trimmed(F.array_join(F.slice(lines, start + 1, end - start)["text"], "\n"))
+            return F.struct(level(start).alias("level"), bind(joined, unintroduced).alias("text"))
 
         numbers = F.sequence(F.lit(1), F.size(lines))
         ends = F.filter(numbers, lambda number: ~level(number).eqNullSafe(level(number - 1)))
         found = bind(ends, lambda ends: F.zip_with(F.array_prepend(ends, 0), ends, passage))
         return F.filter(found, lambda run: run["text"] != "")
 
-    return bind(F.transform(F.split(text, r"\r?\n"), parse), runs)
+    unix_text = F.replace(text, F.lit("\r\n"), F.lit("\n"))
+    return bind(F.transform(F.split(unix_text, "\n"), parse), runs)
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(_SPACE))
 
 
 def _hashed(passage: Column) -> Column:

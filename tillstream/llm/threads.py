@@ -5,8 +5,6 @@ steps follows from the message's parent, earlier sibling and last reply alone. C
 before each one, by doubling those pointers, takes a logarithmic number of joins on unique keys.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +18,11 @@ def thread_order(messages: DataFrame) -> DataFrame:
     `message` is a unique number above that of its parent. Each message is followed by all that
     descends from it; siblings, and a conversation's messages without a parent, go by number.
     """
-    steps, counted = stage(_steps(messages)), []
-    while True:
-        counted.append(steps.where("before IS NULL"))
-        waiting = steps.where("before IS NOT NULL")
-        if waiting.isEmpty():
-            break
-        earlier = reduce(DataFrame.union, counted, waiting).alias("earlier")
-        steps = stage(
+    steps = stage(_steps(messages))
+    while not (waiting := steps.where("before IS NOT NULL")).isEmpty():
+        doubled = (
             waiting.alias("own")
-            .join(earlier, F.col("own.before") == F.col("earlier.step"))
+            .join(steps.alias("earlier"), F.col("own.before") == F.col("earlier.step"))
             .selectExpr(
                 "own.step",
                 "earlier.before",
@@ -37,10 +30,9 @@ def thread_order(messages: DataFrame) -> DataFrame:
                 "own.depth + earlier.depth AS depth",
             )
         )
-    return (
-        reduce(DataFrame.union, counted)
-        .where("step % 2 = 0")
-        .selectExpr("step div 2 AS message", "entered - 1 AS position", "depth - 1 AS depth")
+        steps = stage(doubled.union(steps.where("before IS NULL")))
+    return steps.where("step % 2 = 0").selectExpr(
+        "step div 2 AS message", "entered - 1 AS position", "depth - 1 AS depth"
     )
 
 
