@@ -55,6 +55,16 @@ def test_layout_stays_and_only_other_documents_count(spark):
     assert result[-1].removed == [(1, 61)]
 
 
+def test_parcels_of_single_strings_carry_any_id_and_any_word(spark):
+    # Among these ids are those whose bytes are a tab or a line feed, and the least and greatest.
+    ids = [-(1 << 63), -1, 0, 9, 10, 0x0A09, (1 << 63) - 1]
+    odd = " ".join(filter(None, ODD_TEXTS))
+    rows = [(doc_id, f"{prose(n, 9)} {odd} {prose(n + 50, 20)}") for n, doc_id in enumerate(ids)]
+    result = by_id(remove_repeated_substrings(documents(spark, rows), bucket_bytes=1))
+    assert {doc_id: words_of(row.text) for doc_id, row in result.items()} == kept_words(rows, 13)
+    assert [result[doc_id].n_removed for doc_id in ids] == [0] + [len(words_of(odd))] * 6
+
+
 def test_the_contexts_of_a_common_phrase_are_scattered(spark):
     texts = [f"a{n} b{n} c{n} {prose(1, 12)} x{n} y{n} z{n}" for n in range(2000)]
     words = Words.of(pa.array(texts))

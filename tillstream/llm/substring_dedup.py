@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.documents import annotate, text_of, texts, without_ranges
+from tillstream.llm.segments import flat_bytes
 from tillstream.llm.staging import stage
 from tillstream.llm.words import (
     Words,
@@ -50,6 +51,7 @@ _SPANS = "doc_id long, start int, end int"
 _STRINGS = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int32(), "length": pa.int32(), "text": pa.string()}
 )
+_PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])
 
 
 def remove_repeated_substrings(
@@ -166,16 +168,34 @@ def _pack(batches: Iterator[pa.RecordBatch], routing: Routing) -> Iterator[pa.Re
         by_document = routing.bucket(strings["doc_id"].to_numpy())
         buckets = np.where(strings["text"].is_valid(), routing.bucket(keys), by_document)
         order = np.argsort(buckets, kind="stable")
-        strings, firsts = strings.take(order), run_starts(buckets[order])
-        parcels = [
-            compressor.compress(strings[first:end].serialize())
-            for first, end in pairwise([*firsts, len(strings)])
-        ]
+        firsts = run_starts(buckets[order])
+        parcels = list(map(compressor.compress, _to_parcels(strings.take(order), firsts)))
         yield pa.record_batch(
             {"bucket": buckets[order[firsts]], "parcel": pa.array(parcels, pa.binary())}
         )
 
 
+def _to_parcels(strings: pa.RecordBatch, firsts: np.ndarray) -> Iterator[bytes]:
+    """Each run of strings as a line of text per string, then a tab and all their places.
+
+    There is no header, since with very many buckets most parcels hold a single string.
+    """
+    lines, bounds = flat_bytes(pc.binary_join_element_wise(strings["text"].fill_null(""), "", "\n"))
+    places = np.empty(len(strings), _PLACE)
+    for name in _PLACE.names:
+        places[name] = strings[name].to_numpy()
+    for first, end in pairwise([*firsts, len(strings)]):
+        yield lines[bounds[first] : bounds[end]].tobytes() + b"\t" + places[first:end].tobytes()
+
+
+def _from_parcels(parcels: list[bytes]) -> pa.RecordBatch:
+    lines, places = zip(*(parcel.split(b"\t", 1) for parcel in parcels), strict=True)
+    text = pc.split_pattern(pa.array([b"".join(lines)], pa.string()), "\n").values[:-1]
+    places = np.frombuffer(b"".join(places), _PLACE)
+    columns = [*(places[name] for name in _PLACE.names), pc.if_else(pc.equal(text, ""), None, text)]
+    return pa.record_batch(columns, schema=_STRINGS)
+
+
 def _super_kmers(batch: pa.RecordBatch, routing: Routing) -> tuple[pa.RecordBatch, np.ndarray]:
     words = Words.of(batch["text"])
     owners, starts = words.windows(routing.window)
@@ -220,14 +240,13 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decompressor = zstandard.ZstdDecompressor()
     held, size = [], 0
     for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
-        content = decompressor.decompress(parcel.as_py())
-        held.append(pa.ipc.read_record_batch(pa.py_buffer(content), _STRINGS))
-        size += len(content)
+        held.append(decompressor.decompress(parcel.as_py()))
+        size += len(held[-1])
         if size > _FOLD_AFTER_BYTES:
-            yield pa.concat_batches(held)
+            yield _from_parcels(held)
             held, size = [], 0
     if held:
-        yield pa.concat_batches(held)
+        yield _from_parcels(held)
 
 
 def _repeated_windows(strings: pa.RecordBatch, window: int) -> pa.RecordBatch:
