@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from string import ascii_lowercase
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.llm.test_components import smallest_reachable
@@ -58,6 +59,20 @@ def test_the_usual_banding_finds_pairs_just_above_the_threshold_and_none_below(s
     assert len(found) >= 0.97 * len(alike)
 
 
+def test_the_usual_banding_finds_short_pairs_at_the_threshold_as_often_as_long_ones(spark):
+    chance, lengths, each = random.Random(2), (12, 17, 22, 27, 32, 40), 500
+    # Made-up lines of random letters, each paired with itself less a fifth of its shingles.
+    lines = ["".join(chance.choices(ascii_lowercase, k=n)) for n in lengths for _ in range(each)]
+    pairs = [(line, line[: -(len(shingles(line)) // 5)]) for line in lines]
+    assert all(0.8 <= jaccard(*map(shingles, pair)) < 0.82 for pair in pairs)
+
+    removed = duplicate_lines(documents(spark, enumerate(map("\n".join, pairs)))).collect()
+    assert all((row.line, row.keep_doc_id, row.keep_line) == (1, row.doc_id, 0) for row in removed)
+    found = [len(lines[row.doc_id]) for row in removed]
+    recall = {length: found.count(length) / each for length in lengths}
+    assert min(recall.values()) >= 0.97, recall
+
+
 def test_lines_that_both_miss_the_most_frequent_one_still_find_each_other(spark):
     frequent = prose(1, 60)
     twins = [f"{frequent} {prose(seed, 20)}{end}" for seed in range(2, 42) for end in ".!"]

@@ -27,8 +27,6 @@ _KEY = ["high", "low"]
 _CHAR_BYTES = 4
 # Minima over this many shingles are taken in registers before the aggregate sees them.
 _SHINGLES_PER_ROW = 16
-# The end of the lowest eighth of the 64-bit numbers.
-_NEAR = (1 << 61) - (1 << 63)
 _BITMAP_WORDS = 32
 
 
@@ -36,9 +34,9 @@ _BITMAP_WORDS = 32
 class LineSimilarity:
     """When lines are near duplicates, and the banding that finds them.
 
-    By default a pair shares a bucket with probability 0.985 at the threshold and 0.9998 at 0.9;
-    lines of only 25 characters do with 0.89 at the threshold. A shingle is known by its 64-bit
-    hash. One task holds about `block_lines` lines of a bucket.
+    By default a pair shares a bucket with probability 0.985 at the threshold and 0.9998 at 0.9,
+    however short its lines are. A shingle is known by its 64-bit hash. One task holds about
+    `block_lines` lines of a bucket.
     """
 
     shingle_chars: int = 8
@@ -139,23 +137,18 @@ def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _buckets(hashes: list[str], similarity: LineSimilarity) -> list[Column]:
     """One aggregate per band over the columns of shingle hashes.
 
-    The least of hash XOR mask picks the hash nearest to the mask, so evenly spread masks stand in
-    for permutations. All bands but the first look no further than `_NEAR`, which spares the
-    processor most mispredicted branches, and take the first band's pick where they find nothing.
+    Each minimum hashes the shingles again under a seed of its own. That keeps the bands
+    independent of each other even on a line with fewer shingles than there are minima.
     """
-    count = similarity.bands * similarity.band_rows
 
-    def nearest(number: int, *ceiling: str) -> str:
-        mask = (number << 64) // count - (1 << 63)
-        return f"min(least({', '.join([*ceiling, *(f'{name} ^ {mask}L' for name in hashes)])}))"
+    def minimum(seed: int) -> Column:
+        return F.expr(f"min(least({', '.join(f'xxhash64({seed}, {name})' for name in hashes)}))")
 
-    def pick(band: int, first: int) -> Column:
-        near = f"nullif({nearest(first + band, f'{_NEAR}L')}, {_NEAR}L)" if band else "NULL"
-        return F.expr(f"coalesce({near}, {nearest(first)})")
-
-    firsts = range(0, count, similarity.bands)
-    bands = range(similarity.bands)
-    return [F.xxhash64(F.lit(band), *(pick(band, first) for first in firsts)) for band in bands]
+    rows = similarity.band_rows
+    return [
+        F.xxhash64(F.lit(band), *(minimum(band * rows + row) for row in range(rows)))
+        for band in range(similarity.bands)
+    ]
 
 
 def _bucket_members(distinct: DataFrame) -> DataFrame:
