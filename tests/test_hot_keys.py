@@ -103,7 +103,7 @@ def test_the_base_of_a_bucketed_table_is_never_shuffled(spark, workspace, monkey
     scans = [number for number, line in enumerate(lines) if "Bucketed: true" in line]
     assert scans
     for scan in scans:
-        above = itertools.takewhile(lambda line: "Union" not in line, lines[scan::-1])
+        above = itertools.takewhile(lambda line: "Plan ==" not in line, lines[scan::-1])
         assert not any("Exchange" in line for line in above)
     assert_rows(rows.groupBy("version").count(), [(1, 10), (2, 15)])
 

@@ -50,6 +50,32 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace):
     assert_rows(table.read(), [("a", 2)])
 
 
+def test_a_merged_bucketed_table_is_one_plain_parquet_folder(spark, workspace):
+    table = workspace.bucketed_table("bucketed", PAIR, "k")
+    assert_rows(table.read(), [])
+    table.upsert(frame(spark, [("a", 1), ("", 2)], PAIR), "first")
+    table.upsert(frame(spark, [("a", None), ("z", 3)], PAIR), "second")
+    table.upsert(frame(spark, [("a", 99)], PAIR), "first")
+    (folder,) = {path.rpartition("/")[0] for path in table.read().inputFiles()}
+    assert_rows(spark.read.parquet(folder), [("a", None), ("", 2), ("z", 3)])
+    (earlier,) = table.superseded()
+    assert_rows(spark.read.parquet(earlier), [("a", 1), ("", 2)])
+
+
+def test_a_failed_merge_leaves_a_bucketed_table_as_it_was(spark, workspace):
+    table = workspace.bucketed_table("bucketed", PAIR, "k")
+    table.upsert(frame(spark, [("a", 1)], PAIR), "first")
+    doomed = spark.range(1).select(F.lit("a").alias("k"), F.raise_error("disk full").alias("v"))
+    with pytest.raises(PySparkException, match="disk full"):
+        table.upsert(doomed, "second")
+    # A made-up leftover of a merge that was cut off while it wrote its files.
+    Folder(spark, f"{table.path}/1-8-attempt-second").add_marker("part-0.parquet")
+    assert_rows(table.read(), [("a", 1)])
+
+    table.upsert(frame(spark, [("a", 2)], PAIR), "second")
+    assert_rows(table.read(), [("a", 2)])
+
+
 def test_sums_survive_repeats_and_folding(spark, workspace):
     table = workspace.keyed_table("sums", PAIR, ["k"], max_folders=2)
     for tag in ("one", "two", "two", "three", "one"):

@@ -23,8 +23,8 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 class CurrentSales:
     """One current row per transaction id.
 
-    A merge writes only the ids that it brings. The loaded archive is bucketed by id, so neither
-    merging nor reading shuffles it.
+    A merge writes the whole table into a new Parquet folder. The table is bucketed by id, so
+    neither merging nor reading shuffles it.
     """
 
     def __init__(self, workspace: Workspace):

@@ -5,44 +5,104 @@ just while it is written or opened. Dropping that entry leaves the files alone.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.folders import Folder
+from tillstream.folders import Folder, no_rows
 from tillstream.operators.joins import fits_broadcast
 from tillstream.session import shuffle_partitions
+from tillstream.sources.tables import check_tag
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-def write_buckets(rows: DataFrame, folder: str, keys: Sequence[str]) -> None:
-    """One file per shuffle partition, in a subfolder that is named for their number."""
-    spark = rows.sparkSession
-    count = shuffle_partitions(spark)
-    with _catalog_name(spark) as name:
-        writer = rows.repartition(count, *keys).write.bucketBy(count, *keys)
-        writer.saveAsTable(name, format="parquet", path=f"{Folder(spark, folder).uri()}/{count}")
-
-
-def read_buckets(
-    spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]
-) -> DataFrame:
-    (count,) = Folder(spark, folder).names()
-    location = f"{Folder(spark, folder).uri()}/{count}".replace("\\", "\\\\").replace("'", "\\'")
-    with _catalog_name(spark) as name:
-        spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-            f"CLUSTERED BY ({', '.join(keys)}) INTO {count} BUCKETS LOCATION '{location}'"
-        )
-        return spark.table(name)
-
-
-def filter_buckets(bucketed: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join in which only the keys move. Null matches nothing."""
-    return bucketed.join(
-        keys.hint("broadcast" if fits_broadcast(keys) else "shuffle_hash"), keys.columns, how
-    )
+
+class _Version(NamedTuple):
+    """The parts of a subfolder's name."""
+
+    number: int
+    buckets: int
+    attempt: str
+    tag: str
+
+
+class BucketedTable:
+    """One row per key, which is never null. Each version is a whole, plain Parquet folder.
+
+    Readers take the newest that Spark has marked with `_SUCCESS`, so a failed write changes
+    nothing. Stored rows are never shuffled. A table has one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.key = key
+
+    def upsert(self, rows: DataFrame, tag: str) -> None:
+        """Write a new version in which rows replace those of their keys, once per tag."""
+        check_tag(tag)
+        versions = self._versions()
+        if any(version.tag == tag and self._is_whole(version) for version in versions):
+            return
+        current = self._current()
+        count = current.buckets if current else shuffle_partitions(self.spark)
+        rows = rows.to(self.schema).repartition(count, self.key)
+        if current:
+            old = self._load(current).select(self.key, F.struct("*").alias("_old"))
+            new = rows.select(self.key, F.struct("*").alias("_new"))
+            joined = old.join(new, self.key, "full")
+            rows = joined.select(F.coalesce("_new", "_old").alias("row")).select("row.*")
+        number = versions[-1].number + 1 if versions else 0
+        folder = self._folder(_Version(number, count, uuid.uuid4().hex[:8], tag))
+        with _catalog_name(self.spark) as name:
+            writer = rows.write.bucketBy(count, self.key).option(_MARK_SUCCESS, True)
+            writer.saveAsTable(name, format="parquet", path=folder.uri())
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose key is in `matching`. Null matches nothing."""
+        current = self._current()
+        rows = self._load(current) if current else no_rows(self.spark, self.schema)
+        if matching is None:
+            return rows
+        keys = matching.hint("broadcast" if fits_broadcast(matching) else "shuffle_hash")
+        return rows.join(keys, self.key, "left_semi")
+
+    def superseded(self) -> list[str]:
+        """Patterns of the files that new readers no longer need, for a retention job to expire.
+
+        They spare each version's `_SUCCESS`, by which its tag is still known.
+        """
+        whole = list(filter(self._is_whole, self._versions()))
+        return [f"{self._folder(version).path}/*.parquet" for version in whole[:-1]]
+
+    def _versions(self) -> list[_Version]:
+        names = [name.split("-", 3) for name in Folder(self.spark, self.path).names()]
+        if any(len(parts) != len(_Version._fields) for parts in names):
+            raise ValueError(f"{self.path} holds something other than versions of a table")
+        return sorted(_Version(int(number), int(count), *rest) for number, count, *rest in names)
+
+    def _current(self) -> _Version | None:
+        return next(filter(self._is_whole, reversed(self._versions())), None)
+
+    def _is_whole(self, version: _Version) -> bool:
+        return Folder(self.spark, f"{self._folder(version).path}/_SUCCESS").exists()
+
+    def _folder(self, version: _Version) -> Folder:
+        return Folder(self.spark, f"{self.path}/{'-'.join(map(str, version))}")
+
+    def _load(self, version: _Version) -> DataFrame:
+        location = self._folder(version).uri().replace("\\", "\\\\").replace("'", "\\'")
+        with _catalog_name(self.spark) as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "
+                f"CLUSTERED BY ({self.key}) INTO {version.buckets} BUCKETS LOCATION '{location}'"
+            )
+            return self.spark.table(name)
 
 
 @contextmanager

@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 from tillstream.folders import Folder, Ledger, read_parquet
 from tillstream.operators.joins import join_on_keys, rows_matching
 from tillstream.session import cached
-from tillstream.sources.buckets import filter_buckets, read_buckets, write_buckets
 
 # A row given to `KeyedTable.upsert` with this column true removes its key from the table.
 DELETED = "_deleted"
@@ -28,6 +27,12 @@ DELETED = "_deleted"
 _NUMBER = "_write_number"
 
 
+def check_tag(tag: str) -> None:
+    """Refuse a tag that cannot be part of a folder's name."""
+    if not re.fullmatch(r"[\w.-]+", tag):
+        raise ValueError(f"A tag has only letters, digits, '_', '.' and '-', not {tag!r}")
+
+
 class _Write(NamedTuple):
     """The parts of a subfolder's name. A write supersedes the earlier ones from `since` on."""
 
@@ -102,8 +107,7 @@ class _Table:
 
     def _store(self, rows: DataFrame, tag: str, since: int | None = None) -> DataFrame:
         """Write rows unless the tag is held. Return those under it, or none once superseded."""
-        if not re.fullmatch(r"[\w.-]+", tag):
-            raise ValueError(f"A tag has only letters, digits, '_', '.' and '-', not {tag!r}")
+        check_tag(tag)
         if not self.holds(tag):
             number = len(self._ledger)
             write = _Write(number, number if since is None else since, uuid.uuid4().hex[:8], tag)
@@ -200,35 +204,14 @@ class KeyedTable(_Table):
         # The oldest write is most of the table. It is only filtered, never grouped.
         base, changes = self._load(writes[:1]), self._load(writes[1:])
         if matching is not None:
-            base = self._filter_base(base, matching, "left_semi")
+            base = rows_matching(base, matching, "left_semi")
             changes = rows_matching(changes, matching)
         if len(writes) < 2:
             return base
         newest = changes.groupBy(self.keys).agg(F.max(_NUMBER).alias(_NUMBER))
         if len(writes) > 2:
             changes = join_on_keys(changes, newest, [*self.keys, _NUMBER], "left_semi")
-        return self._filter_base(base, newest.drop(_NUMBER), "left_anti").unionByName(changes)
-
-    def _filter_base(self, base: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return rows_matching(base, keys, how)
+        return rows_matching(base, newest.drop(_NUMBER), "left_anti").unionByName(changes)
 
     def _visible(self, stored: DataFrame) -> DataFrame:
         return stored.where(~F.col(DELETED)).select(self.columns)
-
-
-class BucketedTable(KeyedTable):
-    """A keyed table without null keys whose oldest write, the bulk of it, is never shuffled."""
-
-    def _save(self, rows: DataFrame, write: _Write) -> None:
-        if write.since:
-            super()._save(rows, write)
-        else:
-            write_buckets(rows, self._folder(write), self.keys)
-
-    def _load(self, writes: Sequence[_Write]) -> DataFrame:
-        if len(writes) == 1 and not writes[0].since:
-            return read_buckets(self.spark, self._folder(writes[0]), self._stored_schema, self.keys)
-        return super()._load(writes)
-
-    def _filter_base(self, base: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return filter_buckets(base, keys, how)

@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillstream.session import batch_bytes, scratch_folder
-from tillstream.sources.tables import BucketedTable, KeyedTable, LogTable
+from tillstream.sources.buckets import BucketedTable
+from tillstream.sources.tables import KeyedTable, LogTable
 from tillstream.sources.topics import Broker, folder_broker
 
 
@@ -35,4 +36,4 @@ class Workspace:
         return KeyedTable(self.spark, f"{self.folder}/tables/{name}", schema, keys, **layout)
 
     def bucketed_table(self, name: str, schema: StructType | str, key: str) -> BucketedTable:
-        return BucketedTable(self.spark, f"{self.folder}/tables/{name}", schema, [key])
+        return BucketedTable(self.spark, f"{self.folder}/tables/{name}", schema, key)
