@@ -10,6 +10,7 @@ import pytest
 
 from tests.builders import frame, noon_plus, sale
 from tests.comparison import assert_rows
+from tillstream.operators.joins import fits_broadcast
 from tillstream.operators.switching import long_run_shares
 from tillstream.operators.trimming import trimmed_amounts
 from tillstream.sources.shop import read_archive
@@ -69,6 +70,14 @@ def test_outliers_that_hide_behind_larger_ones(spark):
     assert_rows(trimmed_amounts(frame(spark, sales)), trimmed_by_hand(sales))
 
 
+def test_the_size_estimate_does_not_compound_from_pass_to_pass(spark):
+    amounts = [10.0] * 30 + [100.0**layer for layer in range(1, 9)]
+    sales = [sale(productId="layered", totalPrice=amount) for amount in amounts]
+    trimmed = trimmed_amounts(frame(spark, sales))
+    assert_rows(trimmed, [("layered", 30, 8, 10.0, 10.0, 10.0, 8)])
+    assert fits_broadcast(trimmed)
+
+
 def histories(**brands_by_customer):
     return [
         sale(customerId=customer, productBrand=brand, transactionDate=noon_plus(days=day))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillstream.session import scoped_settings, scratch_folder
+from tillstream.session import scoped_settings, stored
 
 # Once the table is written nothing reads its shuffles again, so their disk space is given back.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -14,8 +14,5 @@ def stage(rows: DataFrame) -> DataFrame:
     They outlive any executor, readers scan only the columns they need, and joins are planned on
     their true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    with scoped_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    with scoped_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return stored(rows)

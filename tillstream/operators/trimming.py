@@ -3,7 +3,8 @@
 A pass removes the amounts too far from the mean of those that remain, and passes repeat until one
 removes nothing. Sales are first reduced to a count per distinct amount. What remains of a product
 is always a range, so one row per product carries it from pass to pass, and each pass aggregates
-only the products that are not yet settled.
+only the products that are not yet settled. Those rows are kept as files, so that the last pass is
+as cheap to plan as the first.
 """
 
 from pyspark.sql import DataFrame
@@ -12,14 +13,14 @@ from pyspark.sql import functions as F
 from tillstream.functions.amounts import HALF_CENT
 from tillstream.functions.rows import all_known
 from tillstream.operators.joins import join_on_keys
-from tillstream.session import cut_lineage
+from tillstream.session import stored
 
 DEVIATIONS = 3
 
 
 def trimmed_amounts(sales: DataFrame) -> DataFrame:
     """Per product, what is left of its positive amounts and how many passes removed any."""
-    amounts = cut_lineage(
+    amounts = stored(
         sales.where(all_known("productId") & (F.col("totalPrice") > 0))
         .groupBy("productId", F.col("totalPrice").alias("amount"))
         .count()
@@ -30,13 +31,13 @@ def trimmed_amounts(sales: DataFrame) -> DataFrame:
         F.abs(amount - mean) <= reach
     )
     passes = 0
-    ranges = cut_lineage(_describe(amounts.withColumn("all_rows", F.lit(None)), passes))
+    ranges = stored(_describe(amounts.withColumn("all_rows", F.lit(None)), passes))
     while not ranges.where(unsettled).isEmpty():
         passes += 1
-        kept = join_on_keys(amounts, ranges.where(unsettled), ["productId"], "inner").where(stays)
+        kept = _with_product(amounts, ranges.where(unsettled)).where(stays)
         all_rows = (F.col("kept_count") + F.col("removed_count")).alias("all_rows")
         narrowed = _describe(kept.select(*amounts.columns, all_rows), passes)
-        ranges = cut_lineage(ranges.where(~unsettled).unionByName(narrowed))
+        ranges = stored(ranges.where(~unsettled).unionByName(narrowed))
     return ranges.drop("reach")
 
 
@@ -49,7 +50,7 @@ def _describe(amounts: DataFrame, passes: int) -> DataFrame:
     squares = F.sum(F.col("count") * (F.col("amount") - F.col("mean")) ** 2)
     deviation = F.sqrt(squares / F.greatest(rows - 1, F.lit(1)))
     return (
-        join_on_keys(amounts, means, ["productId"], "inner")
+        _with_product(amounts, means)
         .groupBy("productId")
         .agg(
             rows.alias("kept_count"),
@@ -61,3 +62,8 @@ def _describe(amounts: DataFrame, passes: int) -> DataFrame:
             (DEVIATIONS * deviation + HALF_CENT).alias("reach"),
         )
     )
+
+
+def _with_product(amounts: DataFrame, products: DataFrame) -> DataFrame:
+    """Shuffled, as the broadcasts of all passes would pile up, each with a page of memory."""
+    return join_on_keys(amounts, products.hint("shuffle_hash"), ["productId"], "inner")

@@ -101,6 +101,18 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute rows once into Parquet files that last until the application ends.
+
+    Joins with them are planned on their true size. A checkpoint keeps its plan's estimate instead,
+    which every join multiplies, so in a loop that number alone can grow to millions of digits.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame, measure: bool = False) -> Iterator[DataFrame]:
     """Keep rows in memory for a block that reads them several times.
