@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words_of
+from tillstream.llm import substring_dedup
 from tillstream.llm.substring_dedup import Routing, crowded_buckets, remove_repeated_substrings
 from tillstream.llm.words import Words
 
@@ -77,3 +78,33 @@ def test_the_contexts_of_a_common_phrase_are_scattered(spark):
     crowded = crowded_buckets(documents(spark, enumerate(texts)), plain)
     assert largest_share(plain) > 0.2
     assert largest_share(plain._replace(crowded=crowded)) < 4 / 64
+
+
+def test_only_a_third_of_the_parcels_is_shuffled_at_a_time(spark, monkeypatch):
+    sent, totals = spark.sparkContext.accumulator(0), [0]
+    pack, stage = substring_dedup._pack, substring_dedup.stage
+
+    def weighed_pack(batches, **settings):
+        for parcels in pack(batches, **settings):
+            sent.add(parcels.nbytes)
+            yield parcels
+
+    def watched_stage(rows):
+        staged = stage(rows)
+        totals.append(sent.value)
+        return staged
+
+    monkeypatch.setattr(substring_dedup, "_pack", weighed_pack)
+    monkeypatch.setattr(substring_dedup, "stage", watched_stage)
+    rows = [(seed, f"{prose(seed, 300)} {PASSAGE}") for seed in range(1, 100)]
+    result = by_id(remove_repeated_substrings(documents(spark, rows)))
+    assert {doc_id: words_of(row.text) for doc_id, row in result.items()} == kept_words(rows, 13)
+    assert 0 < np.diff(totals).max() < 0.4 * sent.value
+
+
+def test_a_word_is_routed_by_all_its_bytes_and_none_of_its_neighbours():
+    distinct = [f"{'a' * before}b{'a' * after}" for before in range(20) for after in range(20)]
+    words = Words.of(pa.array([" ".join(distinct), " ".join(reversed(distinct))]))
+    keys = Routing(1, 1, 64, np.empty(0)).keys(words, words.windows(1)[1]).tolist()
+    assert keys == keys[::-1]
+    assert len(set(keys)) == len(distinct)

@@ -3,13 +3,17 @@
 A window's minimiser is the least hash among its runs of a few words. Equal windows have equal
 minimisers, so the minimiser can choose the bucket in which they meet. Neighbouring windows mostly
 share theirs, and travel together as one string, a super-k-mer, at a quarter of the bytes that they
-would take singly. Each bucket unpacks its windows and sorts them by their actual words: hashes only
-route, and never decide that two windows are equal.
+would take singly. Each bucket unpacks its windows and sorts those that may repeat by their actual
+words: hashes only route and rule out, and never decide that two windows are equal.
 
 Two things keep a bucket small. Copies of one super-k-mer are settled wherever they meet, first in
 the task that reads them, so a passage in a third of all documents travels once per batch. And the
 windows bound for each bucket are counted beforehand; those of a crowded bucket are routed by the
 hash of the whole window instead, which scatters the many contexts of a common phrase.
+
+Super-k-mers overlap, so together they are three times the text, and they compress less the more
+buckets there are. The buckets are therefore settled in waves. Each wave reads the texts again and
+shuffles only its own buckets' share, whose disk space is given back before the next wave needs it.
 """
 
 import math
@@ -42,6 +46,8 @@ from tillstream.session import shuffle_partitions
 # At most a third of the buckets can be crowded, so the list of those stays below 23 MB.
 MOST_BUCKETS = 1 << 24
 CROWDED_LOAD = 3
+# A wave then shuffles about as much as the join that brings the findings back to the documents.
+WAVES = 3
 _MOST_WINDOWS_IN_STRING = 32
 _FOLD_AFTER_BYTES = 16 << 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -94,18 +100,23 @@ def repeated_spans(
     corpus = texts(docs).where("doc_id IS NOT NULL")
     size = corpus.select(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     tasks = shuffle_partitions(docs.sparkSession)
-    buckets = min(tasks * math.ceil((size + 1) / bucket_bytes / tasks), MOST_BUCKETS)
+    shares = tasks * WAVES
+    buckets = min(shares * math.ceil((size + 1) / bucket_bytes / shares), MOST_BUCKETS)
     routing = Routing(window, minimiser, buckets, np.empty(0, np.int32))
     routing = routing._replace(crowded=crowded_buckets(corpus, routing))
 
     def settle(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _settle_bucket(parcels, window)
 
-    # Sorted, so that a task that is run again forms the same batches, and so the same parcels.
-    in_order = corpus.sortWithinPartitions("doc_id")
-    parcels = in_order.mapInArrow(partial(_pack, routing=routing), "bucket int, parcel binary")
-    by_bucket = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
-    return _merge_spans(by_bucket.applyInArrow(settle, _SPANS))
+    def spans_of(wave: int) -> DataFrame:
+        # Sorted, so that a task that is run again forms the same batches, and so the same parcels.
+        parcels = corpus.sortWithinPartitions("doc_id").mapInArrow(
+            partial(_pack, routing=routing, wave=wave), "bucket int, parcel binary"
+        )
+        by_bucket = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+        return stage(by_bucket.applyInArrow(settle, _SPANS))
+
+    return _merge_spans(reduce(DataFrame.union, map(spans_of, range(WAVES))))
 
 
 class Routing(NamedTuple):
@@ -118,8 +129,7 @@ class Routing(NamedTuple):
 
     def keys(self, words: Words, starts: np.ndarray) -> np.ndarray:
         """Each window's minimiser, or its own hash if that would lead to a crowded bucket."""
-        coded = pc.dictionary_encode(words.values)
-        hashes = hashes_of(coded.dictionary)[coded.indices.to_numpy()]
+        hashes = _word_hashes(words)
         runs = _slide(_mix, hashes, self.minimiser)
         keys = _slide(np.minimum, runs, self.window - self.minimiser + 1)[starts]
         scattered = np.isin(self.bucket(keys), self.crowded)
@@ -148,6 +158,21 @@ def crowded_buckets(corpus: DataFrame, routing: Routing) -> np.ndarray:
     return crowded.toArrow()["bucket"].to_numpy()
 
 
+def _word_hashes(words: Words) -> np.ndarray:
+    """A word of up to 16 bytes is mixed from its first and last eight, in array operations."""
+    data, bounds = flat_bytes(words.values)
+    lengths = np.diff(bounds).astype(np.uint64)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+    past_end = 64 - 8 * np.minimum(lengths, 8)
+    hashes = _mix(lengths, (eight_from[bounds[:-1]] << past_end).byteswap())
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = _mix(hashes[longer], eight_from[bounds[longer + 1] - 8])
+    longest = longer[lengths[longer] > 16]
+    hashes[longest] = hashes_of(words.values.take(longest))
+    return hashes
+
+
 def _mix(state: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     mixed = (state * _ODD_MULTIPLIER + hashes) * _ODD_MULTIPLIER
     return mixed ^ (mixed >> 32)
@@ -158,15 +183,19 @@ def _slide(combine, values: np.ndarray, size: int) -> np.ndarray:
     return reduce(combine, (values[step : step + count] for step in range(size)))
 
 
-def _pack(batches: Iterator[pa.RecordBatch], routing: Routing) -> Iterator[pa.RecordBatch]:
-    """One compressed parcel of super-k-mers for each batch and bucket."""
+def _pack(
+    batches: Iterator[pa.RecordBatch], routing: Routing, wave: int
+) -> Iterator[pa.RecordBatch]:
+    """One compressed parcel of super-k-mers per batch and bucket, numbered within the wave."""
     compressor = zstandard.ZstdCompressor()
     for batch in slices(batches):
-        strings, keys = _super_kmers(batch, routing)
+        strings, keys = _super_kmers(batch, routing, wave)
+        if not len(strings):
+            continue
         strings = _fold_copies(strings)
         # What is settled only passes through a bucket, so it may take any.
         by_document = routing.bucket(strings["doc_id"].to_numpy())
-        buckets = np.where(strings["text"].is_valid(), routing.bucket(keys), by_document)
+        buckets = np.where(strings["text"].is_valid(), routing.bucket(keys), by_document) // WAVES
         order = np.argsort(buckets, kind="stable")
         firsts = run_starts(buckets[order])
         parcels = list(map(compressor.compress, _to_parcels(strings.take(order), firsts)))
@@ -196,7 +225,9 @@ def _from_parcels(parcels: list[bytes]) -> pa.RecordBatch:
     return pa.record_batch(columns, schema=_STRINGS)
 
 
-def _super_kmers(batch: pa.RecordBatch, routing: Routing) -> tuple[pa.RecordBatch, np.ndarray]:
+def _super_kmers(
+    batch: pa.RecordBatch, routing: Routing, wave: int
+) -> tuple[pa.RecordBatch, np.ndarray]:
     words = Words.of(batch["text"])
     owners, starts = words.windows(routing.window)
     keys = routing.keys(words, starts)
@@ -204,6 +235,8 @@ def _super_kmers(batch: pa.RecordBatch, routing: Routing) -> tuple[pa.RecordBatc
     # Cut short, the endless runs of a text that repeats itself are copies of a few strings.
     firsts = np.flatnonzero(ranges(np.zeros_like(runs), runs) % _MOST_WINDOWS_IN_STRING == 0)
     lengths = np.diff(firsts, append=len(keys)) + routing.window - 1
+    due = routing.bucket(keys[firsts]) % WAVES == wave
+    firsts, lengths = firsts[due], lengths[due]
     owners, starts = owners[firsts], starts[firsts]
     columns = [
         batch["doc_id"].take(owners),
@@ -233,7 +266,7 @@ def _settle_bucket(parcels: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         strings = _fold_copies(pa.concat_batches([unsettled, arrived.drop_null()]))
         yield _spans_without_text(strings)
         unsettled = strings.drop_null()
-    yield _repeated_windows(unsettled, window)
+    yield _repeated_windows(_may_repeat(unsettled, window), window)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,6 +282,17 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _from_parcels(held)
 
 
+def _may_repeat(strings: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The strings with a window whose word hashes add up like another's, as equal windows' do."""
+    words = Words.of(strings["text"])
+    owners, starts = words.windows(window)
+    running = np.cumsum(np.insert(_word_hashes(words), 0, 0))
+    sums = running[starts + window] - running[starts]
+    in_order = np.sort(sums)
+    shared = pc.is_in(sums, pa.array(in_order[1:][in_order[1:] == in_order[:-1]]))
+    return strings.take(pc.unique(pc.filter(owners, shared)))
+
+
 def _repeated_windows(strings: pa.RecordBatch, window: int) -> pa.RecordBatch:
     words = Words.of(strings["text"])
     owners, starts = words.windows(window)
