@@ -2,8 +2,12 @@ import random
 from itertools import combinations
 from string import ascii_lowercase
 
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
+
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.llm.test_components import smallest_reachable
+from tillstream.llm import line_dedup
 from tillstream.llm.line_dedup import LineSimilarity, duplicate_lines, remove_duplicate_lines
 
 
@@ -16,6 +20,19 @@ def jaccard(one, other):
     return common / (len(one) + len(other) - common)
 
 
+def seeded_hash(seed, *numbers):
+    hashed = xxh64_intdigest(seed.to_bytes(4, "little"), 42)
+    for number in numbers:
+        hashed = xxh64_intdigest((number % 2**64).to_bytes(8, "little"), hashed)
+    return (hashed + 2**63) % 2**64 - 2**63
+
+
+def plain_buckets(line):
+    hashes = [xxh64_intdigest(shingle.encode("utf-32-be"), 42) for shingle in shingles(line)]
+    minima = [min(seeded_hash(seed, hashed) for hashed in hashes) for seed in range(32)]
+    return [seeded_hash(band, *minima[4 * band : 4 * band + 4]) for band in range(8)]
+
+
 def test_the_lines_kept_are_those_of_comparing_every_pair(spark):
     chance, lines = random.Random(1), ["tiny", "tiny", "tinx", "", "", " ", "🙂é" * 20, "é🙂" * 20]
     lines += [prose(50, 5000), prose(50, 5100)]
@@ -80,3 +97,24 @@ def test_lines_that_both_miss_the_most_frequent_one_still_find_each_other(spark)
     removed = duplicate_lines(docs, LineSimilarity(bands=1, band_rows=1, block_lines=8)).collect()
     expected = [(second, second - 1) for second in range(1, 82, 2)]
     assert sorted((row.doc_id, row.keep_doc_id) for row in removed) == expected
+
+
+def test_minima_are_exact_and_only_repetitive_lines_are_signed_the_slow_way(spark, monkeypatch):
+    # Made-up lines; the repetitive ones are long but have few distinct shingles.
+    varied = ["tiny", "é🙂 is short", *(prose(seed, 2 + 9 * seed) for seed in range(12))]
+    repetitive = ["-" * 400, "é🙂" * 300, "buy it now " * 90]
+    lines = varied + repetitive
+    docs = documents(spark, [*enumerate(lines), *enumerate(lines)])
+    passes, sign = [], line_dedup._with_buckets
+
+    def recorded(rows, *settings):
+        passes.append(rows)
+        return sign(rows, *settings)
+
+    monkeypatch.setattr(line_dedup, "_with_buckets", recorded)
+    signed = line_dedup._signed(line_dedup._lines(docs), docs, LineSimilarity()).collect()
+    expected = [(doc_id, 2, plain_buckets(line)) for doc_id, line in enumerate(lines)]
+    assert sorted((row.doc_id, row.copies, row.buckets) for row in signed) == expected
+    assert len({row.node for row in signed}) == len(lines)
+    contents = [set(rows.agg(F.collect_set("content")).first()[0]) for rows in passes]
+    assert contents == [set(lines), set(repetitive)]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.components import find_roots
 from tillstream.llm.documents import annotate, bind, without_lines
 from tillstream.llm.staging import stage
-from tillstream.operators.joins import join_on_keys
+from tillstream.operators.joins import join_on_keys, rows_matching
 from tillstream.session import shuffle_partitions
 
 _KEY = ["high", "low"]
@@ -27,6 +27,9 @@ _KEY = ["high", "low"]
 _CHAR_BYTES = 4
 # Minima over this many shingles are taken in registers before the aggregate sees them.
 _SHINGLES_PER_ROW = 16
+# So many of a line's hashes are expected under its ceiling. This affects speed, never the result.
+_UNDER_CEILING = 12
+_MAX_HASH = 2**63 - 1
 _BITMAP_WORDS = 32
 
 
@@ -76,9 +79,10 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity | None = None) -
     """(doc_id, line, keep_doc_id, keep_line) for each line that is not first in its component."""
     similarity = similarity or LineSimilarity()
     lines = _lines(docs)
-    distinct = stage(_signed(lines, similarity).withColumn("node", F.monotonically_increasing_id()))
+    distinct = _signed(lines, docs, similarity)
     members = _bucket_members(distinct)
-    contents = stage(_with_content(distinct.join(members, "node", "left_semi"), docs))
+    compared = distinct.drop("copies", "buckets").join(members, "node", "left_semi")
+    contents = stage(_with_content(compared, docs))
 
     with_pivots = members.where("node != pivot").select("node", "pivot")
     by_pivots = _links(with_pivots, contents, similarity)
@@ -108,47 +112,77 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """One row per distinct line: its key, first place, number of copies and buckets."""
-    width, chars = similarity.shingle_chars * _CHAR_BYTES, F.col("chars")
-    last = _last_offset(chars, width)
-    described = [*_KEY, "doc_id", "line", "copies"]
-    hashes = {
-        f"hash_{step}": F.xxhash64(
-            F.substring(chars, F.least(F.col("offset") + step * _CHAR_BYTES, last), width)
-        )
-        for step in range(_SHINGLES_PER_ROW)
-    }
-    stride = F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES)
-    return (
+def _signed(lines: DataFrame, docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """One row per distinct line: its key, first place, number of copies, buckets and node.
+
+    A minimum is much cheaper to take when it seldom changes, so it starts from a ceiling that few
+    hashes are under. A line for which some seed finds none there, mostly one that repeats itself,
+    is signed again without a ceiling. Every line thus gets its true minima.
+    """
+    merged = (
         lines.groupBy(_KEY)
         .agg(
             F.min("place").alias("place"),
             F.count("*").alias("copies"),
-            _fixed_width(F.any_value("content")).alias("chars"),
+            F.any_value("content").alias("content"),
         )
-        .select("*", "place.*", F.explode(F.sequence(F.lit(1), last, stride)).alias("offset"))
-        .withColumns(hashes)
-        .groupBy(described)
-        .agg(F.array(_buckets(list(hashes), similarity)).alias("buckets"))
+        .select(*_KEY, "place.*", "copies", "content")
     )
+    signed = _with_buckets(merged, _ceiling(similarity), similarity)
+    signed = stage(signed.withColumn("node", F.monotonically_increasing_id()))
+    rest = stage(signed.where("at_ceiling").drop("buckets", "at_ceiling"))
+    if not rest.isEmpty():
+        holders = rows_matching(docs.select("doc_id", "text"), rest.select("doc_id"))
+        again = _with_buckets(_with_content(rest, holders), F.lit(_MAX_HASH), similarity)
+        signed = signed.where("NOT at_ceiling").unionByName(stage(again))
+    return signed.drop("at_ceiling")
+
+
+def _ceiling(similarity: LineSimilarity) -> Column:
+    """The hash that `_UNDER_CEILING` of the shingles of `chars` are expected under."""
+    shingles = F.length("chars") / _CHAR_BYTES - similarity.shingle_chars + 1
+    share = _UNDER_CEILING / shingles
+    ceiling = ((2 * share - 1) * _MAX_HASH).cast("long")
+    return F.coalesce(F.when(shingles > _UNDER_CEILING, ceiling), F.lit(_MAX_HASH))
 
 
-def _buckets(hashes: list[str], similarity: LineSimilarity) -> list[Column]:
-    """One aggregate per band over the columns of shingle hashes.
+def _with_buckets(lines: DataFrame, ceiling: Column, similarity: LineSimilarity) -> DataFrame:
+    """Replace `content` by `buckets`, one per band, and say if a minimum stayed `at_ceiling`.
 
     Each minimum hashes the shingles again under a seed of its own. That keeps the bands
     independent of each other even on a line with fewer shingles than there are minima.
     """
+    width, chars = similarity.shingle_chars * _CHAR_BYTES, F.col("chars")
+    last = _last_offset(chars, width)
+    described = lines.drop("content").columns
+    hashes = {
+        f"hash_{step}": F.xxhash64(
+            F.substring(chars, F.least(F.col("offset") + step * _CHAR_BYTES, last), width)
+        )
+        for step in range(_SHINGLES_PER_ROW)
+    }
 
     def minimum(seed: int) -> Column:
-        return F.expr(f"min(least({', '.join(f'xxhash64({seed}, {name})' for name in hashes)}))")
+        seeded = ", ".join(f"xxhash64({seed}, {name})" for name in hashes)
+        return F.expr(f"min(least(ceiling, {seeded}))")
 
-    rows = similarity.band_rows
-    return [
-        F.xxhash64(F.lit(band), *(minimum(band * rows + row) for row in range(rows)))
-        for band in range(similarity.bands)
-    ]
+    bands, rows = similarity.bands, similarity.band_rows
+    minima = [f"minimum_{seed}" for seed in range(bands * rows)]
+    buckets = [F.xxhash64(F.lit(n), *minima[n * rows : (n + 1) * rows]) for n in range(bands)]
+    stride = F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES)
+    return (
+        lines.select(*described, _fixed_width(F.col("content")).alias("chars"))
+        .withColumn("ceiling", ceiling)
+        .withColumn("offset", F.explode(F.sequence(F.lit(1), last, stride)))
+        .withColumns(hashes)
+        .groupBy(*described, "ceiling")
+        .agg(*(minimum(seed).alias(name) for seed, name in enumerate(minima)))
+        .select(
+            *described,
+            F.array(buckets).alias("buckets"),
+            F.array_contains(F.array(minima), F.col("ceiling")).alias("at_ceiling"),
+        )
+    )
 
 
 def _bucket_members(distinct: DataFrame) -> DataFrame:
@@ -167,7 +201,7 @@ def _bucket_members(distinct: DataFrame) -> DataFrame:
 def _with_content(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """The wanted lines with their text, each fetched from its first place."""
     by_document = wanted.groupBy("doc_id").agg(
-        F.collect_list(F.struct("node", *_KEY, "doc_id", "line")).alias("wanted")
+        F.collect_list(F.struct(*wanted.columns)).alias("wanted")
     )
 
     def fetch(lines: Column) -> Column:
@@ -228,13 +262,16 @@ def _bitmaps(contents: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     Common shingles cancel out, so two lines differ in at least as many shingles as bits.
     """
-    shingle = F.explode(F.array_distinct(_shingles("content", similarity))).alias("shingle")
+    # As a column of its own the set is built and exploded by compiled code. A plain explode would
+    # then add a filter for empty sets, which builds each set again.
+    shingle_set = F.array_distinct(_shingles("content", similarity)).alias("shingle_set")
     word = F.pmod(F.shiftright("shingle", 6), F.lit(_BITMAP_WORDS)).alias("word")
     words = [F.expr(f"bit_xor(if(word = {n}, flips, 0))") for n in range(_BITMAP_WORDS)]
     return (
         contents.select("node", "content")
         .distinct()
-        .select("node", shingle)
+        .select("node", shingle_set)
+        .select("node", F.explode_outer("shingle_set").alias("shingle"))
         .groupBy("node", word)
         .agg(F.count("*").alias("shingles"), F.expr("bit_xor(1L << int(shingle & 63)) AS flips"))
         .groupBy("node")
